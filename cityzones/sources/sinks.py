@@ -12,7 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-TSV_OPTIONS = {"sep": "\t", "header": "false", "nullValue": "", "emptyValue": '""', "quote": '"', "escape": '"'}
+TSV_OPTIONS = {
+    "sep": "\t",
+    "header": "false",
+    "nullValue": "",
+    "emptyValue": '""',
+    "quote": '"',
+    "escape": '"',
+    # Keep blanks at either end of a text value (the writer trims them by default).
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def write_tsv(df: DataFrame, path: str, order_by: list[str] | None = None, single_file: bool = True) -> None:
