@@ -3,13 +3,16 @@
 Each round, every node takes the smallest label among itself and its
 neighbours, then jumps to its label's label (pointer jumping), which shortens
 long chains quickly.  Rounds stop when no label changes.  Every round's
-labels are checkpointed to the session's reliable checkpoint folder, so the
-lineage stays short and a lost executor only recomputes one round.
+labels are written as a table under the session's reliable checkpoint
+folder and read back, so the lineage stays one round long and a lost
+executor only recomputes part of one round.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -28,6 +31,21 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return d
 
 
+def materialize(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` as Parquet to ``folder`` (a fresh location) and read it back.
+
+    This cuts the lineage with one computation of ``df``; the files live in
+    the shared checkpoint folder, so they survive the loss of any executor.
+    """
+    df.write.mode("errorifexists").parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
+def scratch_folder(spark: SparkSession, job: str) -> str:
+    """A new, unique folder for one run of ``job`` under the checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/cityzones/{job}-{uuid.uuid4().hex}"
+
+
 def connected_components(
     nodes: DataFrame, edges: DataFrame, group_cols: list[str], max_rounds: int = 10_000
 ) -> DataFrame:
@@ -35,12 +53,21 @@ def connected_components(
 
     ``nodes``: group columns + ``node``.  ``edges``: group columns + ``src``,
     ``dst``, both directions present.  Returns group columns, ``node``, ``label``.
+
+    Nodes and edges are materialised once, so the rounds never recompute the
+    inputs' lineage.  A label only ever decreases, so the rounds stop when the
+    sum of all labels stops decreasing.
     """
     spark = nodes.sparkSession
-    checkpoint_dir(spark)
+    run = scratch_folder(spark, "components")
     g = list(group_cols)
-    labels = nodes.select(*g, "node", F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    nodes = materialize(nodes.select(*g, "node").distinct(), f"{run}/nodes")
+    edges = materialize(edges.select(*g, "src", "dst").distinct(), f"{run}/edges")
+    labels = nodes.withColumn("label", F.col("node"))
+    # Label sums are observed while each round is written: no extra job.
+    label_sum = F.sum(F.col("label").cast("decimal(38,0)")).alias("s")
+    previous = None
+    for round_no in range(max_rounds):
         from_nb = edges.join(
             labels.select(*g, F.col("node").alias("src"), F.col("label").alias("l")), [*g, "src"], "inner"
         ).select(*g, F.col("dst").alias("node"), "l")
@@ -50,15 +77,10 @@ def connected_components(
         jumped = step.join(hop, [*g, "label"], "left").select(
             *g, "node", F.least(F.col("label"), F.coalesce(F.col("label2"), F.col("label"))).alias("label")
         )
-        new = jumped.checkpoint()
-        changed = (
-            new.alias("n")
-            .join(labels.alias("o"), [*g, "node"], "inner")
-            .filter(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = new
-        if changed == 0:
+        seen = Observation(f"labels-{round_no}")
+        labels = materialize(jumped.observe(seen, label_sum), f"{run}/labels-{round_no}")
+        current = seen.get["s"]
+        if current is None or current == previous:
             return labels
+        previous = current
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

@@ -3,8 +3,11 @@
 Tab-separated exports follow one convention: no header, tab separator, text
 holding a tab or quote is quoted so rows read back intact, null is an empty
 field and the empty string is written as ``""``.  ``single_file=True`` makes
-one part file: the rows are sorted in parallel and concatenated in order by
-``coalesce(1)``, so only the final write runs in one task.
+one part file: the rows are gathered into one partition by a shuffle (the
+upstream plan stays fully parallel) and sorted there; a global ``orderBy``
+would need an extra sampling pass over the whole upstream plan.  With
+``single_file=False`` the rows are range-partitioned and sorted in parallel,
+one ordered file per range.
 """
 
 from __future__ import annotations
@@ -27,9 +30,11 @@ TSV_OPTIONS = {
 
 def write_tsv(df: DataFrame, path: str, order_by: list[str] | None = None, single_file: bool = True) -> None:
     """Overwrite ``path`` with ``df`` as headerless tab-separated text."""
-    out = df.orderBy(*order_by) if order_by else df
     if single_file:
-        out = out.coalesce(1)
+        out = df.repartition(1)
+        out = out.sortWithinPartitions(*order_by) if order_by else out
+    else:
+        out = df.orderBy(*order_by) if order_by else df
     out.write.mode("overwrite").options(**TSV_OPTIONS).csv(path)
 
 
