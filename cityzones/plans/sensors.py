@@ -79,3 +79,12 @@ def legend_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     legend = inputs.legend(spark, data_dir)
     located = SP.sensors_in_cells(legend, _boxes(spark, data_dir))
     return Q.legend_validation(legend, inputs.readings(spark, data_dir), located)
+
+
+def nearest_cell_for_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor position: the nearest cell (containing cell first) and its distance."""
+    from cityzones.operators.graph import scratch_folder
+
+    return SP.nearest_cell_for_sensors(
+        inputs.legend(spark, data_dir), _boxes(spark, data_dir), scratch_folder(spark, "nearest_cell")
+    )
