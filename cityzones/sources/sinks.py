@@ -18,14 +18,17 @@ from pyspark.sql.types import StructType
 TSV_OPTIONS = {
     "sep": "\t",
     "header": "false",
-    "nullValue": "",
-    "emptyValue": '""',
     "quote": '"',
     "escape": '"',
     # Keep blanks at either end of a text value (the writer trims them by default).
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# Null is written as an empty field; the empty string is written quoted ("").
+TSV_WRITE_OPTIONS = {**TSV_OPTIONS, "nullValue": ""}
+# On reading, an unquoted empty field is null and a quoted one the empty
+# string; the null marker is set to a character that never occurs.
+TSV_READ_OPTIONS = {**TSV_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}
 
 
 def write_tsv(df: DataFrame, path: str, order_by: list[str] | None = None, single_file: bool = True) -> None:
@@ -35,12 +38,12 @@ def write_tsv(df: DataFrame, path: str, order_by: list[str] | None = None, singl
         out = out.sortWithinPartitions(*order_by) if order_by else out
     else:
         out = df.orderBy(*order_by) if order_by else df
-    out.write.mode("overwrite").options(**TSV_OPTIONS).csv(path)
+    out.write.mode("overwrite").options(**TSV_WRITE_OPTIONS).csv(path)
 
 
 def read_tsv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back a table written by ``write_tsv`` with its schema."""
-    return spark.read.schema(schema).options(**TSV_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**TSV_READ_OPTIONS).csv(path)
 
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str, fmt: str = "parquet") -> None:
