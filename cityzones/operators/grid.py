@@ -46,10 +46,15 @@ def parse_grid_files(grid_files: DataFrame) -> DataFrame:
 
 
 def grid_features(parsed: DataFrame) -> DataFrame:
-    """One row per feature of every parsed file: file, 0-based index, id, polygon."""
-    exploded = parsed.filter("parsed").select(
-        "file_name", F.posexplode("features").alias("feature_index", "f")
-    )
+    """One row per feature of every parsed file: file, 0-based index, id, polygon.
+
+    The outer explode with a filter on the generated index keeps every
+    predicate above the parse: a filter on the parsed document itself would
+    be pushed below the projection and parse each body once more.
+    """
+    exploded = parsed.select(
+        "file_name", F.posexplode_outer("features").alias("feature_index", "f")
+    ).filter(F.col("feature_index").isNotNull())
     return exploded.select(
         "file_name",
         F.col("feature_index").cast("int").alias("feature_index"),

@@ -19,6 +19,8 @@ all pairs.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -195,111 +197,101 @@ def _tile_min_max(x: Column, y: Column, level: int) -> tuple[Column, Column]:
     return mind, F.sqrt(fx * fx + fy * fy)
 
 
-def nearest_cells(points: DataFrame, cells: DataFrame, lon: str, lat: str, key_cols: list[str], scratch: str) -> DataFrame:
+def nearest_cells(points: DataFrame, cells: DataFrame, lon: str, lat: str, key_cols: list[str]) -> DataFrame:
     """For every point, the nearest cell box and the distance to it (0 inside or on an edge).
 
     Ties go to the cell containing the point (half-open test), then to the
     smallest cell_id.  Exact for any point, however far from the grid:
 
     * Every cell is indexed by the tiles its box touches at its own level and
-      at every coarser level (a tile pyramid of distinct tiles).
-    * Each point descends the pyramid from the coarsest level.  At each level
-      it keeps only the tiles whose nearest corner could still beat the best
-      distance known so far (an upper bound from the farthest corner of an
-      occupied tile, or from a cell already measured), and measures the cells
-      that live at that level in the kept tiles.
+      at every coarser level (a pyramid of distinct tiles).
+    * Each point descends the pyramid from a top level where the whole data
+      fits in 2 x 2 tiles.  At each level it keeps only the tiles whose
+      nearest point is no farther than the farthest point of its closest
+      occupied tile (an upper bound on the answer: every occupied tile holds
+      a point of some cell), then moves to their occupied children.  The
+      cells living at a level are measured in the tiles kept there.
 
     The work per point follows the tiles near its answer, never all cells.
-    Each level is written under ``scratch`` to keep the plan short.
+    The bound is a window over one point's candidate tiles, so the whole
+    descent is a single linear plan.
     """
-    from cityzones.operators.graph import materialize
+    from pyspark.sql import Window
 
-    spark = points.sparkSession
     lv = cell_levels(cells)
     pts = points.select(*key_cols, F.col(lon).alias("_x"), F.col(lat).alias("_y")).distinct()
-    bounds = (
-        lv.agg(
-            F.min("level").alias("lmin"),
-            F.min("west").alias("w"),
-            F.max("east").alias("e"),
-            F.min("south").alias("s"),
-            F.max("north").alias("n"),
-        )
-        .unionByName(
-            pts.agg(
-                F.lit(None).cast("int").alias("lmin"),
-                F.min("_x").alias("w"),
-                F.max("_x").alias("e"),
-                F.min("_y").alias("s"),
-                F.max("_y").alias("n"),
-            )
-        )
-        .agg(F.min("lmin"), F.min("w"), F.max("e"), F.min("s"), F.max("n"))
-        .first()
-    )
-    if bounds[0] is None or bounds[1] is None:
-        return spark.createDataFrame([], points.select(*key_cols).schema).select(
-            *key_cols, F.lit(None).cast("long").alias("cell_id"), F.lit(None).cast("double").alias("distance_deg")
-        ).limit(0)
-    lmin = int(bounds[0])
-    extent = max(bounds[2] - bounds[1], bounds[4] - bounds[3], 2.0**lmin)
-    import math
-
-    lmax = min(MAX_LEVEL, max(lmin, math.ceil(math.log2(extent)) + 1))
+    # One small job: level range, the distinct levels (at most MAX_LEVEL -
+    # MIN_LEVEL + 1 values) and the cells' bounding box.
+    stats = lv.agg(
+        F.min("level"),
+        F.max("level"),
+        F.min("west"),
+        F.max("east"),
+        F.min("south"),
+        F.max("north"),
+        F.collect_set("level"),
+    ).first()
+    pstats = pts.agg(F.min("_x"), F.max("_x"), F.min("_y"), F.max("_y")).first()
+    out_cols = [*key_cols, F.col("cell_id").cast("long").alias("cell_id"), F.col("d").alias("distance_deg")]
+    if stats[0] is None or pstats[0] is None:
+        empty = pts.select(*key_cols, F.lit(None).cast("long").alias("cell_id"), F.lit(None).cast("double").alias("d"))
+        return empty.limit(0).select(*out_cols)
+    lmin, lmax_cell = int(stats[0]), int(stats[1])
+    extent = max(max(stats[3], pstats[1]) - min(stats[2], pstats[0]), max(stats[5], pstats[3]) - min(stats[4], pstats[2]))
+    top = max(lmax_cell, math.ceil(math.log2(extent)) + 1 if extent > 0 else lmin)
+    top = min(top, MAX_LEVEL)
+    present = set(stats[6])
     own = cell_tiles(cells).select("cell_id", "west", "east", "south", "north", "level", "tx", "ty")
-    own = materialize(own, f"{scratch}/own")
-    # Pyramid: each own tile and its ancestors up to lmax, distinct per level.
-    anc = own.select(
-        F.explode(F.sequence(F.col("level"), F.lit(lmax))).alias("L"), "level", "tx", "ty"
+    pyramid = own.select(
+        F.explode(F.sequence(F.col("level"), F.lit(top))).alias("L"), "level", "tx", "ty"
     ).select(
         "L",
         F.floor(F.col("tx") / F.pow(F.lit(2.0), F.col("L") - F.col("level"))).alias("tx"),
         F.floor(F.col("ty") / F.pow(F.lit(2.0), F.col("L") - F.col("level"))).alias("ty"),
     ).distinct()
-    pyramid = materialize(anc, f"{scratch}/pyramid")
     x, y = F.col("_x"), F.col("_y")
-    best_order = F.struct(
-        F.col("d").alias("d"), (~F.col("inside")).alias("outside"), F.col("cell_id").alias("cell_id")
+    per_point = Window.partitionBy(*key_cols)
+    # At the top level the data's bounding box spans less than half a tile,
+    # so every occupied top tile is within one tile of each point's own.
+    side = float(2.0**top)
+    near = F.explode(F.array(*[F.lit(v) for v in (-1, 0, 1)]))
+    seeds = pts.withColumn("dx", near).withColumn("dy", near).select(
+        *key_cols,
+        "_x",
+        "_y",
+        (F.floor(F.col("_x") / side) + F.col("dx")).alias("tx"),
+        (F.floor(F.col("_y") / side) + F.col("dy")).alias("ty"),
     )
-    best = None
-    # The top level is chosen so the data's bounding box touches at most 2 x 2 tiles.
-    top = pyramid.filter(F.col("L") == lmax)
-    cand = pts.withColumn("L", F.lit(lmax).cast("int")).join(F.broadcast(top), "L", "inner").drop("L")
-    for level in range(lmax, lmin - 1, -1):
+    cand = seeds.join(pyramid.filter(F.col("L") == top).select("tx", "ty"), ["tx", "ty"], "inner")
+    measured = None
+    for level in range(top, lmin - 1, -1):
         mind, maxd = _tile_min_max(x, y, level)
         cand = cand.withColumn("mind", mind).withColumn("maxd", maxd)
-        here = own.filter(F.col("level") == level).select("tx", "ty", "cell_id", "west", "east", "south", "north")
-        measured = cand.join(here, ["tx", "ty"], "inner").select(
-            *key_cols,
-            "_x",
-            "_y",
-            "cell_id",
-            _box_distance(x, y, F.col("west"), F.col("east"), F.col("south"), F.col("north")).alias("d"),
-            contains(x, y).alias("inside"),
-        )
-        found = measured.groupBy(*key_cols).agg(F.min(best_order).alias("b"))
-        if best is not None:
-            found = found.unionByName(best).groupBy(*key_cols).agg(F.min("b").alias("b"))
-        best = materialize(found, f"{scratch}/best-{level}")
+        if level in present:
+            here = own.filter(F.col("level") == level).select("tx", "ty", "cell_id", "west", "east", "south", "north")
+            m = cand.join(here, ["tx", "ty"], "inner").select(
+                *key_cols,
+                "cell_id",
+                _box_distance(x, y, F.col("west"), F.col("east"), F.col("south"), F.col("north")).alias("d"),
+                contains(x, y).alias("inside"),
+            )
+            measured = m if measured is None else measured.unionByName(m)
         if level == lmin:
             break
-        bound = cand.groupBy(*key_cols).agg(F.min("maxd").alias("u"))
-        bound = bound.join(best.select(*key_cols, F.col("b.d").alias("bd")), key_cols, "left").select(
-            *key_cols, F.least(F.col("u"), F.coalesce(F.col("bd"), F.col("u"))).alias("u")
-        )
-        kept = cand.join(bound, key_cols, "inner").filter(F.col("mind") <= F.col("u"))
+        kept = cand.withColumn("u", F.min("maxd").over(per_point)).filter(F.col("mind") <= F.col("u"))
         children = pyramid.filter(F.col("L") == level - 1).select(
             "tx", "ty", F.floor(F.col("tx") / 2).alias("px"), F.floor(F.col("ty") / 2).alias("py")
         )
-        nxt = kept.select(*key_cols, "_x", "_y", F.col("tx").alias("px"), F.col("ty").alias("py")).join(
+        cand = kept.select(*key_cols, "_x", "_y", F.col("tx").alias("px"), F.col("ty").alias("py")).join(
             children, ["px", "py"], "inner"
         ).select(*key_cols, "_x", "_y", "tx", "ty")
-        cand = materialize(nxt, f"{scratch}/cand-{level - 1}")
+    order = F.struct(F.col("d"), (~F.col("inside")).alias("outside"), F.col("cell_id"))
+    best = measured.groupBy(*key_cols).agg(F.min(order).alias("b"))
     return best.select(*key_cols, F.col("b.cell_id").alias("cell_id"), F.col("b.d").alias("distance_deg"))
 
 
-def nearest_cell_for_sensors(legend: DataFrame, cells: DataFrame, scratch: str) -> DataFrame:
+def nearest_cell_for_sensors(legend: DataFrame, cells: DataFrame) -> DataFrame:
     """Per sensor position: the nearest cell and the distance to it in degrees."""
     pos = sensor_positions(legend)
     keys = ["sensor_id", "sensor_lat", "sensor_long"]
-    return nearest_cells(pos, cells, "sensor_long", "sensor_lat", keys, scratch)
+    return nearest_cells(pos, cells, "sensor_long", "sensor_lat", keys)

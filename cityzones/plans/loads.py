@@ -30,3 +30,85 @@ def activity_partitioned_write(
     path = inputs.job_output(spark, data_dir, "activity_partitioned_write", output_dir) + "/cell_activity_by_date"
     write_partitioned(dated, path, "date_activity")
     return spark.read.schema(PARTITIONED_ACTIVITY_SCHEMA).parquet(path)
+
+
+DAILY_SUMS_KEYS = ["square_id", "date_activity"]
+
+
+def daily_sums(calendar: DataFrame) -> DataFrame:
+    """Additive per-(square, local day) sums: merging two batches is adding their sums."""
+    return calendar.groupBy(*DAILY_SUMS_KEYS).agg(
+        F.sum("activity").alias("sum_activity"),
+        F.sum(F.when(F.col("is_work"), F.col("activity")).otherwise(F.lit(0.0))).alias("work_sum"),
+        F.sum(F.when(~F.col("is_work"), F.col("activity")).otherwise(F.lit(0.0))).alias("off_sum"),
+        F.count("*").alias("rows"),
+        F.count_if(F.col("is_domestic")).alias("call_code_it"),
+        F.count_if(~F.col("is_domestic")).alias("call_code_not_it"),
+    )
+
+
+def _daily_from_sums(sums: DataFrame) -> DataFrame:
+    return sums.select(
+        "square_id",
+        F.date_format("date_activity", "yyyy-MM").alias("month"),
+        "date_activity",
+        "sum_activity",
+        (F.col("work_sum") / F.col("rows")).alias("work_time_activity"),
+        (F.col("off_sum") / F.col("rows")).alias("not_work_time_activity"),
+        "call_code_it",
+        "call_code_not_it",
+    )
+
+
+def merge_activity_batch(
+    spark: SparkSession, batch: DataFrame, state_dir: str, batch_id: str, tz: str = DEFAULT_TZ
+) -> DataFrame:
+    """Merge one batch of newly arrived activity into the stored zones table.
+
+    State under ``state_dir``:
+
+    * ``daily/v=<n>``: additive daily sums after n merged batches;
+    * ``zones``: zones keyed by (square_id, month), partitioned by month;
+    * ``ledger``: one row per merged batch id with its state version.
+
+    The batch's daily sums are added to the latest version, the zones are
+    recomputed from that (small) daily state (the threshold spans all days,
+    so any zone may change), and only new or changed zone rows are upserted.
+    The ledger row is written last and is the commit point: a batch id
+    already in the ledger is skipped, and a run stopped earlier is redone
+    from the previous version, so no activity is counted twice.
+    Returns the stored zones table.
+    """
+    from cityzones.operators.profiles import activity_calendar, monthly_profile
+    from cityzones.operators.zoning import zones_from_monthly
+    from cityzones.sources.files import path_exists
+    from cityzones.sources.upsert import upsert
+
+    ledger_path = f"{state_dir}/ledger"
+    zones_path = f"{state_dir}/zones"
+    ledger = spark.read.parquet(ledger_path) if path_exists(spark, ledger_path) else None
+    zone_cols = ["square_id", "month", "activity", "zone"]
+    if ledger is not None and ledger.filter(F.col("batch_id") == batch_id).limit(1).count() > 0:
+        return spark.read.parquet(zones_path).select(*zone_cols)
+    version = 0 if ledger is None else int(ledger.agg(F.max("version")).first()[0])
+    sums = daily_sums(activity_calendar(batch, tz))
+    if version > 0:
+        previous = spark.read.parquet(f"{state_dir}/daily/v={version}")
+        sums = previous.unionByName(sums).groupBy(*DAILY_SUMS_KEYS).agg(
+            *[F.sum(c).alias(c) for c in ("sum_activity", "work_sum", "off_sum", "rows", "call_code_it", "call_code_not_it")]
+        )
+    new_version = version + 1
+    daily_path = f"{state_dir}/daily/v={new_version}"
+    sums.write.mode("overwrite").parquet(daily_path)
+    daily = _daily_from_sums(spark.read.parquet(daily_path))
+    zones = zones_from_monthly(monthly_profile(daily))
+    if path_exists(spark, zones_path):
+        current = spark.read.parquet(zones_path)
+        same = ["square_id", "month", "activity", "zone"]
+        changed = zones.join(current.select(*same), same, "left_anti")
+    else:
+        changed = zones
+    upsert(changed, zones_path, ["square_id", "month"], "month", f"{state_dir}/_stage/{new_version}")
+    entry = spark.createDataFrame([(batch_id, new_version)], "batch_id string, version int")
+    entry.write.mode("append").parquet(ledger_path)
+    return spark.read.parquet(zones_path).select(*zone_cols)

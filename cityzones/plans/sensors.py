@@ -83,8 +83,4 @@ def legend_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_cell_for_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor position: the nearest cell (containing cell first) and its distance."""
-    from cityzones.operators.graph import scratch_folder
-
-    return SP.nearest_cell_for_sensors(
-        inputs.legend(spark, data_dir), _boxes(spark, data_dir), scratch_folder(spark, "nearest_cell")
-    )
+    return SP.nearest_cell_for_sensors(inputs.legend(spark, data_dir), _boxes(spark, data_dir))

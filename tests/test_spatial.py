@@ -92,7 +92,7 @@ def test_nearest_cells_equals_brute_force(spark, scratch_dir, seed):
     pts = _points(boxes, seed)
     cells = spark.createDataFrame(boxes, "cell_id long, west double, east double, south double, north double")
     points = spark.createDataFrame(pts, "pid long, x double, y double")
-    got = nearest_cells(points, cells, "x", "y", ["pid"], f"{scratch_dir}/nearest").collect()
+    got = nearest_cells(points, cells, "x", "y", ["pid"]).collect()
     expected = []
     for p in pts:
         best = min(boxes, key=lambda b: (_dist(p, b), not _inside(p, b), b[0]))
@@ -104,7 +104,7 @@ def test_nearest_cells_plan_has_no_cartesian_product(spark, scratch_dir):
     boxes = _boxes(6)
     cells = spark.createDataFrame(boxes, "cell_id long, west double, east double, south double, north double")
     points = spark.createDataFrame(_points(boxes, 6), "pid long, x double, y double")
-    df = nearest_cells(points, cells, "x", "y", ["pid"], f"{scratch_dir}/n2")
+    df = nearest_cells(points, cells, "x", "y", ["pid"])
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
     loc = locate_points(points, cells, "x", "y", ["cell_id"])
