@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, kept beside them as ``<query>.sql`` files.
+"""Reference SQL for the jobs, kept beside their code as ``<query>.sql`` files.
 
 Each file states a job's result in portable SQL over the raw input tables
 (``cell_activity``, ``grid_geojson``, ``sensor_legend``, ``sensor_readings``),
@@ -10,10 +10,13 @@ from __future__ import annotations
 
 from pathlib import Path
 
-_DIR = Path(__file__).parent
+_DIRS = [Path(__file__).parent, Path(__file__).parent.parent / "streaming"]
 
 
 def all_queries() -> dict[str, str]:
-    if not _DIR.is_dir():
-        return {}
-    return {p.stem: p.read_text() for p in sorted(_DIR.glob("*.sql")) if not p.stem.startswith("view_")}
+    out = {}
+    for d in _DIRS:
+        for p in sorted(d.glob("*.sql")):
+            if not p.stem.startswith("view_"):
+                out[p.stem] = p.read_text()
+    return out
