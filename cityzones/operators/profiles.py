@@ -10,7 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cityzones.functions.calendar import DEFAULT_TZ, is_domestic, is_work_time, local_time, row_activity
+from cityzones.functions.calendar import (
+    DEFAULT_TZ,
+    HOME_COUNTRY_CODE,
+    WORK_END_SECONDS,
+    WORK_START_SECONDS,
+    is_domestic,
+    is_work_time,
+    local_time,
+    row_activity,
+)
 
 DAILY_PROFILE_COLUMNS = [
     "square_id",
@@ -24,12 +33,20 @@ DAILY_PROFILE_COLUMNS = [
 ]
 
 
-def activity_calendar(activity: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+def activity_calendar(
+    activity: DataFrame,
+    tz: str = DEFAULT_TZ,
+    work_start_seconds: int = WORK_START_SECONDS,
+    work_end_seconds: int = WORK_END_SECONDS,
+    home_code: int = HOME_COUNTRY_CODE,
+) -> DataFrame:
     """Every activity row with local calendar columns, total activity and flags.
 
     Columns: square_id, time_interval, country_code, datetime (local
     TIMESTAMP_NTZ, whole seconds), date_activity, month ('yyyy-MM'),
-    month_name (English), activity, is_work, is_domestic.
+    month_name (English), activity, is_work, is_domestic.  Working hours
+    are [work_start_seconds, work_end_seconds] of the local day, both ends
+    included; ``home_code`` is the domestic dialling code.
     """
     with_local = activity.select(
         "square_id",
@@ -47,8 +64,8 @@ def activity_calendar(activity: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
         F.date_format("datetime", "yyyy-MM").alias("month"),
         F.date_format("datetime", "MMMM").alias("month_name"),
         "activity",
-        is_work_time("datetime").alias("is_work"),
-        is_domestic("country_code").alias("is_domestic"),
+        is_work_time("datetime", work_start_seconds, work_end_seconds).alias("is_work"),
+        is_domestic("country_code", home_code).alias("is_domestic"),
     )
 
 
@@ -65,20 +82,30 @@ def _profile_measures():
     ]
 
 
-def daily_profile(calendar: DataFrame) -> DataFrame:
-    """Per (square_id, local day): activity total, zero-filled work/off means, origin row counts."""
+def _ordered(df: DataFrame, ordered: bool, keys: list[str]) -> DataFrame:
+    # Sorting is only for presentation: downstream operators never rely on it.
+    return df.orderBy(*keys) if ordered else df
+
+
+def daily_profile(calendar: DataFrame, ordered: bool = False) -> DataFrame:
+    """Per (square_id, local day): activity total, zero-filled work/off means, origin row counts.
+
+    ``ordered=True`` sorts by square_id, month, date_activity.
+    """
     agg = calendar.groupBy("square_id", "date_activity").agg(*_profile_measures())
-    return agg.withColumn("month", F.date_format("date_activity", "yyyy-MM")).select(*DAILY_PROFILE_COLUMNS)
+    out = agg.withColumn("month", F.date_format("date_activity", "yyyy-MM")).select(*DAILY_PROFILE_COLUMNS)
+    return _ordered(out, ordered, ["square_id", "month", "date_activity"])
 
 
-def slot_profile(calendar: DataFrame) -> DataFrame:
+def slot_profile(calendar: DataFrame, ordered: bool = False) -> DataFrame:
     """Per (square_id, local slot time): the same measures per slot.
 
     The repeated autumn hour maps two instants to one local time; they merge.
     A slot is wholly work or wholly off, so one of its two means is 0.
+    ``ordered=True`` sorts by square_id, month, date_activity, datetime.
     """
     agg = calendar.groupBy("square_id", "datetime").agg(*_profile_measures())
-    return agg.select(
+    out = agg.select(
         "square_id",
         F.date_format("datetime", "yyyy-MM").alias("month"),
         F.to_date("datetime").alias("date_activity"),
@@ -89,6 +116,7 @@ def slot_profile(calendar: DataFrame) -> DataFrame:
         "call_code_it",
         "call_code_not_it",
     )
+    return _ordered(out, ordered, ["square_id", "month", "date_activity", "datetime"])
 
 
 def global_threshold(daily: DataFrame) -> DataFrame:
@@ -113,10 +141,14 @@ def monthly_profile(daily: DataFrame) -> DataFrame:
     return agg.withColumn("avg_all", threshold)
 
 
-def daily_threshold(slots: DataFrame) -> DataFrame:
-    """Per (square_id, local day): mean |work - off| over the day's slots."""
+def daily_threshold(slots: DataFrame, ordered: bool = False) -> DataFrame:
+    """Per (square_id, local day): mean |work - off| over the day's slots.
+
+    ``ordered=True`` sorts by square_id, month, date_activity.
+    """
     gap = F.abs(F.col("work_time_activity") - F.col("not_work_time_activity"))
     agg = slots.groupBy("square_id", "date_activity").agg(F.avg(gap).alias("avg_all"))
-    return agg.select(
+    out = agg.select(
         "square_id", F.date_format("date_activity", "yyyy-MM").alias("month"), "date_activity", "avg_all"
     )
+    return _ordered(out, ordered, ["square_id", "month", "date_activity"])

@@ -25,9 +25,13 @@ def zones_from_monthly(monthly: DataFrame, labels: dict[str, str] | None = None)
     return monthly.select("square_id", "month", round9(F.abs(w - o)).alias("activity"), zone.alias("zone"))
 
 
-def monthly_zones(calendar: DataFrame, labels: dict[str, str] | None = None) -> DataFrame:
-    """The default zoning: one zone per square and month from daily profiles."""
-    return zones_from_monthly(monthly_profile(daily_profile(calendar)), labels)
+def monthly_zones(calendar: DataFrame, labels: dict[str, str] | None = None, ordered: bool = False) -> DataFrame:
+    """The default zoning: one zone per square and month from daily profiles.
+
+    ``ordered=True`` sorts by square_id, month.
+    """
+    zones = zones_from_monthly(monthly_profile(daily_profile(calendar)), labels)
+    return zones.orderBy("square_id", "month") if ordered else zones
 
 
 def zone_counts_by_month(zones: DataFrame) -> DataFrame:
@@ -52,7 +56,7 @@ def zone_changes(zones: DataFrame) -> DataFrame:
     )
 
 
-def slot_zones(calendar: DataFrame, labels: dict[str, str] | None = None) -> DataFrame:
+def slot_zones(calendar: DataFrame, labels: dict[str, str] | None = None, ordered: bool = False) -> DataFrame:
     """Zone histogram per (square_id, month, avg_all) from slot profiles.
 
     Each slot gets its day's mean gap as threshold (a window over the slots of
@@ -72,11 +76,12 @@ def slot_zones(calendar: DataFrame, labels: dict[str, str] | None = None) -> Dat
         F.col("call_code_not_it").alias("for"),
     ).distinct()
     zone = classify_zone(F.col("work"), F.col("off"), F.col("dom"), F.col("for"), F.col("avg_all"), labels)
-    return (
+    hist = (
         with_t.withColumn("zone", zone)
         .groupBy("square_id", "month", "avg_all", "zone")
         .agg(F.count("*").alias("count"))
     )
+    return hist.orderBy("square_id", "month") if ordered else hist
 
 
 def slot_zones_literal(activity: DataFrame, tz: str = DEFAULT_TZ, labels: dict[str, str] | None = None) -> DataFrame:

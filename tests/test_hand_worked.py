@@ -158,3 +158,33 @@ def test_literal_theta_matches_every_cell_east_of_the_sensor(spark, city):
     for s, c in got:
         by_sensor.setdefault(s, set()).add(c)
     assert by_sensor[104] == {1, 2, 3, 4}
+
+
+def test_ordered_options_sort_results(spark, city):
+    from cityzones.operators import profiles as P
+    from cityzones.operators import zoning as Z
+    from cityzones.plans import inputs
+
+    cal = inputs.calendar(spark, city)
+    daily = [(r["square_id"], r["month"], r["date_activity"]) for r in P.daily_profile(cal, ordered=True).collect()]
+    assert daily == sorted(daily)
+    zones = [(r["square_id"], r["month"]) for r in Z.monthly_zones(cal, ordered=True).collect()]
+    assert zones == sorted(zones)
+    slots = [(r["square_id"], r["datetime"]) for r in P.slot_profile(cal, ordered=True).collect()]
+    assert slots == sorted(slots)
+
+
+def test_labels_and_work_hours_are_parameters(spark, city):
+    from cityzones.operators import profiles as P
+    from cityzones.operators import zoning as Z
+    from cityzones.plans import inputs
+
+    # Russian labels of the original job.
+    labels = {"tourist": "туристическая зона", "business": "Рабочая зона", "residential": "Жилая зона"}
+    zones = {r["square_id"]: r["zone"] for r in Z.monthly_zones(inputs.calendar(spark, city), labels).collect()}
+    assert zones == {1: "Рабочая зона", 2: "Жилая зона", 3: "туристическая зона", 4: "Рабочая зона"}
+    # With working hours ending at 16:59:59, the 17:00 row of square 3 becomes off-hours.
+    act = inputs.activity(spark, city)
+    cal = P.activity_calendar(act, work_end_seconds=17 * 3600 - 1)
+    row = cal.filter("square_id = 3 AND time_interval = 1383580800000").first()
+    assert row["is_work"] is False
