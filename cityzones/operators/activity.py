@@ -88,12 +88,18 @@ def top_squares_per_day(cal: DataFrame, k: int = 10) -> DataFrame:
 
 
 def square_monthly_rank(cal: DataFrame) -> DataFrame:
-    """Dense rank of squares by total activity within each month."""
+    """Dense rank of squares by total activity within each month.
+
+    A month holds every square of the grid, so the rank is computed without
+    gathering a month in one task (see ``operators.ranking``).
+    """
+    from cityzones.operators.ranking import dense_rank_desc
+
     agg = cal.groupBy("month", "square_id").agg(
         F.sum("activity").alias("activity"), F.count("*").alias("rows")
     )
-    w = Window.partitionBy("month").orderBy(F.desc("activity"))
-    return agg.withColumn("dense_rank", F.dense_rank().over(w).cast("int"))
+    ranked = dense_rank_desc(agg, "month", "activity")
+    return ranked.select("month", "square_id", "activity", "rows", "dense_rank")
 
 
 def month_over_month_activity(cal: DataFrame) -> DataFrame:

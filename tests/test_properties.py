@@ -196,3 +196,17 @@ def test_plans_run_no_python_code(spark, data_root, job):
     df = job(spark, str(data_root / "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_distributed_dense_rank_equals_window_rank(spark):
+    from pyspark.sql import Window
+
+    from cityzones.operators.ranking import dense_rank_desc
+
+    # Made-up values with ties and several groups, spread over many partitions.
+    rows = [(g, k, float((k * 7919) % 23) - 5.0) for g in range(4) for k in range(300)]
+    df = spark.createDataFrame(rows, "g int, k int, v double").repartition(13)
+    got = dense_rank_desc(df, "g", "v").select("g", "k", "v", "dense_rank").collect()
+    w = Window.partitionBy("g").orderBy(F.desc("v"))
+    expected = df.withColumn("dense_rank", F.dense_rank().over(w).cast("int")).collect()
+    assert_same_rows([tuple(r) for r in got], [tuple(r) for r in expected], "dense rank")
