@@ -103,13 +103,30 @@ def square_monthly_rank(cal: DataFrame) -> DataFrame:
 
 
 def month_over_month_activity(cal: DataFrame) -> DataFrame:
-    """Per (square_id, month): activity, the previous calendar month's, relative change."""
+    """Per (square_id, month): activity, the previous calendar month's, relative change.
+
+    Each monthly total is emitted twice, as its own month's value and as the
+    next month's previous value, and one aggregation pairs them: the feed is
+    read once and no self-join is needed.
+    """
     agg = cal.groupBy("square_id", "month").agg(F.sum("activity").alias("activity"))
     nxt = F.date_format(F.add_months(F.to_date(F.concat("month", F.lit("-01"))), 1), "yyyy-MM")
-    prev = agg.select("square_id", nxt.alias("month"), F.col("activity").alias("prev_activity"))
-    j = agg.join(prev, ["square_id", "month"], "left")
+    both = agg.select(
+        "square_id",
+        F.explode(
+            F.array(
+                F.struct(F.col("month").alias("m"), F.col("activity").alias("cur"), F.lit(None).cast("double").alias("prev")),
+                F.struct(nxt.alias("m"), F.lit(None).cast("double").alias("cur"), F.col("activity").alias("prev")),
+            )
+        ).alias("e"),
+    )
+    paired = both.groupBy("square_id", F.col("e.m").alias("month")).agg(
+        F.max(F.col("e.cur").isNotNull()).alias("has"),
+        F.sum("e.cur").alias("activity"),
+        F.sum("e.prev").alias("prev_activity"),
+    )
     ratio = F.when(F.col("prev_activity") != 0, F.col("activity") / F.col("prev_activity") - 1)
-    return j.select("square_id", "month", "activity", "prev_activity", ratio.alias("change_ratio"))
+    return paired.filter("has").select("square_id", "month", "activity", "prev_activity", ratio.alias("change_ratio"))
 
 
 def slot_activity(cal: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
@@ -197,16 +214,20 @@ def neighbour_activity(cal: DataFrame, touching_pairs: DataFrame, cells: DataFra
     the neighbours' totals divided by the neighbour count.
     """
     days = day_totals(cal)
-    with_cell = days.join(cells.select(F.col("cell_id").alias("square_id")), "square_id", "left_semi")
-    pairs = touching_pairs.select(F.col("cell_id").alias("square_id"), "other_id").distinct()
-    n_nb = pairs.groupBy("square_id").agg(F.count("*").alias("neighbours"))
-    nb_days = pairs.join(
-        days.select(F.col("square_id").alias("other_id"), "date_activity", F.col("activity").alias("nb_activity")),
-        "other_id",
-        "inner",
+    pairs = touching_pairs.select(F.col("cell_id").alias("target"), F.col("other_id").alias("square_id")).distinct()
+    n_nb = pairs.groupBy(F.col("target").alias("square_id")).agg(F.count("*").alias("neighbours"))
+    # Each day total goes to its own square (flag set) and to every square it
+    # neighbours; one aggregation then gives the own total and the neighbour
+    # sum, so the feed is read once.
+    targets = cells.select(F.col("cell_id").alias("square_id"), F.col("cell_id").alias("target"), F.lit(True).alias("own"))
+    targets = targets.unionByName(pairs.withColumn("own", F.lit(False)))
+    routed = days.join(targets, "square_id", "inner")
+    per_target = routed.groupBy(F.col("target").alias("square_id"), "date_activity").agg(
+        F.max("own").alias("has"),
+        F.sum(F.when(F.col("own"), F.col("activity"))).alias("activity"),
+        F.sum(F.when(~F.col("own"), F.col("activity"))).alias("nb_sum"),
     )
-    nb_sum = nb_days.groupBy("square_id", "date_activity").agg(F.sum("nb_activity").alias("nb_sum"))
-    j = with_cell.join(n_nb, "square_id", "left").join(nb_sum, ["square_id", "date_activity"], "left")
+    j = per_target.filter("has").join(n_nb, "square_id", "left")
     n = F.coalesce(F.col("neighbours"), F.lit(0))
     mean = F.when(n > 0, F.coalesce(F.col("nb_sum"), F.lit(0.0)) / n)
     return j.select("square_id", "date_activity", "activity", n.cast("int").alias("neighbours"), mean.alias("neighbour_mean"))

@@ -17,17 +17,15 @@ from pyspark.sql import functions as F
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as configured on the session."""
-    d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
-        if d:
-            spark.sparkContext.setCheckpointDir(d)
+    """The shared folder for intermediate tables.
+
+    The session's checkpoint folder (``SparkContext.setCheckpointDir`` or
+    ``spark.checkpoint.dir``) when set; otherwise ``_checkpoints`` under the
+    SQL warehouse folder, which clusters also place on shared storage.
+    """
+    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        raise RuntimeError(
-            "No checkpoint folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
-            "to a shared location before running iterative jobs"
-        )
+        d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/cityzones/_checkpoints"
     return d
 
 

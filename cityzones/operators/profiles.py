@@ -128,17 +128,26 @@ def global_threshold(daily: DataFrame) -> DataFrame:
 def monthly_profile(daily: DataFrame) -> DataFrame:
     """Per (square_id, month): plain means of the day measures, plus the global threshold.
 
-    The threshold is a scalar subquery over the same daily profiles: Spark
-    computes it once and inlines the value, with no join.
+    The threshold (mean daily gap over all square-days) is carried through
+    the monthly aggregation as a gap sum and a day count per square-month.
+    That small table is written once under the checkpoint folder, and the
+    threshold is a scalar subquery over it: the activity behind ``daily`` is
+    scanned once, not once more for the threshold.
     """
-    threshold = global_threshold(daily).scalar()
+    from cityzones.operators.graph import materialize, scratch_folder
+
+    gap = F.abs(F.col("work_time_activity") - F.col("not_work_time_activity"))
     agg = daily.groupBy("square_id", "month").agg(
         F.avg("call_code_it").alias("avg_call_code_it"),
         F.avg("call_code_not_it").alias("avg_call_code_not_it"),
         F.avg("work_time_activity").alias("avg_work_time_activity"),
         F.avg("not_work_time_activity").alias("avg_not_work_time_activity"),
+        F.sum(gap).alias("gap_sum"),
+        F.count("*").alias("days"),
     )
-    return agg.withColumn("avg_all", threshold)
+    stored = materialize(agg, scratch_folder(daily.sparkSession, "monthly_profile") + "/monthly")
+    threshold = stored.agg((F.sum("gap_sum") / F.sum("days")).alias("avg_all")).scalar()
+    return stored.withColumn("avg_all", threshold).drop("gap_sum", "days")
 
 
 def daily_threshold(slots: DataFrame, ordered: bool = False) -> DataFrame:

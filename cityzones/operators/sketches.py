@@ -37,9 +37,14 @@ def heavy_hitter_squares(activity: DataFrame, min_share: float = 0.01) -> DataFr
     """Squares carrying at least ``min_share`` of all activity rows, with their share.
 
     Counts per square are exact (a combinable count), so the reported shares
-    carry no estimation error; the total is a scalar subquery.
+    carry no estimation error.  The per-square counts are written once under
+    the checkpoint folder and the total is a scalar subquery over them, so
+    the feed is read once.
     """
-    total = activity.agg(F.count("*")).scalar()
+    from cityzones.operators.graph import materialize, scratch_folder
+
     counts = activity.groupBy("square_id").agg(F.count("*").alias("n"))
+    counts = materialize(counts, scratch_folder(activity.sparkSession, "heavy_hitters") + "/counts")
+    total = counts.agg(F.sum("n")).scalar()
     share = F.col("n") / total
     return counts.select("square_id", share.alias("share")).filter(F.col("share") >= min_share)

@@ -116,6 +116,11 @@ def slot_zones_literal(activity: DataFrame, tz: str = DEFAULT_TZ, labels: dict[s
         round9(F.avg(F.when(~F.col("is_work"), F.col("activity")).otherwise(F.lit(0.0)))).alias("off"),
         F.count("*").alias("cnt"),
     )
+    # Slots feed both the thresholds and the profiles: store them once so the
+    # feed is read once.
+    from cityzones.operators.graph import materialize, scratch_folder
+
+    slots = materialize(slots, scratch_folder(activity.sparkSession, "slot_zones_literal") + "/slots")
     gap = round9(F.abs(F.col("work") - F.col("off")))
     thresholds = (
         slots.groupBy("square_id", "date_activity")

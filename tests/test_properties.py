@@ -210,3 +210,31 @@ def test_distributed_dense_rank_equals_window_rank(spark):
     w = Window.partitionBy("g").orderBy(F.desc("v"))
     expected = df.withColumn("dense_rank", F.dense_rank().over(w).cast("int")).collect()
     assert_same_rows([tuple(r) for r in got], [tuple(r) for r in expected], "dense rank")
+
+
+def _formatted_plan(spark, df) -> str:
+    mode = spark.sparkContext._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    return df._jdf.queryExecution().explainString(mode)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        zoning.monthly_profile,
+        zoning.zone_changes,
+        zoning.slot_zones,
+        zoning.slot_zones_literal,
+        activity.month_over_month_activity,
+        activity.neighbour_activity,
+        activity.heavy_hitter_squares,
+        activity.square_monthly_rank,
+        activity.activity_quality_report,
+        reports.sensor_zone_report_monthly,
+        reports.activity_pollution_correlation,
+    ],
+)
+def test_activity_feed_is_scanned_at_most_once(spark, data_root, job):
+    df = job(spark, str(data_root / "sf0.001"))
+    plan = _formatted_plan(spark, df)
+    scans = plan.count("cell_activity.parquet]")
+    assert scans <= 1, f"{job.__name__} scans the activity feed {scans} times"
