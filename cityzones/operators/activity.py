@@ -134,10 +134,14 @@ def slot_activity(cal: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     return cal.groupBy("square_id", "time_interval", *keys).agg(F.sum("activity").alias("slot_activity"))
 
 
-def daily_peak_slot(cal: DataFrame, tz_local_col: str = "datetime") -> DataFrame:
-    """Per (square_id, local day): the busiest ten-minute slot (earliest on ties) and slot count."""
-    slots = slot_activity(cal, ("date_activity", tz_local_col))
-    best = F.max(F.struct(F.col("slot_activity"), (-F.col("time_interval")).alias("neg_t"), F.col(tz_local_col).alias("lt")))
+def daily_peak_slot(cal: DataFrame) -> DataFrame:
+    """Per (square_id, local day): the busiest ten-minute slot (earliest on ties) and slot count.
+
+    The maximum of (activity, -time_interval) picks the peak with a combinable
+    aggregate, so no slot list is gathered per day.
+    """
+    slots = slot_activity(cal, ("date_activity", "datetime"))
+    best = F.max(F.struct(F.col("slot_activity"), (-F.col("time_interval")).alias("neg_t"), F.col("datetime").alias("lt")))
     agg = slots.groupBy("square_id", "date_activity").agg(best.alias("b"), F.count("*").alias("slots"))
     return agg.select(
         "square_id",

@@ -101,7 +101,21 @@ def activity_pollution_correlation(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
+def squares_without_cell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity squares that have no grid cell, with their rows, activity and days."""
+    boxes = inputs.cells(spark, data_dir).select("cell_id")
+    return R.squares_without_cell(inputs.calendar(spark, data_dir), boxes)
+
+
+def zone_hourly_rhythm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean activity per square-day by local hour for each zone and month."""
+    cal = inputs.calendar(spark, data_dir)
+    return R.zone_hourly_rhythm(cal, Z.monthly_zones(cal))
+
+
 __all__ = [
+    "squares_without_cell",
+    "zone_hourly_rhythm",
     "activity_pollution_correlation",
     "sensor_zone_report",
     "sensor_zone_report_monthly",
