@@ -73,7 +73,8 @@ def zone_map_export(spark: SparkSession, data_dir: str, output_dir: str | None =
 def zone_map_geojson_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each month's zone map as one GeoJSON FeatureCollection, one file per month.
 
-    Files land in ``<output>/zones_geojson/month=<yyyy-MM>/``, overwritten per run.
+    Files land in ``<output>/zones_geojson/month=<yyyy-MM>/<yyyy-MM>.geojson``,
+    overwritten per run.
     """
     docs = R.zone_map_geojson(R.zone_map(_zones(spark, data_dir), inputs.cells(spark, data_dir)))
     path = inputs.job_output(spark, data_dir, "zone_map_geojson_export", output_dir) + "/zones_geojson"

@@ -26,3 +26,30 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     fs, p = _fs_path(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def rename_part_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
+    """Rename the single data file in each ``key=value`` sub-folder of ``folder`` to ``<value><suffix>``.
+
+    Meant for output this process has just written; returns the new paths.
+    """
+    fs, root = _fs_path(spark, folder)
+    jvm = spark.sparkContext._jvm
+    renamed = []
+    for status in fs.listStatus(root):
+        if not status.isDirectory():
+            continue
+        sub = status.getPath()
+        name = sub.getName()
+        if "=" not in name:
+            continue
+        value = name.split("=", 1)[1]
+        parts = [f.getPath() for f in fs.listStatus(sub) if f.getPath().getName().startswith("part-")]
+        if len(parts) != 1:
+            continue
+        target = jvm.org.apache.hadoop.fs.Path(sub, value + suffix)
+        if fs.exists(target):
+            fs.delete(target, False)
+        fs.rename(parts[0], target)
+        renamed.append(target.toString())
+    return renamed

@@ -65,12 +65,15 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str, fmt: str = "
     )
 
 
-def write_geojson_per_group(df: DataFrame, path: str, group_col: str, body_col: str = "body") -> None:
-    """Write one text file per group value, holding that group's ``body`` document.
+def write_geojson_per_group(df: DataFrame, path: str, group_col: str, body_col: str = "body") -> list[str]:
+    """Write one ``.geojson`` file per group value, holding that group's ``body`` document.
 
-    The output is ``path/<group_col>=<value>/part-*.txt`` with one document
-    per file; existing output is overwritten.
+    The output is ``path/<group_col>=<value>/<value>.geojson``; existing output
+    is overwritten.  Each group is one row, so one task writes its file.
+    Returns the written file paths.
     """
+    from cityzones.sources.files import rename_part_files
+
     (
         df.select(group_col, body_col)
         .repartition(group_col)
@@ -79,4 +82,5 @@ def write_geojson_per_group(df: DataFrame, path: str, group_col: str, body_col:
         .option("lineSep", "\n")
         .text(path)
     )
+    return rename_part_files(df.sparkSession, path, ".geojson")
 

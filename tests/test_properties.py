@@ -177,8 +177,12 @@ def test_geojson_export_parses_to_the_zone_map(spark, data_root, scratch_dir):
             r = by_month[d["month"]][f["properties"]["cellId"]]
             assert f["properties"]["zone"] == r["zone"] and f["properties"]["activity"] == r["activity"]
             assert f["geometry"]["coordinates"][0][0] == [r["lon1"], r["lat1"]]
-    files = glob.glob(f"{scratch_dir}/zones_geojson/month=*/*")
-    assert len([f for f in files if not f.endswith(".crc") and "_SUCCESS" not in f]) == len(docs)
+    files = glob.glob(f"{scratch_dir}/zones_geojson/month=*/*.geojson")
+    assert len(files) == len(docs)
+    for f in files:
+        doc = json.load(open(f, encoding="utf-8"))
+        month = f.rsplit("/", 1)[1].removesuffix(".geojson")
+        assert doc["type"] == "FeatureCollection" and len(doc["features"]) == len(by_month[month])
 
 
 def test_sql_views_are_queryable_by_name(spark, data_root):
