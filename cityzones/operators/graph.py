@@ -45,34 +45,36 @@ def scratch_folder(spark: SparkSession, job: str) -> str:
 
 
 def connected_components(
-    nodes: DataFrame, edges: DataFrame, group_cols: list[str], max_rounds: int = 10_000
+    nodes: DataFrame, edges: DataFrame, group_cols: list[str], steps_per_round: int = 3, max_rounds: int = 10_000
 ) -> DataFrame:
     """Label every node with the smallest node id of its component, per group.
 
     ``nodes``: group columns + ``node``.  ``edges``: group columns + ``src``,
     ``dst``, both directions present.  Returns group columns, ``node``, ``label``.
 
-    Nodes and edges are materialised once, so the rounds never recompute the
-    inputs' lineage.  A label only ever decreases, so the rounds stop when the
-    sum of all labels stops decreasing.
+    Nodes and edges (plus a self-loop per node) are materialised once.  Each
+    round runs ``steps_per_round`` propagation steps (one join and one
+    aggregation each, so the plan grows linearly) and one pointer jump, and
+    is written once.  A label only ever decreases, so the rounds stop when
+    the sum of all labels stops decreasing.
     """
     spark = nodes.sparkSession
     run = scratch_folder(spark, "components")
     g = list(group_cols)
     nodes = materialize(nodes.select(*g, "node").distinct(), f"{run}/nodes")
-    edges = materialize(edges.select(*g, "src", "dst").distinct(), f"{run}/edges")
+    loops = nodes.select(*g, F.col("node").alias("src"), F.col("node").alias("dst"))
+    edges = materialize(edges.select(*g, "src", "dst").unionByName(loops).distinct(), f"{run}/edges")
     labels = nodes.withColumn("label", F.col("node"))
     # Label sums are observed while each round is written: no extra job.
     label_sum = F.sum(F.col("label").cast("decimal(38,0)")).alias("s")
     previous = None
     for round_no in range(max_rounds):
-        from_nb = edges.join(
-            labels.select(*g, F.col("node").alias("src"), F.col("label").alias("l")), [*g, "src"], "inner"
-        ).select(*g, F.col("dst").alias("node"), "l")
-        cand = labels.select(*g, "node", F.col("label").alias("l")).unionByName(from_nb)
-        step = cand.groupBy(*g, "node").agg(F.min("l").alias("label"))
-        hop = step.select(*g, F.col("node").alias("label"), F.col("label").alias("label2"))
-        jumped = step.join(hop, [*g, "label"], "left").select(
+        cur = labels
+        for _ in range(steps_per_round):
+            moved = edges.join(cur.select(*g, F.col("node").alias("src"), F.col("label").alias("l")), [*g, "src"], "inner")
+            cur = moved.groupBy(*g, F.col("dst").alias("node")).agg(F.min("l").alias("label"))
+        hop = cur.select(*g, F.col("node").alias("label"), F.col("label").alias("label2"))
+        jumped = cur.join(hop, [*g, "label"], "left").select(
             *g, "node", F.least(F.col("label"), F.coalesce(F.col("label2"), F.col("label"))).alias("label")
         )
         seen = Observation(f"labels-{round_no}")
