@@ -39,13 +39,10 @@ def grid_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept valid cells with box and corners (see ``operators.grid.kept_cells``).
 
-    The grid text is parsed and deduplicated once and the small cell table is
-    stored under the checkpoint folder, so jobs that use the cells several
-    times (boxes, corners, tile indexes) never parse the GeoJSON again.
+    The grid is small next to the activity feed, so jobs that use the cells
+    twice re-derive them rather than paying for a stored copy.
     """
-    from cityzones.operators.graph import materialize, scratch_folder
-
-    return materialize(kept_cells(grid_files(spark, data_dir)), scratch_folder(spark, "cells") + "/kept")
+    return kept_cells(grid_files(spark, data_dir))
 
 
 def legend(spark: SparkSession, data_dir: str) -> DataFrame:
