@@ -45,42 +45,51 @@ def scratch_folder(spark: SparkSession, job: str) -> str:
 
 
 def connected_components(
-    nodes: DataFrame, edges: DataFrame, group_cols: list[str], steps_per_round: int = 3, max_rounds: int = 10_000
+    nodes: DataFrame,
+    edges: DataFrame,
+    group_cols: list[str],
+    steps_per_round: int = 3,
+    max_rounds: int = 10_000,
+    nodes_stored: bool = False,
 ) -> DataFrame:
     """Label every node with the smallest node id of its component, per group.
 
     ``nodes``: group columns + ``node``.  ``edges``: group columns + ``src``,
     ``dst``, both directions present.  Returns group columns, ``node``, ``label``.
 
-    Nodes and edges (plus a self-loop per node) are materialised once.  Each
-    round runs ``steps_per_round`` propagation steps (one join and one
-    aggregation each, so the plan grows linearly) and one pointer jump, and
-    is written once.  A label only ever decreases, so the rounds stop when
-    the sum of all labels stops decreasing.
+    Nodes (unless ``nodes_stored``) and edges plus a self-loop per node are
+    materialised once.  Each round runs ``steps_per_round`` propagation
+    steps (one join and one aggregation each, so the plan grows linearly)
+    and one pointer jump, and is written once.  Labels only decrease, so a
+    step that leaves the sum of labels unchanged has reached the fixpoint;
+    the sums of the last two steps are observed while the round is written.
     """
+    if steps_per_round < 2:
+        raise ValueError("steps_per_round must be at least 2 to detect the fixpoint")
     spark = nodes.sparkSession
     run = scratch_folder(spark, "components")
     g = list(group_cols)
-    nodes = materialize(nodes.select(*g, "node").distinct(), f"{run}/nodes")
+    nodes = nodes.select(*g, "node")
+    if not nodes_stored:
+        nodes = materialize(nodes.distinct(), f"{run}/nodes")
     loops = nodes.select(*g, F.col("node").alias("src"), F.col("node").alias("dst"))
     edges = materialize(edges.select(*g, "src", "dst").unionByName(loops).distinct(), f"{run}/edges")
     labels = nodes.withColumn("label", F.col("node"))
-    # Label sums are observed while each round is written: no extra job.
     label_sum = F.sum(F.col("label").cast("decimal(38,0)")).alias("s")
-    previous = None
     for round_no in range(max_rounds):
         cur = labels
-        for _ in range(steps_per_round):
+        before, after = Observation(f"before-{round_no}"), Observation(f"after-{round_no}")
+        for step in range(steps_per_round):
             moved = edges.join(cur.select(*g, F.col("node").alias("src"), F.col("label").alias("l")), [*g, "src"], "inner")
             cur = moved.groupBy(*g, F.col("dst").alias("node")).agg(F.min("l").alias("label"))
+            if step == steps_per_round - 2:
+                cur = cur.observe(before, label_sum)
+        cur = cur.observe(after, label_sum)
         hop = cur.select(*g, F.col("node").alias("label"), F.col("label").alias("label2"))
         jumped = cur.join(hop, [*g, "label"], "left").select(
             *g, "node", F.least(F.col("label"), F.coalesce(F.col("label2"), F.col("label"))).alias("label")
         )
-        seen = Observation(f"labels-{round_no}")
-        labels = materialize(jumped.observe(seen, label_sum), f"{run}/labels-{round_no}")
-        current = seen.get["s"]
-        if current is None or current == previous:
+        labels = materialize(jumped, f"{run}/labels-{round_no}")
+        if before.get["s"] == after.get["s"]:
             return labels
-        previous = current
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

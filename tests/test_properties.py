@@ -242,3 +242,23 @@ def test_activity_feed_is_scanned_at_most_once(spark, data_root, job):
     plan = _formatted_plan(spark, df)
     scans = plan.count("cell_activity.parquet]")
     assert scans <= 1, f"{job.__name__} scans the activity feed {scans} times"
+
+
+def test_connected_components_on_long_chains_and_isolated_nodes(spark):
+    from cityzones.operators.graph import connected_components
+
+    # Made-up graph: a 40-node path written in shuffled order, a ring, and isolated nodes, in two groups.
+    path = list(range(100, 140))
+    order = path[::2] + path[1::2]
+    edges = []
+    for a, b in zip(path, path[1:]):
+        edges += [(1, a, b), (1, b, a)]
+    ring = [7, 3, 9, 5]
+    for a, b in zip(ring, ring[1:] + ring[:1]):
+        edges += [(2, a, b), (2, b, a)]
+    nodes = [(1, n) for n in order] + [(1, 500)] + [(2, n) for n in ring] + [(2, 1)]
+    nd = spark.createDataFrame(nodes, "g int, node long")
+    ed = spark.createDataFrame(edges, "g int, src long, dst long")
+    got = connected_components(nd, ed, ["g"]).collect()
+    expected = [(1, n, 100) for n in path] + [(1, 500, 500)] + [(2, n, 3) for n in ring] + [(2, 1, 1)]
+    assert_same_rows([tuple(r) for r in got], expected, "components")
