@@ -56,15 +56,19 @@ def daily_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.daily_threshold(P.slot_profile(inputs.calendar(spark, data_dir)))
 
 
-def monthly_zones(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def monthly_zones(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, single_file: bool = False
+) -> DataFrame:
     """The default zoning job: zones per square and month, exported as TSV.
 
-    Writes ``<output>/zones`` (one headerless tab-separated file, rows ordered
-    by square_id, month, overwritten each run) and returns the written rows.
+    Writes ``<output>/zones`` as headerless tab-separated text, overwritten
+    each run, with rows ordered by square_id, month: across part files in
+    file-name order (range-partitioned, sorted in parallel), or in one file
+    with ``single_file=True``.  Returns the written rows.
     """
     zones = Z.monthly_zones(inputs.calendar(spark, data_dir))
     path = inputs.job_output(spark, data_dir, "monthly_zones", output_dir) + "/zones"
-    write_tsv(zones, path, order_by=["square_id", "month"])
+    write_tsv(zones, path, order_by=["square_id", "month"], single_file=single_file)
     return read_tsv(spark, path, ZONES_SCHEMA)
 
 

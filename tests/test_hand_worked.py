@@ -90,13 +90,15 @@ def test_monthly_zones_hand_worked(spark, city, scratch_dir):
     assert threshold == pytest.approx(20.0)
 
 
-def test_monthly_zones_file_is_ordered_tsv(spark, city, scratch_dir):
-    zoning.monthly_zones(spark, city, output_dir=scratch_dir)
+@pytest.mark.parametrize("single_file", [True, False])
+def test_monthly_zones_files_are_ordered_tsv(spark, city, scratch_dir, single_file):
+    zoning.monthly_zones(spark, city, output_dir=scratch_dir, single_file=single_file)
     import glob
 
-    parts = glob.glob(f"{scratch_dir}/zones/part-*")
-    assert len(parts) == 1
-    lines = open(parts[0], encoding="utf-8").read().splitlines()
+    parts = sorted(glob.glob(f"{scratch_dir}/zones/part-*"))
+    if single_file:
+        assert len(parts) == 1
+    lines = [ln for p in parts for ln in open(p, encoding="utf-8").read().splitlines()]
     assert [ln.split("\t")[0] for ln in lines] == ["1", "2", "3", "4"]
     assert lines[2] == "3\t2013-11\t1.0\ttourist"
 

@@ -262,3 +262,14 @@ def test_connected_components_on_long_chains_and_isolated_nodes(spark):
     got = connected_components(nd, ed, ["g"]).collect()
     expected = [(1, n, 100) for n in path] + [(1, 500, 500)] + [(2, n, 3) for n in ring] + [(2, 1, 1)]
     assert_same_rows([tuple(r) for r in got], expected, "components")
+
+
+def test_multi_file_zone_export_is_globally_ordered(spark, data_root, scratch_dir):
+    zoning.monthly_zones(spark, str(data_root / "sf0.01"), output_dir=scratch_dir)
+    parts = sorted(glob.glob(f"{scratch_dir}/zones/part-*"))
+    keys = [
+        (int(ln.split("\t")[0]), ln.split("\t")[1])
+        for p in parts
+        for ln in open(p, encoding="utf-8").read().splitlines()
+    ]
+    assert keys == sorted(keys) and len(keys) == len(set(keys))
