@@ -52,7 +52,7 @@ def read_geojson_files(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole, so pretty-printed and single-line files both
     work; the file name is the full path of the file.
     """
-    raw = spark.read.option("wholetext", True).text(path)
+    raw = spark.read.text(path, wholetext=True)
     return raw.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("body"))
 
 
