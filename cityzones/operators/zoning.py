@@ -62,8 +62,13 @@ def slot_zones(calendar: DataFrame, labels: dict[str, str] | None = None, ordere
     Each slot gets its day's mean gap as threshold (a window over the slots of
     one square-day, at most a day's worth of slots).  Distinct rounded profiles
     are classified and counted.
+
+    The slot rows (already combined map-side, so a busy square has no more of
+    them than a quiet one) are hash-partitioned by square once; the window,
+    the distinct and the histogram all cluster on keys that start with the
+    square, so none of them shuffles again.
     """
-    slots = slot_profile(calendar)
+    slots = slot_profile(calendar).repartition("square_id")
     gap = F.abs(F.col("work_time_activity") - F.col("not_work_time_activity"))
     day = Window.partitionBy("square_id", "date_activity")
     with_t = slots.select(
@@ -121,6 +126,9 @@ def slot_zones_literal(activity: DataFrame, tz: str = DEFAULT_TZ, labels: dict[s
     from cityzones.operators.graph import materialize, scratch_folder
 
     slots = materialize(slots, scratch_folder(activity.sparkSession, "slot_zones_literal") + "/slots")
+    # Every later step groups, joins or windows on keys that start with the
+    # square: partition the stored slots by square once.
+    slots = slots.repartition("square_id")
     gap = round9(F.abs(F.col("work") - F.col("off")))
     thresholds = (
         slots.groupBy("square_id", "date_activity")
