@@ -107,3 +107,26 @@ def test_watermarked_windows_are_a_subset_of_all_windows(spark, data_root, scrat
     # With one batch nothing is late, so every emitted window is complete.
     diff = closed.join(full.select(*keys, F.col("rows").alias("r2")), keys).filter(F.col("rows") != F.col("r2"))
     assert diff.count() == 0
+
+
+def test_watermark_drops_rows_later_than_the_bound(spark, scratch_dir):
+    from cityzones.schemas import ACTIVITY_SCHEMA
+
+    feed = f"{scratch_dir}/feed"
+    hour = 3_600_000
+    t0 = 1_792_000_800_000  # a whole UTC hour
+    # Made-up activity: hours 0-9 of one square, then a late file with rows for
+    # hour 1 (far behind the watermark) and hour 8 (within the two-hour bound).
+    first = [(5, t0 + h * hour, 39, 1.0, None, None, None, None) for h in range(10)]
+    late = [(5, t0 + 1 * hour + 600_000, 39, 100.0, None, None, None, None), (5, t0 + 8 * hour + 600_000, 39, 10.0, None, None, None, None)]
+    spark.createDataFrame(first, ACTIVITY_SCHEMA).coalesce(1).write.parquet(f"{feed}/cell_activity.parquet")
+    out, ck = f"{scratch_dir}/out", f"{scratch_dir}/ck"
+    S.streaming_hourly_activity_watermark(spark, feed, output_dir=out, checkpoint_location=ck, lateness="2 hours")
+    spark.createDataFrame(late, ACTIVITY_SCHEMA).coalesce(1).write.mode("append").parquet(f"{feed}/cell_activity.parquet")
+    got = S.streaming_hourly_activity_watermark(spark, feed, output_dir=out, checkpoint_location=ck, lateness="2 hours")
+    rows = {r["window_start"]: (r["rows"], r["activity"]) for r in got.collect()}
+    # Hour 1 closed long before the late row came: it keeps its one on-time row.
+    assert rows[t0 + hour] == (1, 1.0)
+    # Windows still open when the stream stopped (within two hours of the last event) are not emitted.
+    assert t0 + 9 * hour not in rows
+    assert all(start < t0 + 8 * hour for start in rows)
