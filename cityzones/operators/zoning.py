@@ -4,8 +4,8 @@ Two chains exist.  The default works on daily profiles averaged per month
 and one global threshold (``monthly_zones``).  The slot chain compares each
 ten-minute slot with its own day's mean gap and reports a histogram of
 zones per square and month (``slot_zones``); ``slot_zones_literal`` keeps the
-behaviour of the original live code (twelve-hour clock, row counts as origin
-counts, thresholds of every day of the square).
+legacy behaviour of the slot chain (twelve-hour clock, row counts as origin
+counts, thresholds of every day of the square), for comparison with old outputs.
 """
 
 from __future__ import annotations
@@ -90,7 +90,7 @@ def slot_zones(calendar: DataFrame, labels: dict[str, str] | None = None, ordere
 
 
 def slot_zones_literal(activity: DataFrame, tz: str = DEFAULT_TZ, labels: dict[str, str] | None = None) -> DataFrame:
-    """The slot chain as the original live code behaves.
+    """The legacy slot chain, kept so old outputs can be reproduced and compared.
 
     * Slots are keyed by the text 'yyyy-MM-dd hh:mm:ss' on a twelve-hour clock
       without AM/PM, so 01:10 and 13:10 of a day share a slot.

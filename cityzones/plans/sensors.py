@@ -25,7 +25,7 @@ def sensor_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_totals_literal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All-time totals keyed by text cut to eight characters, as originally grouped."""
+    """All-time totals keyed by street and coordinates cut to eight characters of text (legacy keys)."""
     return S.sensor_totals_literal(inputs.readings(spark, data_dir), inputs.legend(spark, data_dir))
 
 

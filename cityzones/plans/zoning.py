@@ -88,7 +88,7 @@ def slot_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def slot_zones_literal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The slot chain exactly as the original live code behaves."""
+    """The legacy slot chain: twelve-hour slot text, row counts as origin counts, every day's threshold."""
     return Z.slot_zones_literal(inputs.activity(spark, data_dir))
 
 

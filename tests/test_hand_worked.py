@@ -181,7 +181,7 @@ def test_labels_and_work_hours_are_parameters(spark, city):
     from cityzones.operators import zoning as Z
     from cityzones.plans import inputs
 
-    # Russian labels of the original job.
+    # Russian labels, as older outputs spell the zones.
     labels = {"tourist": "туристическая зона", "business": "Рабочая зона", "residential": "Жилая зона"}
     zones = {r["square_id"]: r["zone"] for r in Z.monthly_zones(inputs.calendar(spark, city), labels).collect()}
     assert zones == {1: "Рабочая зона", 2: "Жилая зона", 3: "туристическая зона", 4: "Рабочая зона"}
