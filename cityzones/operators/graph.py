@@ -36,7 +36,8 @@ def materialize(df: DataFrame, folder: str) -> DataFrame:
     the shared checkpoint folder, so they survive the loss of any executor.
     """
     df.write.mode("errorifexists").parquet(folder)
-    return df.sparkSession.read.parquet(folder)
+    # The schema is given: an empty result leaves no data file to infer it from.
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def scratch_folder(spark: SparkSession, job: str) -> str:
@@ -75,6 +76,8 @@ def connected_components(
     loops = nodes.select(*g, F.col("node").alias("src"), F.col("node").alias("dst"))
     edges = materialize(edges.select(*g, "src", "dst").unionByName(loops).distinct(), f"{run}/edges")
     labels = nodes.withColumn("label", F.col("node"))
+    if labels.isEmpty():
+        return labels
     label_sum = F.sum(F.col("label").cast("decimal(38,0)")).alias("s")
     for round_no in range(max_rounds):
         cur = labels

@@ -88,19 +88,24 @@ def merge_activity_batch(
     zones_path = f"{state_dir}/zones"
     ledger = spark.read.parquet(ledger_path) if path_exists(spark, ledger_path) else None
     zone_cols = ["square_id", "month", "activity", "zone"]
+    def stored_zones() -> DataFrame:
+        if path_exists(spark, zones_path):
+            return spark.read.parquet(zones_path).select(*zone_cols)
+        return spark.createDataFrame([], "square_id bigint, month string, activity double, zone string")
+
     if ledger is not None and ledger.filter(F.col("batch_id") == batch_id).limit(1).count() > 0:
-        return spark.read.parquet(zones_path).select(*zone_cols)
+        return stored_zones()
     version = 0 if ledger is None else int(ledger.agg(F.max("version")).first()[0])
     sums = daily_sums(activity_calendar(batch, tz))
     if version > 0:
-        previous = spark.read.parquet(f"{state_dir}/daily/v={version}")
+        previous = spark.read.schema(sums.schema).parquet(f"{state_dir}/daily/v={version}")
         sums = previous.unionByName(sums).groupBy(*DAILY_SUMS_KEYS).agg(
             *[F.sum(c).alias(c) for c in ("sum_activity", "work_sum", "off_sum", "rows", "call_code_it", "call_code_not_it")]
         )
     new_version = version + 1
     daily_path = f"{state_dir}/daily/v={new_version}"
     sums.write.mode("overwrite").parquet(daily_path)
-    daily = _daily_from_sums(spark.read.parquet(daily_path))
+    daily = _daily_from_sums(spark.read.schema(sums.schema).parquet(daily_path))
     zones = zones_from_monthly(monthly_profile(daily))
     if path_exists(spark, zones_path):
         current = spark.read.parquet(zones_path)
@@ -111,4 +116,4 @@ def merge_activity_batch(
     upsert(changed, zones_path, ["square_id", "month"], "month", f"{state_dir}/_stage/{new_version}")
     entry = spark.createDataFrame([(batch_id, new_version)], "batch_id string, version int")
     entry.write.mode("append").parquet(ledger_path)
-    return spark.read.parquet(zones_path).select(*zone_cols)
+    return stored_zones()

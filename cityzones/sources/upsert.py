@@ -16,6 +16,16 @@ from pyspark.sql import functions as F
 from cityzones.sources.files import path_exists, remove_own_folder
 
 
+def _stored_schema(updates: DataFrame, partition_col: str | None):
+    # A partitioned table reads its partition column last.
+    from pyspark.sql.types import StructType
+
+    if not partition_col:
+        return updates.schema
+    fields = [f for f in updates.schema.fields if f.name != partition_col]
+    return StructType(fields + [updates.schema[partition_col]])
+
+
 def upsert(
     updates: DataFrame,
     table_path: str,
@@ -24,8 +34,10 @@ def upsert(
     stage_path: str,
 ) -> None:
     spark = updates.sparkSession
+    if updates.isEmpty():
+        return
     if path_exists(spark, table_path):
-        current = spark.read.parquet(table_path)
+        current = spark.read.schema(_stored_schema(updates, partition_col)).parquet(table_path)
         if partition_col:
             # Only the touched partitions are read; a batch spans few of them.
             touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
@@ -35,7 +47,7 @@ def upsert(
     else:
         merged = updates
     merged.write.mode("overwrite").parquet(stage_path)
-    staged = spark.read.parquet(stage_path)
+    staged = spark.read.schema(merged.schema).parquet(stage_path)
     writer = staged.write.mode("overwrite")
     if partition_col:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_col)

@@ -17,6 +17,8 @@ def test_merging_three_arrivals_equals_batch_zoning(spark, data_root, scratch_di
     # so the later ones also update months already stored.
     parts = [act.filter(F.pmod(F.col("square_id"), 3) == k) for k in range(3)]
     state = f"{scratch_dir}/state"
+    # An empty arrival first: nothing stored yet, nothing to merge.
+    assert merge_activity_batch(spark, act.limit(0), state, "empty").collect() == []
     for k, part in enumerate(parts):
         got = merge_activity_batch(spark, part, state, f"b{k}")
     expected = zoning.monthly_zones(spark, data_dir, output_dir=f"{scratch_dir}/batch")
