@@ -14,16 +14,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityzones.functions.text import double_text
-from cityzones.schemas import GEOJSON_COLLECTION_READ_SCHEMA, GEOJSON_COLLECTION_SCHEMA
+from cityzones.schemas import GEOJSON_COLLECTION_SCHEMA
 
 CORNER_COLUMNS = [f"{axis}{i}" for i in range(1, 6) for axis in ("lat", "lon")]
 BOX_COLUMNS = ["west", "east", "south", "north"]
 
 
+# Property keys that carry the cell id: the first present one is used.
+ID_KEYS = ("cellId", "cellID")
+
+
+def _integer_value(v: Column) -> Column:
+    """A JSON value as BIGINT when it is a JSON integer; null for text, decimals, null or absent."""
+    is_int = F.schema_of_variant(v).isin("BIGINT", "INT", "SMALLINT", "TINYINT")
+    return F.when(is_int, F.try_variant_get(v, "$", "bigint"))
+
+
 def _feature_id(f: Column) -> Column:
-    # 'cellId', else 'cellID' (renamed by the read schema); a text or
-    # fractional id parses as null.
-    return F.coalesce(f["properties"]["id_lower_d"], f["properties"]["id_upper_d"])
+    props = f["properties"]
+    primary, fallback = ID_KEYS
+    return F.when(
+        F.map_contains_key(props, primary), _integer_value(F.element_at(props, primary))
+    ).otherwise(_integer_value(F.element_at(props, fallback)))
 
 
 def parse_grid_files(grid_files: DataFrame) -> DataFrame:
@@ -32,7 +44,7 @@ def parse_grid_files(grid_files: DataFrame) -> DataFrame:
     ``parsed`` is false when the body is not one valid JSON FeatureCollection
     (for example a truncated resend); ``features`` is then null.
     """
-    doc = F.from_json(F.col("body"), GEOJSON_COLLECTION_SCHEMA).cast(GEOJSON_COLLECTION_READ_SCHEMA)
+    doc = F.from_json(F.col("body"), GEOJSON_COLLECTION_SCHEMA)
     parsed = (
         F.try_parse_json(F.col("body")).isNotNull()
         & (doc["type"] == F.lit("FeatureCollection"))

@@ -53,22 +53,16 @@ SENSOR_READINGS_SCHEMA = T.StructType(
     ]
 )
 
-# The parts of a GeoJSON FeatureCollection the grid jobs use.  Both spellings
-# of the cell id key are declared; JSON keys are matched case-sensitively.
+# The parts of a GeoJSON FeatureCollection the grid jobs use.  Feature
+# properties are kept as a map of JSON values (variants): the map keeps the
+# key spellings apart (cellId and cellID) and records which keys are present,
+# and each value keeps its JSON type, so a text id can be told from a number.
 RING = T.ArrayType(T.ArrayType(T.DoubleType()))
 POLYGON = T.ArrayType(RING)
 
 GEOJSON_FEATURE = T.StructType(
     [
-        T.StructField(
-            "properties",
-            T.StructType(
-                [
-                    T.StructField("cellId", T.LongType()),
-                    T.StructField("cellID", T.LongType()),
-                ]
-            ),
-        ),
+        T.StructField("properties", T.MapType(T.StringType(), T.VariantType())),
         T.StructField(
             "geometry",
             T.StructType(
@@ -87,31 +81,3 @@ GEOJSON_COLLECTION_SCHEMA = T.StructType(
         T.StructField("features", T.ArrayType(GEOJSON_FEATURE)),
     ]
 )
-
-# The same structure with the two id keys renamed.  Spark resolves field names
-# case-insensitively, so the parsed value is cast (field by field, by position)
-# to this schema before any field is read.
-GEOJSON_COLLECTION_READ_SCHEMA = T.StructType(
-    [
-        T.StructField("type", T.StringType()),
-        T.StructField(
-            "features",
-            T.ArrayType(
-                T.StructType(
-                    [
-                        T.StructField(
-                            "properties",
-                            T.StructType(
-                                [
-                                    T.StructField("id_lower_d", T.LongType()),
-                                    T.StructField("id_upper_d", T.LongType()),
-                                ]
-                            ),
-                        ),
-                        GEOJSON_FEATURE["geometry"],
-                    ]
-                )
-            ),
-        ),
-    ]
-)

@@ -45,3 +45,27 @@ def test_catalog_table_reader_casts_to_the_declared_schema(spark, data_root):
     from_path = read_activity(spark, f"{data_dir}/cell_activity.parquet")
     assert from_table.schema == from_path.schema
     assert from_table.count() == from_path.count()
+
+
+def test_cell_id_rule_uses_cellId_when_present(spark):
+    from cityzones.operators.grid import grid_corners
+
+    ring = [[9.0, 45.5], [9.25, 45.5], [9.25, 45.25], [9.0, 45.25], [9.0, 45.5]]
+
+    def feature(props):
+        return {"type": "Feature", "properties": props, "geometry": {"type": "Polygon", "coordinates": [ring]}}
+
+    # Made-up features covering each spelling and type of the id key.
+    doc = {"type": "FeatureCollection", "features": [
+        feature({"cellId": 1}),
+        feature({"cellID": 2}),
+        feature({"cellId": "3", "cellID": 4}),
+        feature({"cellId": None, "cellID": 5}),
+        feature({"cellId": 6.5}),
+        feature({"name": "no id"}),
+    ]}
+    files = spark.createDataFrame([("f.geojson", json.dumps(doc))], "file_name string, body string")
+    ids = [r["cell_id"] for r in grid_corners(files).orderBy("feature_index").collect()]
+    assert ids == [1, 2, None, None, None, None]
+    reasons = [r["reason"] for r in grid_quarantine(files).orderBy("feature_index").collect()]
+    assert reasons == ["missing_id"] * 4
