@@ -45,8 +45,14 @@ def parse_grid_files(grid_files: DataFrame) -> DataFrame:
     (for example a truncated resend); ``features`` is then null.
     """
     doc = F.from_json(F.col("body"), GEOJSON_COLLECTION_SCHEMA)
+    # One JSON value and nothing after it: the parsers stop after the first
+    # value, so the body is also parsed inside brackets, where any text after
+    # the value breaks the array, and it must end with the object's brace.
+    single = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]"))).isNotNull() & F.regexp(
+        F.col("body"), F.lit(r"\}\s*$")
+    )
     parsed = (
-        F.try_parse_json(F.col("body")).isNotNull()
+        single
         & (doc["type"] == F.lit("FeatureCollection"))
         & doc["features"].isNotNull()
     )

@@ -69,3 +69,23 @@ def test_cell_id_rule_uses_cellId_when_present(spark):
     assert ids == [1, 2, None, None, None, None]
     reasons = [r["reason"] for r in grid_quarantine(files).orderBy("feature_index").collect()]
     assert reasons == ["missing_id"] * 4
+
+
+def test_only_single_feature_collections_parse(spark):
+    from cityzones.operators.grid import parse_grid_files
+
+    ok = '{"type": "FeatureCollection", "features": []}'
+    # Made-up file bodies, broken in the ways deliveries break.
+    bodies = {
+        "valid": ok,
+        "valid_with_newline": ok + "\n  ",
+        "trailing_text": ok + " trailing",
+        "two_documents": ok + ok,
+        "leading_text": "x" + ok,
+        "truncated": ok[:-5],
+        "array": "[" + ok + "]",
+        "not_a_collection": '{"type": "Feature", "features": []}',
+    }
+    files = spark.createDataFrame(list(bodies.items()), "file_name string, body string")
+    got = {r["file_name"]: r["parsed"] for r in parse_grid_files(files).collect()}
+    assert got == {k: k.startswith("valid") for k in bodies}
