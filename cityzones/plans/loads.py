@@ -33,6 +33,11 @@ def activity_partitioned_write(
 
 
 DAILY_SUMS_KEYS = ["square_id", "date_activity"]
+# Stored monthly measures of one month (the month is the partition folder).
+MONTHLY_SUMS_SCHEMA = (
+    "square_id bigint, avg_call_code_it double, avg_call_code_not_it double, "
+    "avg_work_time_activity double, avg_not_work_time_activity double, gap_sum double, days bigint"
+)
 
 
 def daily_sums(calendar: DataFrame) -> DataFrame:
@@ -60,60 +65,97 @@ def _daily_from_sums(sums: DataFrame) -> DataFrame:
     )
 
 
+def _monthly_sums(daily: DataFrame) -> DataFrame:
+    """Per (square, month): the monthly profile measures plus the gap sum and day count."""
+    gap = F.abs(F.col("work_time_activity") - F.col("not_work_time_activity"))
+    return daily.groupBy("square_id", "month").agg(
+        F.avg("call_code_it").alias("avg_call_code_it"),
+        F.avg("call_code_not_it").alias("avg_call_code_not_it"),
+        F.avg("work_time_activity").alias("avg_work_time_activity"),
+        F.avg("not_work_time_activity").alias("avg_not_work_time_activity"),
+        F.sum(gap).alias("gap_sum"),
+        F.count("*").alias("days"),
+    )
+
+
 def merge_activity_batch(
     spark: SparkSession, batch: DataFrame, state_dir: str, batch_id: str, tz: str = DEFAULT_TZ
 ) -> DataFrame:
     """Merge one batch of newly arrived activity into the stored zones table.
 
-    State under ``state_dir``:
+    State under ``state_dir``, all Parquet:
 
-    * ``daily/v=<n>``: additive daily sums after n merged batches;
+    * ``daily/seq=<n>/month=<m>``: additive daily sums of month m as of batch n;
+    * ``monthly/seq=<n>/month=<m>``: the monthly measures of month m as of batch n;
     * ``zones``: zones keyed by (square_id, month), partitioned by month;
-    * ``ledger``: one row per merged batch id with its state version.
-
-    The batch's daily sums are added to the latest version, the zones are
-    recomputed from that (small) daily state (the threshold spans all days,
-    so any zone may change), and only new or changed zone rows are upserted.
-    The ledger row is written last and is the commit point: a batch id
-    already in the ledger is skipped, and a run stopped earlier is redone
-    from the previous version, so no activity is counted twice.
-    Returns the stored zones table.
+    * ``ledger``: (batch_id, month, seq) rows; a month's current state is its
+      highest seq.
+
+    A batch rewrites only the months it touches: their daily sums are the old
+    ones plus the batch's (repeated rows count each time), and their monthly
+    measures are rebuilt from those.  The threshold spans all square-days, so
+    zones are recomputed from the (small) monthly tables of every month, and
+    only new or changed zone rows are upserted.  The ledger rows are written
+    last and are the commit point: a batch id already in the ledger is
+    skipped, and a run stopped earlier is redone from the committed versions,
+    so no activity is counted twice.  Returns the stored zones table.
     """
-    from cityzones.operators.profiles import activity_calendar, monthly_profile
+    from cityzones.operators.profiles import activity_calendar
     from cityzones.operators.zoning import zones_from_monthly
     from cityzones.sources.files import path_exists
     from cityzones.sources.upsert import upsert
 
     ledger_path = f"{state_dir}/ledger"
     zones_path = f"{state_dir}/zones"
-    ledger = spark.read.parquet(ledger_path) if path_exists(spark, ledger_path) else None
     zone_cols = ["square_id", "month", "activity", "zone"]
+    ledger_schema = "batch_id string, month string, seq int"
+
     def stored_zones() -> DataFrame:
         if path_exists(spark, zones_path):
             return spark.read.parquet(zones_path).select(*zone_cols)
         return spark.createDataFrame([], "square_id bigint, month string, activity double, zone string")
 
+    ledger = spark.read.schema(ledger_schema).parquet(ledger_path) if path_exists(spark, ledger_path) else None
     if ledger is not None and ledger.filter(F.col("batch_id") == batch_id).limit(1).count() > 0:
         return stored_zones()
-    version = 0 if ledger is None else int(ledger.agg(F.max("version")).first()[0])
-    sums = daily_sums(activity_calendar(batch, tz))
-    if version > 0:
-        previous = spark.read.schema(sums.schema).parquet(f"{state_dir}/daily/v={version}")
-        sums = previous.unionByName(sums).groupBy(*DAILY_SUMS_KEYS).agg(
-            *[F.sum(c).alias(c) for c in ("sum_activity", "work_sum", "off_sum", "rows", "call_code_it", "call_code_not_it")]
-        )
-    new_version = version + 1
-    daily_path = f"{state_dir}/daily/v={new_version}"
-    sums.write.mode("overwrite").parquet(daily_path)
-    daily = _daily_from_sums(spark.read.schema(sums.schema).parquet(daily_path))
-    zones = zones_from_monthly(monthly_profile(daily))
-    if path_exists(spark, zones_path):
-        current = spark.read.parquet(zones_path)
-        same = ["square_id", "month", "activity", "zone"]
-        changed = zones.join(current.select(*same), same, "left_anti")
-    else:
-        changed = zones
-    upsert(changed, zones_path, ["square_id", "month"], "month", f"{state_dir}/_stage/{new_version}")
-    entry = spark.createDataFrame([(batch_id, new_version)], "batch_id string, version int")
-    entry.write.mode("append").parquet(ledger_path)
+    seq = 1 if ledger is None else int(ledger.agg(F.max("seq")).first()[0]) + 1
+    current = {} if ledger is None else {
+        r[0]: r[1] for r in ledger.filter(F.col("month").isNotNull()).groupBy("month").agg(F.max("seq")).collect()
+    }
+    sums = daily_sums(activity_calendar(batch, tz)).withColumn("month", F.date_format("date_activity", "yyyy-MM"))
+    # The months this batch touches: bounded by the batch's time span.
+    touched = sorted(r[0] for r in sums.select("month").distinct().collect())
+    if touched:
+        measures = ("sum_activity", "work_sum", "off_sum", "rows", "call_code_it", "call_code_not_it")
+        old = [f"{state_dir}/daily/seq={current[m]}/month={m}" for m in touched if m in current]
+        merged = sums
+        if old:
+            previous = spark.read.schema(sums.drop("month").schema).parquet(*old)
+            previous = previous.withColumn("month", F.date_format("date_activity", "yyyy-MM"))
+            merged = previous.unionByName(sums)
+        merged = merged.groupBy(*DAILY_SUMS_KEYS, "month").agg(*[F.sum(c).alias(c) for c in measures])
+        merged.write.mode("overwrite").partitionBy("month").parquet(f"{state_dir}/daily/seq={seq}")
+        daily = _daily_from_sums(spark.read.schema(merged.drop("month").schema).parquet(
+            *[f"{state_dir}/daily/seq={seq}/month={m}" for m in touched]
+        ))
+        monthly_new = _monthly_sums(daily)
+        monthly_new.write.mode("overwrite").partitionBy("month").parquet(f"{state_dir}/monthly/seq={seq}")
+    after = {**current, **{m: seq for m in touched}}
+    if after:
+        parts = [
+            spark.read.schema(MONTHLY_SUMS_SCHEMA).parquet(f"{state_dir}/monthly/seq={s}/month={m}").withColumn("month", F.lit(m))
+            for m, s in sorted(after.items())
+        ]
+        monthly = parts[0]
+        for p in parts[1:]:
+            monthly = monthly.unionByName(p)
+        threshold = monthly.agg((F.sum("gap_sum") / F.sum("days")).alias("avg_all")).scalar()
+        zones = zones_from_monthly(monthly.withColumn("avg_all", threshold))
+        if path_exists(spark, zones_path):
+            changed = zones.join(spark.read.parquet(zones_path).select(*zone_cols), zone_cols, "left_anti")
+        else:
+            changed = zones
+        upsert(changed, zones_path, ["square_id", "month"], "month", f"{state_dir}/_stage/{seq}")
+    rows = [(batch_id, m, seq) for m in touched] or [(batch_id, None, seq)]
+    spark.createDataFrame(rows, ledger_schema).coalesce(1).write.mode("append").parquet(ledger_path)
     return stored_zones()
