@@ -114,7 +114,13 @@ def zone_hourly_rhythm(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.zone_hourly_rhythm(cal, Z.monthly_zones(cal))
 
 
+def sensor_coverage_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each zone's squares that hold an air-quality sensor, per month."""
+    return R.sensor_coverage_by_zone(_zones(spark, data_dir), _located(spark, data_dir))
+
+
 __all__ = [
+    "sensor_coverage_by_zone",
     "squares_without_cell",
     "zone_hourly_rhythm",
     "activity_pollution_correlation",
