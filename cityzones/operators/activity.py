@@ -18,6 +18,16 @@ HOME = 39
 UNKNOWN = 0
 
 
+def month_key() -> F.Column:
+    """The local month as its first day: a cheap grouping key (no text formatting per row)."""
+    return F.trunc("date_activity", "month").alias("month_start")
+
+
+def month_label(col: str = "month_start") -> F.Column:
+    """The 'yyyy-MM' label of a month key, formatted after aggregation."""
+    return F.date_format(col, "yyyy-MM").alias("month")
+
+
 def _foreign_country(code: F.Column) -> F.Column:
     return code.isNotNull() & ~code.isin(HOME, UNKNOWN)
 
@@ -36,12 +46,13 @@ def weekday_weekend_split(cal: DataFrame) -> DataFrame:
     """Per (square_id, month): weekday and weekend activity and the weekend share."""
     dow = F.dayofweek("date_activity")  # 1 = Sunday ... 7 = Saturday
     weekend = dow.isin(1, 7)
-    agg = cal.groupBy("square_id", "month").agg(
+    agg = cal.groupBy("square_id", month_key()).agg(
         F.sum(F.when(~weekend, F.col("activity")).otherwise(F.lit(0.0))).alias("weekday_activity"),
         F.sum(F.when(weekend, F.col("activity")).otherwise(F.lit(0.0))).alias("weekend_activity"),
     )
     total = F.col("weekday_activity") + F.col("weekend_activity")
-    return agg.withColumn("weekend_share", F.when(total != 0, F.col("weekend_activity") / total))
+    share = F.when(total != 0, F.col("weekend_activity") / total).alias("weekend_share")
+    return agg.select("square_id", month_label(), "weekday_activity", "weekend_activity", share)
 
 
 def foreign_share(cal: DataFrame) -> DataFrame:
@@ -67,12 +78,12 @@ def foreign_share(cal: DataFrame) -> DataFrame:
 def top_countries_per_square(cal: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` foreign countries with most activity per (square_id, month)."""
     code = F.col("country_code")
-    agg = cal.filter(_foreign_country(code)).groupBy("square_id", "month", "country_code").agg(
+    agg = cal.filter(_foreign_country(code)).groupBy("square_id", month_key(), "country_code").agg(
         F.sum("activity").alias("activity")
     )
-    w = Window.partitionBy("square_id", "month").orderBy(F.desc("activity"), F.asc("country_code"))
+    w = Window.partitionBy("square_id", "month_start").orderBy(F.desc("activity"), F.asc("country_code"))
     ranked = agg.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-    return ranked.select("square_id", "month", F.col("rank").cast("int"), "country_code", "activity")
+    return ranked.select("square_id", month_label(), F.col("rank").cast("int"), "country_code", "activity")
 
 
 def top_squares_per_day(cal: DataFrame, k: int = 10) -> DataFrame:
@@ -95,11 +106,11 @@ def square_monthly_rank(cal: DataFrame) -> DataFrame:
     """
     from cityzones.operators.ranking import dense_rank_desc
 
-    agg = cal.groupBy("month", "square_id").agg(
+    agg = cal.groupBy(month_key(), "square_id").agg(
         F.sum("activity").alias("activity"), F.count("*").alias("rows")
     )
-    ranked = dense_rank_desc(agg, "month", "activity")
-    return ranked.select("month", "square_id", "activity", "rows", "dense_rank")
+    ranked = dense_rank_desc(agg, "month_start", "activity")
+    return ranked.select(month_label(), "square_id", "activity", "rows", "dense_rank")
 
 
 def month_over_month_activity(cal: DataFrame) -> DataFrame:
@@ -109,24 +120,24 @@ def month_over_month_activity(cal: DataFrame) -> DataFrame:
     next month's previous value, and one aggregation pairs them: the feed is
     read once and no self-join is needed.
     """
-    agg = cal.groupBy("square_id", "month").agg(F.sum("activity").alias("activity"))
-    nxt = F.date_format(F.add_months(F.to_date(F.concat("month", F.lit("-01"))), 1), "yyyy-MM")
+    agg = cal.groupBy("square_id", month_key()).agg(F.sum("activity").alias("activity"))
+    nxt = F.add_months(F.col("month_start"), 1)
     both = agg.select(
         "square_id",
         F.explode(
             F.array(
-                F.struct(F.col("month").alias("m"), F.col("activity").alias("cur"), F.lit(None).cast("double").alias("prev")),
+                F.struct(F.col("month_start").alias("m"), F.col("activity").alias("cur"), F.lit(None).cast("double").alias("prev")),
                 F.struct(nxt.alias("m"), F.lit(None).cast("double").alias("cur"), F.col("activity").alias("prev")),
             )
         ).alias("e"),
     )
-    paired = both.groupBy("square_id", F.col("e.m").alias("month")).agg(
+    paired = both.groupBy("square_id", F.col("e.m").alias("month_start")).agg(
         F.max(F.col("e.cur").isNotNull()).alias("has"),
         F.sum("e.cur").alias("activity"),
         F.sum("e.prev").alias("prev_activity"),
     )
     ratio = F.when(F.col("prev_activity") != 0, F.col("activity") / F.col("prev_activity") - 1)
-    return paired.filter("has").select("square_id", "month", "activity", "prev_activity", ratio.alias("change_ratio"))
+    return paired.filter("has").select("square_id", month_label(), "activity", "prev_activity", ratio.alias("change_ratio"))
 
 
 def slot_activity(cal: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
@@ -197,14 +208,15 @@ def channel_daily_totals(cal_with_channels: DataFrame) -> DataFrame:
 
 def country_month_activity(cal: DataFrame) -> DataFrame:
     """Per (country_code, month): rows, activity, distinct squares and share of the month."""
-    agg = cal.groupBy("country_code", "month").agg(
+    agg = cal.groupBy("country_code", month_key()).agg(
         F.count("*").alias("rows"),
         F.sum("activity").alias("activity"),
         F.count_distinct("square_id").alias("squares"),
     )
     # One row per country and month: the per-month window stays small.
-    month_total = F.sum("activity").over(Window.partitionBy("month"))
-    return agg.withColumn("share", F.when(month_total != 0, F.col("activity") / month_total))
+    month_total = F.sum("activity").over(Window.partitionBy("month_start"))
+    share = F.when(month_total != 0, F.col("activity") / month_total).alias("share")
+    return agg.select("country_code", month_label(), "rows", "activity", "squares", share)
 
 
 def day_totals(cal: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cityzones.operators.activity import slot_activity
+from cityzones.operators.activity import month_key, month_label, slot_activity
 
 
 def approx_activity_quantiles(cal: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -27,10 +27,11 @@ def approx_activity_quantiles(cal: DataFrame, accuracy: int = 10_000) -> DataFra
 
 def approx_distinct_countries(cal: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per (square_id, month): exact row count and HyperLogLog++ estimate of distinct countries."""
-    return cal.groupBy("square_id", "month").agg(
+    agg = cal.groupBy("square_id", month_key()).agg(
         F.count("*").alias("rows"),
         F.approx_count_distinct("country_code", rsd).alias("countries"),
     )
+    return agg.select("square_id", month_label(), "rows", "countries")
 
 
 def heavy_hitter_squares(activity: DataFrame, min_share: float = 0.01) -> DataFrame:

@@ -108,19 +108,19 @@ def slot_zones_literal(activity: DataFrame, tz: str = DEFAULT_TZ, labels: dict[s
     """
     lab = {**ZONE_LABELS, **(labels or {})}
     local = local_time("time_interval", tz)
+    slot_text = F.date_format(local, "yyyy-MM-dd hh:mm:ss")
     rows = activity.select(
         "square_id",
-        F.date_format(local, "yyyy-MM-dd hh:mm:ss").alias("slot_text"),
+        slot_text.alias("slot_text"),
         F.to_date(local).alias("date_activity"),
-        F.date_format(local, "MMMM").alias("month"),
-        F.date_format(local, "hh:mm").between("09:00", "17:00").alias("is_work"),
         row_activity().alias("activity"),
-    )
-    slots = rows.groupBy("square_id", "month", "date_activity", "slot_text").agg(
+    ).withColumn("is_work", F.substring("slot_text", 12, 5).between("09:00", "17:00"))
+    # The month name follows from the date, so it is formatted once per slot.
+    slots = rows.groupBy("square_id", "date_activity", "slot_text").agg(
         round9(F.avg(F.when(F.col("is_work"), F.col("activity")).otherwise(F.lit(0.0)))).alias("work"),
         round9(F.avg(F.when(~F.col("is_work"), F.col("activity")).otherwise(F.lit(0.0)))).alias("off"),
         F.count("*").alias("cnt"),
-    )
+    ).withColumn("month", F.date_format("date_activity", "MMMM"))
     # Slots feed both the thresholds and the profiles: store them once so the
     # feed is read once.
     from cityzones.operators.graph import materialize, scratch_folder
