@@ -32,15 +32,35 @@ def utc_wall_clock(epoch_ms: str | Column) -> Column:
     return F.timestamp_add("SECOND", F.floor(_col(epoch_ms) / 1000), epoch)
 
 
-def local_time(epoch_ms: str | Column, tz: str = DEFAULT_TZ) -> Column:
-    """Epoch milliseconds (UTC) as local wall-clock TIMESTAMP_NTZ in ``tz``, whole seconds.
+def local_epoch_seconds(epoch_ms: str | Column, tz: str = DEFAULT_TZ) -> Column:
+    """Local wall-clock time in ``tz`` as whole seconds since 1970-01-01 00:00 (wall clock).
 
-    In the autumn the repeated hour maps two instants to one local time.
+    The local date, time of day and timestamp all follow from this number by
+    plain arithmetic.  In the autumn the repeated hour maps two instants to
+    one local value.
     """
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     instant = F.timestamp_seconds(F.floor(_col(epoch_ms) / 1000))
-    shifted_us = F.unix_micros(F.from_utc_timestamp(instant, tz))
-    return F.timestamp_add("MICROSECOND", shifted_us, epoch)
+    return F.floor(F.unix_micros(F.from_utc_timestamp(instant, tz)) / 1_000_000)
+
+
+def local_time(epoch_ms: str | Column, tz: str = DEFAULT_TZ) -> Column:
+    """Epoch milliseconds (UTC) as local wall-clock TIMESTAMP_NTZ in ``tz``, whole seconds."""
+    return seconds_to_timestamp(local_epoch_seconds(epoch_ms, tz))
+
+
+def seconds_to_timestamp(local_seconds: Column) -> Column:
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("SECOND", local_seconds, epoch)
+
+
+def seconds_to_date(local_seconds: Column) -> Column:
+    """The calendar date of a local epoch-seconds value."""
+    return F.date_from_unix_date(F.floor(local_seconds / 86400).cast("int"))
+
+
+def seconds_in_day(local_seconds: Column) -> Column:
+    """Seconds since local midnight of a local epoch-seconds value."""
+    return F.pmod(local_seconds, F.lit(86400))
 
 
 def seconds_of_day(ts: str | Column) -> Column:

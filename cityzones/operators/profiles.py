@@ -16,9 +16,11 @@ from cityzones.functions.calendar import (
     WORK_END_SECONDS,
     WORK_START_SECONDS,
     is_domestic,
-    is_work_time,
-    local_time,
+    local_epoch_seconds,
     row_activity,
+    seconds_in_day,
+    seconds_to_date,
+    seconds_to_timestamp,
 )
 
 DAILY_PROFILE_COLUMNS = [
@@ -52,19 +54,23 @@ def activity_calendar(
         "square_id",
         "time_interval",
         "country_code",
-        local_time("time_interval", tz).alias("datetime"),
+        local_epoch_seconds("time_interval", tz).alias("_local_s"),
         row_activity().alias("activity"),
     )
+    # Date, time of day and timestamp all derive from the local epoch seconds
+    # by arithmetic, which is several times cheaper per row than extracting
+    # fields from a timestamp.
+    local_s = F.col("_local_s")
     return with_local.select(
         "square_id",
         "time_interval",
         "country_code",
-        "datetime",
-        F.to_date("datetime").alias("date_activity"),
-        F.date_format("datetime", "yyyy-MM").alias("month"),
-        F.date_format("datetime", "MMMM").alias("month_name"),
+        seconds_to_timestamp(local_s).alias("datetime"),
+        seconds_to_date(local_s).alias("date_activity"),
+        F.date_format(seconds_to_timestamp(local_s), "yyyy-MM").alias("month"),
+        F.date_format(seconds_to_timestamp(local_s), "MMMM").alias("month_name"),
         "activity",
-        is_work_time("datetime", work_start_seconds, work_end_seconds).alias("is_work"),
+        seconds_in_day(local_s).between(work_start_seconds, work_end_seconds).alias("is_work"),
         is_domestic("country_code", home_code).alias("is_domestic"),
     )
 

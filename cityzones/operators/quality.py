@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cityzones.functions.calendar import DEFAULT_TZ, local_time
+from cityzones.functions.calendar import DEFAULT_TZ, local_epoch_seconds, seconds_to_date
 from cityzones.operators.sensors import CLOCK_RESET_BEFORE, MISSING_CODE
 from cityzones.schemas import ACTIVITY_CHANNELS
 
@@ -31,7 +31,7 @@ def activity_quality_report(activity: DataFrame, tz: str = DEFAULT_TZ) -> DataFr
         "time_interval",
         "country_code",
         "n",
-        F.to_date(local_time("time_interval", tz)).alias("date_activity"),
+        seconds_to_date(local_epoch_seconds("time_interval", tz)).alias("date_activity"),
         all_null.alias("all_null"),
         negative.alias("negative"),
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityzones.functions.calendar import DEFAULT_TZ, local_time
+from cityzones.functions.calendar import DEFAULT_TZ, local_epoch_seconds, seconds_to_date
 from cityzones.operators import activity as A
 from cityzones.operators import quality as Q
 from cityzones.operators import sketches as K
@@ -66,7 +66,7 @@ def anomalous_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_daily_totals(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """Per square and local day: totals of each traffic channel."""
     act = inputs.activity(spark, data_dir)
-    with_date = act.withColumn("date_activity", F.to_date(local_time("time_interval", tz)))
+    with_date = act.withColumn("date_activity", seconds_to_date(local_epoch_seconds("time_interval", tz)))
     return A.channel_daily_totals(with_date)
 
 

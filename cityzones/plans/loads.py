@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cityzones.functions.calendar import DEFAULT_TZ, local_time
+from cityzones.functions.calendar import DEFAULT_TZ, local_epoch_seconds, seconds_to_date
 from cityzones.plans import inputs
 from cityzones.schemas import ACTIVITY_SCHEMA
 from cityzones.sources.sinks import write_partitioned
@@ -26,7 +26,7 @@ def activity_partitioned_write(
     Returns the table read back from ``<output>/cell_activity_by_date``.
     """
     act = inputs.activity(spark, data_dir)
-    dated = act.withColumn("date_activity", F.to_date(local_time("time_interval", tz)))
+    dated = act.withColumn("date_activity", seconds_to_date(local_epoch_seconds("time_interval", tz)))
     path = inputs.job_output(spark, data_dir, "activity_partitioned_write", output_dir) + "/cell_activity_by_date"
     write_partitioned(dated, path, "date_activity")
     return spark.read.schema(PARTITIONED_ACTIVITY_SCHEMA).parquet(path)
