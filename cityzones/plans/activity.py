@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cityzones.functions.calendar import DEFAULT_TZ, local_epoch_seconds, seconds_to_date
 from cityzones.operators import activity as A

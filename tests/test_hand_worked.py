@@ -8,7 +8,7 @@ import json
 import pytest
 
 from cityzones.plans import reports, sensors, zoning
-from cityzones.schemas import ACTIVITY_SCHEMA, GRID_FILES_SCHEMA, SENSOR_LEGEND_SCHEMA, SENSOR_READINGS_SCHEMA
+from cityzones.schemas import ACTIVITY_SCHEMA, GRID_FILES_SCHEMA, SENSOR_LEGEND_SCHEMA
 from tests.compare import assert_same_rows
 
 N = None

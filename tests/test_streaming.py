@@ -3,7 +3,6 @@ across a stop and restart with files arriving in two waves."""
 
 from __future__ import annotations
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
