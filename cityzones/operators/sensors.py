@@ -22,9 +22,17 @@ HOURLY_LIMITS = {"NO2": 200.0, "SO2": 350.0, "O3": 180.0}
 DESCRIPTION_COLUMNS = ["sensor_id", "sensor_lat", "sensor_long", "sensor_street_name", "sensor_type", "uom"]
 
 
+LEGEND_COLUMNS = ["sensor_id", "sensor_street_name", "sensor_lat", "sensor_long", "sensor_type", "uom"]
+
+
+def legend_columns(legend: DataFrame) -> DataFrame:
+    """The six legend columns the reports use; joins are by name, so no key renaming is needed."""
+    return legend.select(*LEGEND_COLUMNS)
+
+
 def readings_with_legend(readings: DataFrame, legend: DataFrame) -> DataFrame:
     """Each reading paired with each legend row of its sensor; unknown sensors drop out."""
-    return readings.join(legend, "sensor_id", "inner").select(
+    return readings.join(legend_columns(legend), "sensor_id", "inner").select(
         "sensor_id",
         "time_instant",
         "measurement",
@@ -43,7 +51,7 @@ def _sensor_sums(readings: DataFrame) -> DataFrame:
 
 def sensor_totals(readings: DataFrame, legend: DataFrame) -> DataFrame:
     """All-time total per distinct sensor description (repeated legend rows each count)."""
-    joined = _sensor_sums(readings).join(legend, "sensor_id", "inner")
+    joined = _sensor_sums(readings).join(legend_columns(legend), "sensor_id", "inner")
     return joined.groupBy(*DESCRIPTION_COLUMNS).agg(F.sum("s").alias("total_measurement"))
 
 
