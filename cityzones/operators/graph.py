@@ -59,14 +59,16 @@ def connected_components(
     ``dst``, both directions present.  Returns group columns, ``node``, ``label``.
 
     Nodes (unless ``nodes_stored``) and edges plus a self-loop per node are
-    materialised once.  Each round runs ``steps_per_round`` propagation
-    steps (one join and one aggregation each, so the plan grows linearly)
-    and one pointer jump, and is written once.  Labels only decrease, so a
-    step that leaves the sum of labels unchanged has reached the fixpoint;
-    the sums of the last two steps are observed while the round is written.
+    materialised once.  Each round runs ``steps_per_round`` propagation steps
+    (one join and one aggregation each, so the plan grows linearly) and one
+    pointer jump, and is written once.  Labels only decrease, so when the sum
+    of labels observed after the last two steps is equal the round is likely
+    final; that is then proved on the stored labels (no edge joins two
+    different labels), so an observation counted twice after a lost executor
+    can never end the rounds early.
     """
     if steps_per_round < 2:
-        raise ValueError("steps_per_round must be at least 2 to detect the fixpoint")
+        raise ValueError("steps_per_round must be at least 2")
     spark = nodes.sparkSession
     run = scratch_folder(spark, "components")
     g = list(group_cols)
@@ -93,6 +95,14 @@ def connected_components(
             *g, "node", F.least(F.col("label"), F.coalesce(F.col("label2"), F.col("label"))).alias("label")
         )
         labels = materialize(jumped, f"{run}/labels-{round_no}")
-        if before.get["s"] == after.get["s"]:
+        if before.get["s"] == after.get["s"] and _is_fixpoint(labels, edges, g):
             return labels
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+
+
+def _is_fixpoint(labels: DataFrame, edges: DataFrame, g: list[str]) -> bool:
+    """True when no edge joins two nodes with different labels."""
+    a = labels.select(*g, F.col("node").alias("src"), F.col("label").alias("la"))
+    b = labels.select(*g, F.col("node").alias("dst"), F.col("label").alias("lb"))
+    split = edges.join(a, [*g, "src"]).join(b, [*g, "dst"]).filter(F.col("la") != F.col("lb"))
+    return split.limit(1).count() == 0
