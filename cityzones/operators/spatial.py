@@ -220,20 +220,39 @@ def nearest_cells(points: DataFrame, cells: DataFrame, lon: str, lat: str, key_c
 
     lv = cell_levels(cells)
     pts = points.select(*key_cols, F.col(lon).alias("_x"), F.col(lat).alias("_y")).distinct()
-    # One small job: level range, the distinct levels (at most MAX_LEVEL -
-    # MIN_LEVEL + 1 values) and the cells' bounding box.
-    stats = lv.agg(
-        F.min("level"),
-        F.max("level"),
-        F.min("west"),
-        F.max("east"),
-        F.min("south"),
-        F.max("north"),
-        F.collect_set("level"),
-    ).first()
-    pstats = pts.agg(F.min("_x"), F.max("_x"), F.min("_y"), F.max("_y")).first()
+    # One small job: per side (cells, points) the level range, the distinct
+    # levels (at most MAX_LEVEL - MIN_LEVEL + 1 values) and the bounding box.
+    sides = lv.select(
+        F.lit("c").alias("side"), "level", "west", "east", "south", "north"
+    ).unionByName(
+        pts.select(
+            F.lit("p").alias("side"),
+            F.lit(None).cast("int").alias("level"),
+            F.col("_x").alias("west"),
+            F.col("_x").alias("east"),
+            F.col("_y").alias("south"),
+            F.col("_y").alias("north"),
+        )
+    )
+    summary = {
+        r["side"]: r
+        for r in sides.groupBy("side")
+        .agg(
+            F.min("level").alias("lmin"),
+            F.max("level").alias("lmax"),
+            F.min("west").alias("w"),
+            F.max("east").alias("e"),
+            F.min("south").alias("s"),
+            F.max("north").alias("n"),
+            F.collect_set("level").alias("levels"),
+        )
+        .collect()
+    }
+    cs, ps = summary.get("c"), summary.get("p")
+    stats = None if cs is None else (cs["lmin"], cs["lmax"], cs["w"], cs["e"], cs["s"], cs["n"], cs["levels"])
+    pstats = None if ps is None else (ps["w"], ps["e"], ps["s"], ps["n"])
     out_cols = [*key_cols, F.col("cell_id").cast("long").alias("cell_id"), F.col("d").alias("distance_deg")]
-    if stats[0] is None or pstats[0] is None:
+    if stats is None or pstats is None or stats[0] is None:
         empty = pts.select(*key_cols, F.lit(None).cast("long").alias("cell_id"), F.lit(None).cast("double").alias("d"))
         return empty.limit(0).select(*out_cols)
     lmin, lmax_cell = int(stats[0]), int(stats[1])
