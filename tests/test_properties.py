@@ -90,8 +90,9 @@ def _exact_slot_values(spark, data_dir):
     return out
 
 
-def test_approx_quantiles_within_rank_error(spark, data_root):
-    data_dir = str(data_root / "sf0.01")
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_approx_quantiles_within_rank_error(spark, data_root, dataset):
+    data_dir = str(data_root / dataset)
     exact = _exact_slot_values(spark, data_dir)
     for r in activity.approx_activity_quantiles(spark, data_dir).collect():
         vals = sorted(exact[r["square_id"]])
