@@ -105,8 +105,9 @@ def test_approx_quantiles_within_rank_error(spark, data_root, dataset):
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1e-9
 
 
-def test_approx_distinct_countries_within_bounds(spark, data_root):
-    data_dir = str(data_root / "odd")
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_approx_distinct_countries_within_bounds(spark, data_root, dataset):
+    data_dir = str(data_root / dataset)
     cal = P.activity_calendar(spark.read.parquet(f"{data_dir}/cell_activity.parquet"))
     exact = {
         (r[0], r[1]): r[2]
@@ -117,8 +118,9 @@ def test_approx_distinct_countries_within_bounds(spark, data_root):
         assert abs(r["countries"] - e) <= 0.15 * e + 1e-9
 
 
-def test_heavy_hitters_report_every_square_above_one_percent(spark, data_root):
-    data_dir = str(data_root / "odd")
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_heavy_hitters_report_every_square_above_one_percent(spark, data_root, dataset):
+    data_dir = str(data_root / dataset)
     df = spark.read.parquet(f"{data_dir}/cell_activity.parquet")
     n = df.count()
     shares = {r[0]: r[1] / n for r in df.groupBy("square_id").count().collect()}
