@@ -223,4 +223,4 @@ def ngram_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_of_each(docs: DataFrame, percent: int = 75) -> DataFrame:
     """The documents without near duplicates: of each component the one with the smallest id stays."""
     kept = near_duplicates(docs, percent).filter("component_id = doc_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").cast("long") == F.col("kept_id"), "left_semi").unionByName(docs.filter("doc_id is null"))
+    return docs.join(kept, docs["doc_id"].cast("long") == kept["kept_id"], "left_semi").unionByName(docs.filter("doc_id is null"))

@@ -26,6 +26,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from cityzones.llm.text import slices
 
@@ -275,7 +276,7 @@ def encode_texts(docs: DataFrame, model: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*part.columns, pieces], [*part.schema.names, "piece_ids"])
 
     rows = docs.drop("piece_ids").withColumn("text", F.col("text").cast("string"))
-    return rows.mapInArrow(encoded, _with(rows, "piece_ids array<int>"))
+    return rows.mapInArrow(encoded, StructType([*rows.schema, StructField("piece_ids", ArrayType(IntegerType()))]))
 
 
 def decode_texts(rows: DataFrame, model: str) -> DataFrame:
@@ -289,11 +290,7 @@ def decode_texts(rows: DataFrame, model: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(decode(vocabulary, part["piece_ids"]), pa.string())], [*part.schema.names, "decoded"])
 
     rows = rows.drop("decoded")
-    return rows.mapInArrow(decoded, _with(rows, "decoded string"))
-
-
-def _with(rows: DataFrame, column: str) -> str:
-    return ", ".join([*(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in rows.schema), column])
+    return rows.mapInArrow(decoded, StructType([*rows.schema, StructField("decoded", StringType())]))
 
 
 def default_model() -> str:

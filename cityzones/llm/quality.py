@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from cityzones.llm.samples import sampled_ids, texts_of
 from cityzones.llm.text import slices, words
@@ -125,8 +126,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, unlabelled: DataFrame | None
     return fit(x[good], x[~good])
 
 
-def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``docs`` with ``quality_score`` from 0 to 1; all columns and rows stay.
+def score_quality(docs: DataFrame, model: QualityModel, column: str = "quality_score") -> DataFrame:
+    """``docs`` with a score from 0 to 1 in ``column``, which replaces one of that name; all rows stay.
 
     A null text scores as an empty one.
     """
@@ -135,10 +136,10 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
         for batch in texts:
             for part in slices(batch, "text"):
                 columns = [*part.columns, pa.array(model.scores(features(part["text"])))]
-                yield pa.RecordBatch.from_arrays(columns, [*part.schema.names, "quality_score"])
+                yield pa.RecordBatch.from_arrays(columns, [*part.schema.names, column])
 
-    rows = docs.drop("quality_score").withColumn("text", F.col("text").cast("string"))
-    return rows.mapInArrow(scored, rows.schema.add("quality_score", "double"))
+    rows = docs.drop(column).withColumn("text", F.col("text").cast("string"))
+    return rows.mapInArrow(scored, StructType([*rows.schema, StructField(column, DoubleType())]))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,4 +157,5 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that score 0.5 or more."""
-    return score_quality(docs, fit_quality(docs, labels)).filter("quality_score >= 0.5").select(*docs.columns)
+    column = "_".join(["quality_score", *docs.columns])  # a name that no column has
+    return score_quality(docs, fit_quality(docs, labels), column).filter(F.col(column) >= 0.5).drop(column)
