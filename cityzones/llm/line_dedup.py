@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityzones.operators.graph import materialize, scratch_folder
+from cityzones.sources.intermediate import materialize, scratch_folder
 
 
 def boilerplate_lines(docs: DataFrame, host: str = "source", ratio: float = 0.02, least_pages: int = 5) -> DataFrame:

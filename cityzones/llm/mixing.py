@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cityzones.operators.graph import materialize, scratch_folder
+from cityzones.sources.intermediate import materialize, scratch_folder
 
 
 def _uniform(*keys: Column) -> Column:

@@ -28,7 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityzones.llm.text import mix, runs_of, slices, words
-from cityzones.operators.graph import connected_components, materialize, scratch_folder
+from cityzones.operators.graph import connected_components
+from cityzones.sources.intermediate import materialize, scratch_folder
 
 SHINGLE_WORDS = 5
 KEYS, HASHES_PER_KEY = 50, 3
@@ -174,8 +175,8 @@ def _link_area(percent: int):
 
 def _components(edges: DataFrame) -> DataFrame:
     """``node`` and its ``label``, the smallest node that edges join to it."""
-    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return connected_components(both.select(F.col("src").alias("node")), both, [])
+    ends = edges.select(F.explode(F.array("src", "dst")).alias("node"))
+    return connected_components(ends, edges, [])
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:

@@ -14,7 +14,7 @@ from cityzones.llm.mixing import mix_sources
 from cityzones.llm.ngram_join import one_of_each
 from cityzones.llm.pieces import default_model, encode_texts
 from cityzones.llm.quality import good_documents
-from cityzones.operators.graph import materialize, scratch_folder
+from cityzones.sources.intermediate import materialize, scratch_folder
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
