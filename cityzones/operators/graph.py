@@ -1,108 +1,62 @@
-"""Connected components on Spark by iterated min-label propagation.
-
-Each round, every node takes the smallest label among itself and its
-neighbours, then jumps to its label's label (pointer jumping), which shortens
-long chains quickly.  Rounds stop when no label changes.  Every round's
-labels are written as a table under the session's reliable checkpoint
-folder and read back, so the lineage stays one round long and a lost
-executor only recomputes part of one round.
+"""Connected components on Spark by alternating stars.
+
+Every edge points from a node to a smaller one.  A large-star step ties a node's
+larger neighbours to its smallest neighbour, a small-star step its smaller ones.
+Each step keeps the components, never adds edges, and needs one shuffle; after
+a few, every component is a star around its smallest node.  A few steps run as
+one job whose edges are stored, so that the plan stays short and a lost executor
+costs a part of one job.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cityzones.sources.intermediate import materialize, scratch_folder
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder for intermediate tables.
-
-    The session's checkpoint folder (``SparkContext.setCheckpointDir`` or
-    ``spark.checkpoint.dir``) when set; otherwise ``_checkpoints`` under the
-    SQL warehouse folder, which clusters also place on shared storage.
-    """
-    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/cityzones/_checkpoints"
-    return d
 
+def _large_star(edges: DataFrame, g: list[str]) -> DataFrame:
+    """Tie each node's larger neighbours to the smallest node around it."""
+    ends = F.array(F.struct(F.col("high").alias("at"), F.col("low").alias("near")), F.struct(F.col("low").alias("at"), F.col("high").alias("near")))
+    both = edges.select(*g, F.explode(ends).alias("e")).select(*g, "e.at", "e.near")
+    least = F.least("at", F.min("near").over(Window.partitionBy(*g, "at")))
+    return both.withColumn("low", least).filter("near > at").select(*g, F.col("near").alias("high"), "low")
 
-def materialize(df: DataFrame, folder: str) -> DataFrame:
-    """Write ``df`` as Parquet to ``folder`` (a fresh location) and read it back.
 
-    This cuts the lineage with one computation of ``df``; the files live in
-    the shared checkpoint folder, so they survive the loss of any executor.
-    """
-    df.write.mode("errorifexists").parquet(folder)
-    # The schema is given: an empty result leaves no data file to infer it from.
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+def _small_star(edges: DataFrame, g: list[str]) -> DataFrame:
+    """Tie each node and its smaller neighbours to the smallest of them."""
+    tied = edges.withColumn("least", F.min("low").over(Window.partitionBy(*g, "high")))
+    # The edge to the smallest one stays; any other now starts at the neighbour itself.
+    return tied.select(*g, F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low")).alias("high"), F.col("least").alias("low"))
 
 
-def scratch_folder(spark: SparkSession, job: str) -> str:
-    """A new, unique folder for one run of ``job`` under the checkpoint folder."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/cityzones/{job}-{uuid.uuid4().hex}"
+def _all_stars(edges: DataFrame, g: list[str]) -> bool:
+    """Whether each node has one smaller neighbour at most, which has none itself."""
+    ends = F.array(F.struct(F.col("high").alias("node"), F.col("low").alias("to")), F.struct(F.col("low").alias("node"), F.lit(None).alias("to")))
+    nodes = edges.select(*g, F.explode(ends).alias("e")).groupBy(*g, "e.node")
+    seen = nodes.agg(F.min("e.to").alias("a"), F.max("e.to").alias("b"), F.count_if(F.col("e.to").isNull()).alias("centre"))
+    return seen.filter("a < b or (a is not null and centre > 0)").isEmpty()
 
 
-def connected_components(
-    nodes: DataFrame,
-    edges: DataFrame,
-    group_cols: list[str],
-    steps_per_round: int = 3,
-    max_rounds: int = 10_000,
-    nodes_stored: bool = False,
-) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, group_cols: list[str], steps: int = 3) -> DataFrame:
     """Label every node with the smallest node id of its component, per group.
 
     ``nodes``: group columns + ``node``.  ``edges``: group columns + ``src``,
-    ``dst``, both directions present.  Returns group columns, ``node``, ``label``.
-
-    Nodes (unless ``nodes_stored``) and edges plus a self-loop per node are
-    materialised once.  Each round runs ``steps_per_round`` propagation steps
-    (one join and one aggregation each, so the plan grows linearly) and one
-    pointer jump, and is written once.  Labels only decrease, so when the sum
-    of labels observed after the last two steps is equal the round is likely
-    final; that is then proved on the stored labels (no edge joins two
-    different labels), so an observation counted twice after a lost executor
-    can never end the rounds early.
+    ``dst``, in either or both directions.  Returns group columns, ``node``,
+    ``label``.  Rounds of ``steps`` pairs of star steps go on until the stored
+    edges are proved to be stars.
     """
-    if steps_per_round < 2:
-        raise ValueError("steps_per_round must be at least 2")
-    spark = nodes.sparkSession
-    run = scratch_folder(spark, "components")
     g = list(group_cols)
-    nodes = nodes.select(*g, "node")
-    if not nodes_stored:
-        nodes = materialize(nodes.distinct(), f"{run}/nodes")
-    loops = nodes.select(*g, F.col("node").alias("src"), F.col("node").alias("dst"))
-    edges = materialize(edges.select(*g, "src", "dst").unionByName(loops).distinct(), f"{run}/edges")
-    labels = nodes.withColumn("label", F.col("node"))
-    if labels.isEmpty():
-        return labels
-    label_sum = F.sum(F.col("label").cast("decimal(38,0)")).alias("s")
-    for round_no in range(max_rounds):
-        cur = labels
-        before, after = Observation(f"before-{round_no}"), Observation(f"after-{round_no}")
-        for step in range(steps_per_round):
-            moved = edges.join(cur.select(*g, F.col("node").alias("src"), F.col("label").alias("l")), [*g, "src"], "inner")
-            cur = moved.groupBy(*g, F.col("dst").alias("node")).agg(F.min("l").alias("label"))
-            if step == steps_per_round - 2:
-                cur = cur.observe(before, label_sum)
-        cur = cur.observe(after, label_sum)
-        hop = cur.select(*g, F.col("node").alias("label"), F.col("label").alias("label2"))
-        jumped = cur.join(hop, [*g, "label"], "left").select(
-            *g, "node", F.least(F.col("label"), F.coalesce(F.col("label2"), F.col("label"))).alias("label")
-        )
-        labels = materialize(jumped, f"{run}/labels-{round_no}")
-        if before.get["s"] == after.get["s"] and _is_fixpoint(labels, edges, g):
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-
-
-def _is_fixpoint(labels: DataFrame, edges: DataFrame, g: list[str]) -> bool:
-    """True when no edge joins two nodes with different labels."""
-    a = labels.select(*g, F.col("node").alias("src"), F.col("label").alias("la"))
-    b = labels.select(*g, F.col("node").alias("dst"), F.col("label").alias("lb"))
-    split = edges.join(a, [*g, "src"]).join(b, [*g, "dst"]).filter(F.col("la") != F.col("lb"))
-    return split.limit(1).count() == 0
+    run = scratch_folder(edges.sparkSession, "components")
+    cur = edges.filter("src != dst").select(*g, F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low")).distinct()
+    rounds = 0
+    while True:
+        for _ in range(steps):
+            cur = _small_star(_large_star(cur, g), g)
+        cur = materialize(cur.distinct(), f"{run}/edges-{rounds}")
+        rounds += 1
+        if _all_stars(cur, g):
+            break
+    labels = cur.select(*g, F.col("high").alias("node"), F.col("low").alias("label"))
+    return nodes.select(*g, "node").distinct().join(labels, [*g, "node"], "left").withColumn("label", F.coalesce("label", "node"))

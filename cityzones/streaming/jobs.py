@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cityzones.functions.calendar import DEFAULT_TZ, local_time
-from cityzones.operators.graph import checkpoint_dir
+from cityzones.sources.intermediate import checkpoint_dir
 from cityzones.operators.profiles import DAILY_PROFILE_COLUMNS, activity_calendar
 from cityzones.operators.sensors import DESCRIPTION_COLUMNS
 from cityzones.plans import inputs
