@@ -200,7 +200,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     keyed = profiles.join(kept, "doc_id").select("doc_id", F.explode("keys").alias("key"))
     nearest = keyed.groupBy("key").agg(F.min("doc_id").alias("src"), F.max("doc_id").alias("other")).filter("src < other")
     met = keyed.join(nearest.drop("other"), "key").filter("src < doc_id").select("src", F.col("doc_id").alias("dst")).distinct()
-    areas = _components(met).select(F.col("node").alias("doc_id"), F.col("label").alias("area"))
+    areas = _components(materialize(met, f"{run}/met")).select(F.col("node").alias("doc_id"), F.col("label").alias("area"))
 
     sets = materialize(docs.join(areas, "doc_id").mapInArrow(_sets, "doc_id long, area long, codes binary").filter("length(codes) > 0"), f"{run}/sets")
     blocks = sets.groupBy("area").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
@@ -212,7 +212,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         .select("doc_id", "codes", "area", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
     )
     found = dealt.groupBy("area", "low", "high").applyInArrow(_link_area(percent), "src long, dst long")
-    joined = _components(found).select(F.col("node").alias("kept_id"), F.col("label"))
+    joined = _components(materialize(found, f"{run}/links")).select(F.col("node").alias("kept_id"), F.col("label"))
     return members.join(joined, "kept_id", "left").select("doc_id", "n_shingles", F.coalesce("label", "kept_id", "doc_id").alias("component_id"))
 
 

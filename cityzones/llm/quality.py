@@ -78,17 +78,22 @@ def _descend(slope, size: int) -> np.ndarray:
 def class_prior(good: np.ndarray, mixed: np.ndarray) -> float:
     """The share of good texts among the mixed ones.
 
-    A classifier that tells the two samples apart gives the ratio of their
-    densities.  Where no bad text lies, that ratio is one over the share; half of
-    the good sample, not used for fitting, is looked up there.
+    A classifier learns to tell halves of the two samples apart and ranks the
+    other halves.  Above a mark that no bad text reaches, the mixed texts are
+    good ones, so there are as many as their share says.  With bad texts above
+    the mark there are more; the least over several marks, each with its standard
+    error on top, is the estimate.
     """
     a, b = good[::2], mixed[::2]
     x = np.vstack([a, b])
     y = np.r_[np.ones(len(a)), np.zeros(len(b))]
     weight = np.where(y == 1, 0.5 / len(a), 0.5 / len(b))
     theta = _descend(lambda t: -((weight * (y - _sigmoid(x @ t))) @ x), x.shape[1])
-    ratio = np.exp(np.clip(good[1::2] @ theta, -20, 20))
-    return float(np.clip(1 / max(1.0, np.median(ratio)), 0.05, 0.98))
+    ranks, others = good[1::2] @ theta, np.sort(mixed[1::2] @ theta)
+    above = np.arange(0.2, 0.91, 0.1)
+    reached = 1 - np.searchsorted(others, np.quantile(ranks, 1 - above)) / len(others)
+    error = np.sqrt(reached * (1 - reached) / len(others) + reached**2 * (1 - above) / above / len(ranks))
+    return float(np.clip(((reached + error) / above).min(), 0.05, 0.98))
 
 
 def fit(good: np.ndarray, mixed: np.ndarray) -> QualityModel:
