@@ -76,7 +76,8 @@ def anchors(w: Words, size: int = WINDOW_WORDS, rounds: int = ROUNDS) -> tuple[n
         inside[inside] = hi[first[inside]] <= at[open_[inside]] + size
         low[open_[inside]], high[open_[inside]] = lo[first[inside]], hi[first[inside]]
         open_ = open_[~inside]
-    return at, range_hashes(w, low, high)
+    # A shorter name takes less room; where two meet by chance, the windows tell them apart.
+    return at, range_hashes(w, low, high) >> np.uint64(16)
 
 
 def _first_and_later(codes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -95,19 +96,22 @@ def _rows(codes: np.ndarray, ids: np.ndarray, both_known: bool) -> pa.RecordBatc
 
     Rows that share a code inside one batch are settled there: only the smallest
     id goes on under the code as its key.  The others are already known to
-    repeat, so they get keys of their own and their code beside it.  A passage
+    repeat, so they have their code beside a key of their own.  A passage
     in a third of all texts thus sends one row from each batch.
     """
     first, later = _first_and_later(codes, ids)
     known = np.zeros(len(first), bool)
     if both_known and len(later):
         known = np.isin(codes[first], codes[later])
-    first_code, first_id = codes[first], ids[first]
-    settled = np.r_[first_code[known], codes[later]]
-    settled_id = np.r_[first_id[known], ids[later]]
-    key = np.r_[first_code, mix(settled + mix(settled_id.view(np.uint64)))]
-    code = pa.array(np.r_[first_code, settled].view(np.int64), mask=np.arange(len(key)) < len(first_code))
-    return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(np.r_[first_id, settled_id]), code], ["key", "doc_id", "code"])
+    settled = np.concatenate([first[known], later])
+    row = np.concatenate([first, settled])
+    open_ = np.arange(len(row)) < len(first)
+    # Settled rows have their document as key, so no code's group grows with them.
+    key = np.where(open_, codes[row], mix(ids[row].view(np.uint64)))
+    order = np.argsort(ids[row], kind="stable")  # rows of a document side by side take less room
+    row, key, open_ = row[order], key[order], open_[order]
+    code = pa.array(np.where(open_, np.uint64(0), codes[row]).view(np.int64), mask=open_)
+    return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(ids[row]), code], ["key", "doc_id", "code"])
 
 
 def _batch_rows(parts: list[tuple[np.ndarray, np.ndarray]], both_known: bool) -> pa.RecordBatch:
@@ -182,7 +186,9 @@ def drop_repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFra
     no document's predecessor.  Rows that repeat an id are versions of one
     document: none of them counts as earlier than another.  Other columns are ignored.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    # Columns of the right type stay as they are: the two joins below then share one shuffle of the texts.
+    kinds = {"doc_id": "bigint", "text": "string"}
+    docs = docs.select(*[c if dict(docs.dtypes)[c] == kind else F.col(c).cast(kind).alias(c) for c, kind in kinds.items()])
     known = docs.filter("doc_id is not null")
     row = "key long, doc_id long, code long"
     by_key = Window.partitionBy("key")
