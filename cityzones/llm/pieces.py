@@ -74,10 +74,16 @@ class Vocabulary:
         bytes_ = {int(texts[k][1:-1], 16): k for k in every if model.is_byte(k)}
         spelled = [bytes([int(texts[k][1:-1], 16)]) if model.is_byte(k) else b"" if model.is_control(k) else texts[k].replace(BLANK, " ").encode() for k in every]
         return cls(
-            np.array(plain), _pack(codes), np.array([len(texts[k]) for k in plain]), rank, alphabet,
-            np.array([known.get(chr(c), -1) for c in alphabet]), np.array([bytes_[b] for b in range(256)]),
-            np.frombuffer(b"".join(spelled), np.uint8), np.r_[0, np.cumsum([len(x) for x in spelled])],
-        )
+            ids=np.array(plain),
+            packed=_pack(codes),
+            length=np.array([len(texts[k]) for k in plain]),
+            rank=rank,
+            alphabet=alphabet,
+            single=np.array([known.get(chr(c), -1) for c in alphabet]),
+            byte_ids=np.array([bytes_[b] for b in range(256)]),
+            spelled=np.frombuffer(b"".join(spelled), np.uint8),
+            begin=np.r_[0, np.cumsum([len(x) for x in spelled])],
+        )
 
 
 def _pack(codes: np.ndarray) -> np.ndarray:
