@@ -25,11 +25,15 @@ def approx_activity_quantiles(cal: DataFrame, accuracy: int = 10_000) -> DataFra
     return agg.select("square_id", "slots", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
 
 
-def approx_distinct_countries(cal: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per (square_id, month): exact row count and HyperLogLog++ estimate of distinct countries."""
+def approx_distinct_countries(cal: DataFrame) -> DataFrame:
+    """Per (square_id, month): row count and number of distinct countries.
+
+    There are a few hundred country codes, so the exact set is smaller than a
+    sketch with an error of one percent.
+    """
     agg = cal.groupBy("square_id", month_key()).agg(
         F.count("*").alias("rows"),
-        F.approx_count_distinct("country_code", rsd).alias("countries"),
+        F.size(F.collect_set("country_code")).cast("long").alias("countries"),
     )
     return agg.select("square_id", month_label(), "rows", "countries")
 

@@ -111,15 +111,11 @@ def cells_without_sensor(legend: DataFrame, cells: DataFrame) -> DataFrame:
     return cells.join(occupied, "cell_id", "left_anti").select("cell_id", "west", "east", "south", "north")
 
 
-def sensor_cell_theta(
-    legend: DataFrame, kept: DataFrame, broadcast_row_limit: int = 1_000_000
-) -> DataFrame:
+def sensor_cell_theta(legend: DataFrame, kept: DataFrame) -> DataFrame:
     """The literal sensor-to-cell test: any of six corner comparisons, against every cell.
 
     This is a theta join whose output can hold a large share of all pairs, so
-    it is evaluated as a nested-loop join.  The positions side is broadcast
-    only when its row count is at most ``broadcast_row_limit``; beyond that
-    Spark's own non-equi join strategy runs it without a broadcast.
+    it is evaluated as a nested-loop join, for comparison on small grids.
     """
     pos = legend.select("sensor_id", "sensor_lat", "sensor_long").distinct()
     y, x = F.col("sensor_lat"), F.col("sensor_long")
@@ -138,9 +134,7 @@ def sensor_cell_theta(
         t = F.coalesce(t, F.lit(False))
         cond = t if cond is None else (cond | t)
     cells = kept.select("cell_id", *[f"lon{i}" for i in range(1, 6)], *[f"lat{i}" for i in range(1, 6)])
-    n_pos = pos.count()
-    right = F.broadcast(pos) if n_pos <= broadcast_row_limit else pos
-    return cells.join(right, cond, "inner").select("sensor_id", "sensor_lat", "sensor_long", "cell_id")
+    return cells.join(pos, cond, "inner").select("sensor_id", "sensor_lat", "sensor_long", "cell_id")
 
 
 def touching_cell_pairs(cells: DataFrame) -> DataFrame:
@@ -258,7 +252,6 @@ def nearest_cells(points: DataFrame, cells: DataFrame, lon: str, lat: str, key_c
     lmin, lmax_cell = int(stats[0]), int(stats[1])
     extent = max(max(stats[3], pstats[1]) - min(stats[2], pstats[0]), max(stats[5], pstats[3]) - min(stats[4], pstats[2]))
     top = max(lmax_cell, math.ceil(math.log2(extent)) + 1 if extent > 0 else lmin)
-    top = min(top, MAX_LEVEL)
     present = set(stats[6])
     own = cell_tiles(cells).select("cell_id", "west", "east", "south", "north", "level", "tx", "ty")
     pyramid = own.select(

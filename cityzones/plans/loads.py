@@ -22,7 +22,7 @@ def activity_partitioned_write(
     Every input row is kept as given, plus ``date_activity``.  Partitions are
     replaced by dynamic overwrite, so a rerun or a restart after a stop
     rewrites exactly the dates of the input: nothing duplicates or goes
-    missing, and a reader sees either the old or the new files of a date.
+    missing.  A reader of a date that is just being replaced may miss it briefly.
     Returns the table read back from ``<output>/cell_activity_by_date``.
     """
     act = inputs.activity(spark, data_dir)
@@ -103,7 +103,7 @@ def merge_activity_batch(
     from cityzones.operators.profiles import activity_calendar
     from cityzones.operators.zoning import zones_from_monthly
     from cityzones.sources.files import path_exists
-    from cityzones.sources.upsert import upsert
+    from cityzones.sources.upsert import read_table, upsert
 
     ledger_path = f"{state_dir}/ledger"
     zones_path = f"{state_dir}/zones"
@@ -111,9 +111,8 @@ def merge_activity_batch(
     ledger_schema = "batch_id string, month string, seq int"
 
     def stored_zones() -> DataFrame:
-        if path_exists(spark, zones_path):
-            return spark.read.parquet(zones_path).select(*zone_cols)
-        return spark.createDataFrame([], "square_id bigint, month string, activity double, zone string")
+        schema = T.StructType.fromDDL("square_id bigint, month string, activity double, zone string")
+        return read_table(spark, zones_path, schema).select(*zone_cols)
 
     ledger = spark.read.schema(ledger_schema).parquet(ledger_path) if path_exists(spark, ledger_path) else None
     if ledger is not None and ledger.filter(F.col("batch_id") == batch_id).limit(1).count() > 0:
@@ -151,11 +150,8 @@ def merge_activity_batch(
             monthly = monthly.unionByName(p)
         threshold = monthly.agg((F.sum("gap_sum") / F.sum("days")).alias("avg_all")).scalar()
         zones = zones_from_monthly(monthly.withColumn("avg_all", threshold))
-        if path_exists(spark, zones_path):
-            changed = zones.join(spark.read.parquet(zones_path).select(*zone_cols), zone_cols, "left_anti")
-        else:
-            changed = zones
-        upsert(changed, zones_path, ["square_id", "month"], "month", f"{state_dir}/_stage/{seq}")
+        changed = zones.select(*zone_cols).join(stored_zones(), zone_cols, "left_anti")
+        upsert(changed, zones_path, ["square_id", "month"], "month")
     rows = [(batch_id, m, seq) for m in touched] or [(batch_id, None, seq)]
     spark.createDataFrame(rows, ledger_schema).coalesce(1).write.mode("append").parquet(ledger_path)
     return stored_zones()

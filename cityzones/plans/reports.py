@@ -70,6 +70,17 @@ def zone_map_export(spark: SparkSession, data_dir: str, output_dir: str | None =
     return read_tsv(spark, path, ZONE_MAP_SCHEMA)
 
 
+def zone_map_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The zone map as GeoJSON features, one per line, over as many files as there are tasks.
+
+    Files land in ``<output>/zone_features``, overwritten each run.
+    """
+    rows = R.zone_map_features(R.zone_map(_zones(spark, data_dir), inputs.cells(spark, data_dir)))
+    path = inputs.job_output(spark, data_dir, "zone_map_features", output_dir) + "/zone_features"
+    rows.select("feature").write.mode("overwrite").text(path)
+    return rows
+
+
 def zone_map_geojson_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each month's zone map as one GeoJSON FeatureCollection, one file per month.
 
@@ -127,6 +138,7 @@ __all__ = [
     "sensor_zone_report",
     "sensor_zone_report_monthly",
     "zone_map_export",
+    "zone_map_features",
     "zone_map_geojson_export",
     "zone_pollution_summary",
 ]

@@ -1,7 +1,7 @@
 """Writers for the job outputs.
 
 Tab-separated exports follow one convention: no header, tab separator, text
-holding a tab or quote is quoted so rows read back intact, null is an empty
+holding a tab, quote or line break is quoted so rows read back intact, null is an empty
 field and the empty string is written as ``""``.  ``single_file=True`` makes
 one part file: the rows are gathered into one partition by a shuffle (the
 upstream plan stays fully parallel) and sorted there; a global ``orderBy``
@@ -20,6 +20,7 @@ TSV_OPTIONS = {
     "header": "false",
     "quote": '"',
     "escape": '"',
+    "lineSep": "\n",
     # Keep blanks at either end of a text value (the writer trims them by default).
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -28,7 +29,7 @@ TSV_OPTIONS = {
 TSV_WRITE_OPTIONS = {**TSV_OPTIONS, "nullValue": ""}
 # On reading, an unquoted empty field is null and a quoted one the empty
 # string; the null marker is set to a character that never occurs.
-TSV_READ_OPTIONS = {**TSV_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}
+TSV_READ_OPTIONS = {**TSV_OPTIONS, "nullValue": "\u0000", "emptyValue": "", "multiLine": "true"}
 
 
 def write_tsv(df: DataFrame, path: str, order_by: list[str] | None = None, single_file: bool = True) -> None:
@@ -50,14 +51,15 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str, fmt: str = "
     """Write ``df`` partitioned by ``partition_col``, replacing only the partitions it holds.
 
     Dynamic partition overwrite stages each task's files and moves whole
-    partitions into place at job commit, so readers see either the old or the
-    new content of a partition, and rerunning the same input replaces rather
-    than duplicates.  Partitions absent from ``df`` are left untouched.
+    partitions into place at job commit, so rerunning the same input replaces
+    rather than duplicates.  While a partition is moved, readers may miss it.
+    Partitions absent from ``df`` are left untouched.  Rows are first brought
+    together by partition, large partitions in several tasks, so that each gets
+    few files.
     """
-    # No shuffle: the writer sorts each task's rows by partition value and
-    # keeps one file open at a time.
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", partition_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .format(fmt)

@@ -1,55 +1,67 @@
-"""Keyed upserts into a Parquet table, safe to repeat.
-
-``upsert`` replaces the rows whose key appears in ``updates`` and keeps all
-others.  With a partition column only the partitions the updates touch are
-read and rewritten (dynamic partition overwrite), so the cost follows the
-size of the change, not of the table.  The merged rows are first staged in a
-folder of their own, because a job may not overwrite the files it reads.
-Replaying the same updates gives the same table.
+"""Keyed upserts into a Parquet table that survive a stop at any moment.
+
+A table is a folder of versions.  An upsert writes the parts that it changes
+(one for each value of the partition column) into a new folder and then commits
+a small manifest, which names the folder of every part.  Readers follow the
+latest manifest, so they see all of an upsert or nothing of it, and the only copy
+of a row is never deleted before its successor is committed.  Repeating the same
+updates gives the same table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from cityzones.sources.files import list_names, read_text, write_text
+
+_PART = "_part"
+
+
+def _manifest(spark: SparkSession, table_path: str) -> tuple[int, dict[str, str]]:
+    """Number of the latest commit, and the version folder of each part."""
+    commits = [int(x.removesuffix(".json")) for x in list_names(spark, f"{table_path}/_commits") if x.endswith(".json")]
+    if not commits:
+        return 0, {}
+    return max(commits), json.loads(read_text(spark, f"{table_path}/_commits/{max(commits):010d}.json"))
+
 
-from cityzones.sources.files import path_exists, remove_own_folder
+def _read(spark: SparkSession, table_path: str, parts: dict[str, str], schema: StructType) -> DataFrame:
+    if not parts:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{table_path}/{version}/{part}" for part, version in sorted(parts.items())])
 
 
-def _stored_schema(updates: DataFrame, partition_col: str | None):
-    # A partitioned table reads its partition column last.
-    from pyspark.sql.types import StructType
+def read_table(spark: SparkSession, table_path: str, schema: StructType) -> DataFrame:
+    """The table as of its latest commit; empty if nothing was committed yet."""
+    return _read(spark, table_path, _manifest(spark, table_path)[1], schema)
 
-    if not partition_col:
-        return updates.schema
-    fields = [f for f in updates.schema.fields if f.name != partition_col]
-    return StructType(fields + [updates.schema[partition_col]])
 
+def upsert(updates: DataFrame, table_path: str, keys: list[str], partition_col: str | None = None) -> None:
+    """Replace the rows whose keys ``updates`` holds and keep all others.
 
-def upsert(
-    updates: DataFrame,
-    table_path: str,
-    keys: list[str],
-    partition_col: str | None,
-    stage_path: str,
-) -> None:
+    With a partition column only the parts that the updates touch are read and
+    rewritten, so the cost follows the size of the change.  ``updates`` is
+    computed once.
+    """
     spark = updates.sparkSession
-    if updates.isEmpty():
-        return
-    if path_exists(spark, table_path):
-        current = spark.read.schema(_stored_schema(updates, partition_col)).parquet(table_path)
-        if partition_col:
-            # Only the touched partitions are read; a batch spans few of them.
-            touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
-            current = current.filter(F.col(partition_col).isin(touched))
-        kept = current.join(updates.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(updates.select(*current.columns))
-    else:
-        merged = updates
-    merged.write.mode("overwrite").parquet(stage_path)
-    staged = spark.read.schema(merged.schema).parquet(stage_path)
-    writer = staged.write.mode("overwrite")
-    if partition_col:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_col)
-    writer.parquet(table_path)
-    remove_own_folder(spark, stage_path)
+    part = F.coalesce(F.col(partition_col).cast("string"), F.lit("none")) if partition_col else F.lit("all")
+    updates = updates.persist()
+    try:
+        # The parts of one batch: few dates or months.
+        touched = {f"{_PART}={r[0]}" for r in updates.select(part).distinct().collect()}
+        if not touched:
+            return
+        number, parts = _manifest(spark, table_path)
+        current = _read(spark, table_path, {k: v for k, v in parts.items() if k in touched}, updates.schema)
+        merged = current.join(updates.select(*keys), keys, "left_anti").select(*updates.columns).unionByName(updates)
+        version = f"version-{uuid.uuid4().hex}"
+        merged.withColumn(_PART, part).write.partitionBy(_PART).parquet(f"{table_path}/{version}")
+        committed = json.dumps({**parts, **dict.fromkeys(touched, version)})
+        write_text(spark, f"{table_path}/_commits/{number + 1:010d}.json", committed)
+    finally:
+        updates.unpersist()

@@ -7,9 +7,9 @@ rows are upserted by key into a Parquet table, so a restart after a stop
 resumes from the last committed batch and a replayed batch rewrites the same
 rows: nothing is counted twice or lost.
 
-Checkpoints go under ``spark.sql.streaming.checkpointLocation`` when the
-session sets it, else under the session's checkpoint folder; results go
-under the job output folder (see ``cityzones.plans.inputs.output_root``).
+Results go under the job output folder (see ``cityzones.plans.inputs.output_root``)
+and each job's checkpoint lies beside them, so a new session goes on where the
+last one stopped.
 Each run with ``trigger_once=True`` processes everything available and stops.
 """
 
@@ -20,14 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cityzones.functions.calendar import DEFAULT_TZ, local_time
-from cityzones.sources.intermediate import checkpoint_dir
 from cityzones.operators.profiles import DAILY_PROFILE_COLUMNS, activity_calendar
 from cityzones.operators.sensors import DESCRIPTION_COLUMNS
 from cityzones.plans import inputs
 from cityzones.schemas import ACTIVITY_SCHEMA, SENSOR_READINGS_SCHEMA
 from cityzones.sources.files import is_directory, path_exists
 from cityzones.sources.tables import ACTIVITY_TABLE, READINGS_TABLE, table_path
-from cityzones.sources.upsert import upsert
+from cityzones.sources.upsert import read_table, upsert
 
 
 def feed_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -41,14 +40,6 @@ def feed_stream(spark: SparkSession, path: str, schema: StructType, max_files_pe
     return reader.option("pathGlobFilter", name).parquet(parent)
 
 
-def _checkpoint(spark: SparkSession, data_dir: str, job: str, location: str | None) -> str:
-    if location:
-        return location
-    root = spark.conf.get("spark.sql.streaming.checkpointLocation", None) or checkpoint_dir(spark)
-    tag = inputs.job_output(spark, data_dir, job, None).rsplit("/", 1)[-1]
-    return f"{root.rstrip('/')}/cityzones/{job}/{tag}"
-
-
 def _run(query_writer, trigger_once: bool):
     if trigger_once:
         q = query_writer.trigger(availableNow=True).start()
@@ -103,18 +94,18 @@ def streaming_daily_profile(
             "call_code_it",
             "call_code_not_it",
         )
-        upsert(rows, table, ["square_id", "date_activity"], "date_activity", f"{out}/_stage/batch-{batch_id}")
+        upsert(rows, table, ["square_id", "date_activity"], "date_activity")
 
     writer = (
         sums.writeStream.outputMode("update")
         .foreachBatch(merge)
-        .option("checkpointLocation", _checkpoint(spark, data_dir, "streaming_daily_profile", checkpoint_location))
+        .option("checkpointLocation", checkpoint_location or f"{out}/checkpoint")
     )
     _run(writer, trigger_once)
     template = spark.createDataFrame([], "square_id bigint, month string, date_activity date, sum_activity double, "
                                      "work_time_activity double, not_work_time_activity double, call_code_it bigint, "
                                      "call_code_not_it bigint")
-    return _read_or_empty(spark, table, DAILY_PROFILE_COLUMNS, template)
+    return read_table(spark, table, template.schema).select(*DAILY_PROFILE_COLUMNS)
 
 
 def streaming_sensor_totals(
@@ -138,17 +129,17 @@ def streaming_sensor_totals(
     table = f"{out}/sensor_sums"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, table, ["sensor_id"], None, f"{out}/_stage/batch-{batch_id}")
+        upsert(batch, table, ["sensor_id"])
 
     writer = (
         sums.writeStream.outputMode("update")
         .foreachBatch(merge)
-        .option("checkpointLocation", _checkpoint(spark, data_dir, "streaming_sensor_totals", checkpoint_location))
+        .option("checkpointLocation", checkpoint_location or f"{out}/checkpoint")
     )
     _run(writer, trigger_once)
     legend = inputs.legend(spark, data_dir)
     template = spark.createDataFrame([], "sensor_id bigint, s double")
-    current = _read_or_empty(spark, table, ["sensor_id", "s"], template)
+    current = read_table(spark, table, template.schema)
     joined = current.join(legend, "sensor_id", "inner")
     return joined.groupBy(*DESCRIPTION_COLUMNS).agg(F.sum("s").alias("total_measurement"))
 
@@ -198,17 +189,17 @@ def streaming_hourly_activity(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = _window_rows(batch, tz).withColumn("window_date", F.to_date("window_local"))
-        upsert(rows, table, ["square_id", "window_start"], "window_date", f"{out}/_stage/batch-{batch_id}")
+        upsert(rows, table, ["square_id", "window_start"], "window_date")
 
     writer = (
         agg.writeStream.outputMode("update")
         .foreachBatch(merge)
-        .option("checkpointLocation", _checkpoint(spark, data_dir, "streaming_hourly_activity", checkpoint_location))
+        .option("checkpointLocation", checkpoint_location or f"{out}/checkpoint")
     )
     _run(writer, trigger_once)
     cols = ["square_id", "window_start", "window_local", "rows", "activity"]
     template = spark.createDataFrame([], "square_id bigint, window_start bigint, window_local timestamp_ntz, rows bigint, activity double")
-    return _read_or_empty(spark, table, cols, template)
+    return read_table(spark, table, template.schema).select(*cols)
 
 
 def streaming_hourly_activity_watermark(
@@ -241,7 +232,7 @@ def streaming_hourly_activity_watermark(
         .writeStream.outputMode("append")
         .format("parquet")
         .option("path", table)
-        .option("checkpointLocation", _checkpoint(spark, data_dir, "streaming_hourly_activity_watermark", checkpoint_location))
+        .option("checkpointLocation", checkpoint_location or f"{out}/checkpoint")
     )
     _run(writer, trigger_once)
     cols = ["square_id", "window_start", "window_local", "rows", "activity"]
