@@ -117,28 +117,40 @@ class ToxicityModel:
 
 def _toxic_words(features: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Words of toxic texts with a feature that many toxic and hardly any clean texts have."""
-    pairs = np.unique(text[:, None] * BUCKETS + features)
-    of, bucket = pairs // BUCKETS, pairs % BUCKETS
-    bad, good = (np.bincount(bucket[toxic[of] == kind], minlength=BUCKETS) for kind in (True, False))
+    bad, good = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
+    for column in features.T:
+        pairs = np.unique(text * BUCKETS + column)
+        of, bucket = pairs // BUCKETS, pairs % BUCKETS
+        bad += np.bincount(bucket[toxic[of]], minlength=BUCKETS)
+        good += np.bincount(bucket[~toxic[of]], minlength=BUCKETS)
     few, many = toxic.sum(), (~toxic).sum()
     telling = (bad >= min(15, 0.05 * few + 2)) & (bad * many > 20 * good * few)
     return telling[features].any(axis=1) & toxic[text]
 
 
-def _without_copies(w: Words) -> np.ndarray:
+def _parts(texts: pa.Array) -> Iterator[tuple[int, Words]]:
+    """The words of the texts slice by slice, with the number of the slice's first text."""
+    at = 0
+    for part in slices(pa.record_batch([texts], ["text"]), "text"):
+        yield at, words(part["text"], lower=True, separators=BREAKS)
+        at += len(part)
+
+
+def _without_copies(texts: pa.Array) -> np.ndarray:
     """Texts to learn from: of texts that share the least of their word runs, as copies do, only the first.
 
     All words of a text copied often enough would else look toxic.
     """
-    code, at = runs_of(w, 4)
-    text, kept = w.text_of[at], np.ones(len(w.count), bool)
-    for k in range(3):
-        least = np.full(len(kept), np.iinfo(np.uint64).max, np.uint64)
-        np.minimum.at(least, text, mix(code + np.uint64(k)))
-        _, first = np.unique(least, return_index=True)
+    none = np.iinfo(np.uint64).max
+    least, kept = np.full((3, len(texts)), none, np.uint64), np.ones(len(texts), bool)
+    for begin, w in _parts(texts):
+        code, at = runs_of(w, 4)
+        for k in range(3):
+            np.minimum.at(least[k], begin + w.text_of[at], mix(code + np.uint64(k)))
+    for row in least:
         repeated = np.ones(len(kept), bool)
-        repeated[first] = False
-        kept &= ~repeated | (np.bincount(text, minlength=len(kept)) == 0)
+        repeated[np.unique(row, return_index=True)[1]] = False
+        kept &= ~repeated | (row == none)
     return np.flatnonzero(kept)
 
 
@@ -157,10 +169,15 @@ def _fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     """Fit the field and the document curve to texts with labels."""
-    kept = _without_copies(words(texts, lower=True, separators=BREAKS))
+    kept = _without_copies(texts)
     texts, toxic = texts.take(pa.array(kept)), toxic[kept]
-    w = words(texts, lower=True, separators=BREAKS)
-    features, starts, text = _features(w), _chains(w), w.text_of
+    features, starts, text, seen_words = [np.zeros((0, 1 + len(PREFIXES)), np.int32)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
+    for begin, w in _parts(texts):
+        features.append(_features(w))
+        starts.append(_chains(w) + seen_words)
+        text.append(w.text_of + begin)
+        seen_words += len(w.start)
+    features, starts, text = np.concatenate(features), np.concatenate(starts), np.concatenate(text)
     labels = _toxic_words(features, text, toxic)
     if not toxic.any() or toxic.all() or not labels.any():
         return ToxicityModel(np.zeros(BUCKETS, np.float32), -20.0, np.zeros((2, 2)), 1.0, -1.0)
@@ -189,7 +206,7 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     weights[used] = theta[:size]
     bias, step = theta[size], theta[size + 1 :].reshape(2, 2)
     model = ToxicityModel(weights.astype(np.float32), float(bias), step, 1.0, 0.0)
-    model.slope, model.offset = _fit_curve(_toxic_mass(w, model.word_chances(w)), toxic)
+    model.slope, model.offset = _fit_curve(np.concatenate([_toxic_mass(w, model.word_chances(w)) for _, w in _parts(texts)]), toxic)
     return model
 
 
