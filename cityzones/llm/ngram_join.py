@@ -203,10 +203,13 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     areas = _components(materialize(met, f"{run}/met")).select(F.col("node").alias("doc_id"), F.col("label").alias("area"))
 
     sets = materialize(docs.join(areas, "doc_id").mapInArrow(_sets, "doc_id long, area long, codes binary").filter("length(codes) > 0"), f"{run}/sets")
-    blocks = sets.groupBy("area").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    # Stored, so that Spark knows its size: it holds large neighbourhoods alone, one for each BLOCK documents at most.
+    blocks = sets.groupBy("area").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).filter("blocks > 1")
+    blocks = materialize(blocks, f"{run}/blocks")
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     dealt = (
-        sets.join(blocks, "area")
+        sets.join(blocks, "area", "left")
+        .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
         .withColumn("own", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("doc_id", "codes", "area", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
