@@ -12,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cityzones.operators.graph import connected_components
+from cityzones.operators.ranking import dense_rank_desc, running_totals_desc
 from cityzones.schemas import ACTIVITY_CHANNELS
+from cityzones.sources.intermediate import materialize, scratch_folder
 
 HOME = 39
 UNKNOWN = 0
@@ -104,8 +107,6 @@ def square_monthly_rank(cal: DataFrame) -> DataFrame:
     A month holds every square of the grid, so the rank is computed without
     gathering a month in one task (see ``operators.ranking``).
     """
-    from cityzones.operators.ranking import dense_rank_desc
-
     agg = cal.groupBy(month_key(), "square_id").agg(
         F.sum("activity").alias("activity"), F.count("*").alias("rows")
     )
@@ -113,6 +114,26 @@ def square_monthly_rank(cal: DataFrame) -> DataFrame:
     return ranked.select(month_label(), "square_id", "activity", "rows", "dense_rank")
 
 
+def square_monthly_shares(cal: DataFrame) -> DataFrame:
+    """Every square's rank, share and running share of each month's activity.
+
+    The running share covers all squares of the same or a better rank, so the
+    squares up to any rank can be read off.  Activities that agree to six
+    decimals share a rank.  Shares are null in a month without activity.
+    """
+    agg = cal.groupBy(month_key(), "square_id").agg(F.sum("activity").alias("activity"))
+    ranked = running_totals_desc(agg.withColumn("level", F.round("activity", 6)), "month_start", "level", "activity")
+    some = F.round("group_total", 6) != 0
+    return ranked.select(
+        month_label(),
+        "square_id",
+        "activity",
+        "dense_rank",
+        F.when(some, F.col("activity") / F.col("group_total")).alias("share"),
+        F.when(some, F.col("running_total") / F.col("group_total")).alias("running_share"),
+    )
+
+
 def month_over_month_activity(cal: DataFrame) -> DataFrame:
     """Per (square_id, month): activity, the previous calendar month's, relative change.
 
@@ -199,6 +220,38 @@ def anomalous_slots(cal: DataFrame, z_limit: float = 3.0) -> DataFrame:
     return out.select("square_id", "time_interval", "slot_activity", "baseline_mean", "baseline_std", "z")
 
 
+def crowd_events(anomalies: DataFrame, touching: DataFrame, slot_ms: int = 600_000) -> DataFrame:
+    """Connected groups of anomalous slots: when and where unusual crowds gathered.
+
+    ``anomalies`` is the result of ``anomalous_slots`` and ``touching`` that of
+    ``touching_cell_pairs``.  Two slots link when they are at most one slot apart
+    in time and their squares are the same or touch.  An event is known by its
+    first slot: the earliest, of those the one with the smallest square.
+    """
+    run = scratch_folder(anomalies.sparkSession, "crowd-events")
+    slots = anomalies.select(F.struct("time_interval", "square_id").alias("node"), "slot_activity", "z")
+    slots = materialize(slots, f"{run}/slots")
+    at, square = F.col("node.time_interval"), F.col("node.square_id")
+    here = slots.select("node", square.alias("near"))
+    around = here.join(touching.select(F.col("cell_id").alias("near"), "other_id"), "near").select("node", F.col("other_id").alias("near"))
+    # Of two linked slots, the later one is in the same step of the clock or the next.
+    step = F.floor(at / slot_ms)
+    early = here.unionByName(around).select(F.col("node").alias("src"), "near", F.explode(F.array(step, step + 1)).alias("step"))
+    late = slots.select(F.col("node").alias("dst"), square.alias("near"), step.alias("step"))
+    apart = F.col("dst.time_interval") - F.col("src.time_interval")
+    edges = early.join(late, ["near", "step"]).filter(apart.between(0, slot_ms)).select("src", "dst")
+    events = slots.join(connected_components(slots.select("node"), edges, []), "node")
+    return events.groupBy("label").agg(
+        (F.max(at) + slot_ms).alias("event_end"),
+        F.count_distinct(square).alias("squares"),
+        F.count("*").alias("slots"),
+        F.sum("slot_activity").alias("activity"),
+        F.max("z").alias("peak_z"),
+    ).select(
+        F.col("label.time_interval").alias("event_start"), F.col("label.square_id").alias("first_square"), "event_end", "squares", "slots", "activity", "peak_z"
+    )
+
+
 def channel_daily_totals(cal_with_channels: DataFrame) -> DataFrame:
     """Per (square_id, local day): each channel's total (nulls skipped, 0 if none) and rows."""
     names = ["sms_in", "sms_out", "call_in", "call_out", "internet"]

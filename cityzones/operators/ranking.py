@@ -46,3 +46,39 @@ def dense_rank_desc(df: DataFrame, group_col: str, value_col: str, rank_col: str
         group_col, value_col, (F.col("offset") + F.col("pos") - F.col("first") + 1).cast("int").alias(rank_col)
     )
     return base.join(ranks, [group_col, value_col], "inner")
+
+
+def running_totals_desc(df: DataFrame, group_col: str, value_col: str, amount_col: str) -> DataFrame:
+    """``df`` with ``dense_rank``, ``running_total`` and ``group_total``, largest ``value_col`` first within ``group_col``.
+
+    ``running_total`` sums ``amount_col`` over all rows of the same or a better
+    rank.  Windows run inside the parts of a range partitioning and over one row
+    for each part, never over a whole group.
+    """
+    run = scratch_folder(df.sparkSession, "running_totals")
+    base = materialize(df, f"{run}/input")
+    values = base.groupBy(group_col, value_col).agg(F.sum(amount_col).alias("amount"))
+    # Stored, so that a repeated task finds each value in the part it had before.
+    dealt = values.repartitionByRange(F.col(group_col), F.col(value_col).desc()).withColumn("part", F.spark_partition_id())
+    dealt = materialize(dealt, f"{run}/dealt")
+    inside = Window.partitionBy("part", group_col).orderBy(F.col(value_col).desc())
+    numbered = dealt.select(
+        group_col, value_col, "part", F.row_number().over(inside).alias("place"), F.sum("amount").over(inside).alias("reached")
+    )
+    parts = dealt.groupBy("part", group_col).agg(F.count("*").alias("n"), F.sum("amount").alias("amount"))
+    before = Window.partitionBy(group_col).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(
+        "part",
+        group_col,
+        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("n_before"),
+        F.coalesce(F.sum("amount").over(before), F.lit(0.0)).alias("amount_before"),
+        F.sum("amount").over(Window.partitionBy(group_col)).alias("group_total"),
+    )
+    ranks = numbered.join(parts, ["part", group_col]).select(
+        group_col,
+        value_col,
+        (F.col("n_before") + F.col("place")).cast("int").alias("dense_rank"),
+        (F.col("amount_before") + F.col("reached")).alias("running_total"),
+        "group_total",
+    )
+    return base.join(ranks, [group_col, value_col])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cityzones.functions.calendar import DEFAULT_TZ, local_epoch_seconds, seconds_to_date
 from cityzones.operators import activity as A
+from cityzones.operators import deliveries as D
 from cityzones.operators import quality as Q
 from cityzones.operators import sketches as K
 from cityzones.operators.spatial import touching_cell_pairs
@@ -42,6 +43,11 @@ def square_monthly_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.square_monthly_rank(inputs.calendar(spark, data_dir))
 
 
+def square_monthly_rank_top(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every square ranked within each month, with the running share of the month's activity."""
+    return A.square_monthly_shares(inputs.calendar(spark, data_dir))
+
+
 def month_over_month_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per square: each month's activity beside the previous calendar month's."""
     return A.month_over_month_activity(inputs.calendar(spark, data_dir))
@@ -62,6 +68,17 @@ def anomalous_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.anomalous_slots(inputs.calendar(spark, data_dir))
 
 
+def crowd_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbouring squares with unusually high activity at the same time, as one event each."""
+    cells = inputs.cells(spark, data_dir).select("cell_id", "west", "east", "south", "north")
+    return A.crowd_events(anomalous_slots(spark, data_dir), touching_cell_pairs(cells))
+
+
+def activity_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries, corrections and resends merged into one clean activity table."""
+    return D.activity_current(inputs.deliveries(spark, data_dir))
+
+
 def channel_daily_totals(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """Per square and local day: totals of each traffic channel."""
     act = inputs.activity(spark, data_dir)

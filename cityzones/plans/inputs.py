@@ -1,4 +1,4 @@
-"""Loading the four inputs of a data folder, and where jobs put their outputs."""
+"""Loading the inputs of a data folder, and where jobs put their outputs."""
 
 from __future__ import annotations
 
@@ -11,10 +11,12 @@ from cityzones.operators.grid import kept_cells
 from cityzones.operators.profiles import activity_calendar
 from cityzones.sources.tables import (
     ACTIVITY_TABLE,
+    DELIVERIES_TABLE,
     GRID_TABLE,
     LEGEND_TABLE,
     READINGS_TABLE,
     read_activity,
+    read_deliveries,
     read_grid_files,
     read_sensor_legend,
     read_sensor_readings,
@@ -28,6 +30,10 @@ def activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_activity(spark, table_path(data_dir, ACTIVITY_TABLE))
 
 
+def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_deliveries(spark, table_path(data_dir, DELIVERIES_TABLE))
+
+
 def calendar(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
     return activity_calendar(activity(spark, data_dir), tz)
 

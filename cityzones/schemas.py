@@ -1,4 +1,4 @@
-"""Declared schemas of the four raw inputs.
+"""Declared schemas of the raw inputs.
 
 Inputs are always read with these schemas, never inferred, so a file with
 missing or extra columns fails fast or is pruned at the scan.
@@ -24,6 +24,16 @@ ACTIVITY_SCHEMA = T.StructType(
     + [T.StructField(c, T.DoubleType()) for c in ACTIVITY_CHANNELS]
 )
 
+# The same counters as they arrive: one delivery file a day, with corrections and resends.
+DELIVERIES_SCHEMA = T.StructType(
+    [
+        T.StructField("delivery_id", T.LongType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("arrived_at", T.LongType()),
+        *ACTIVITY_SCHEMA.fields,
+    ]
+)
+
 # One delivered GeoJSON file per row: its relative path and its whole text.
 GRID_FILES_SCHEMA = T.StructType(
     [

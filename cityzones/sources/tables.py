@@ -1,4 +1,4 @@
-"""Readers for the four raw inputs, always with declared schemas.
+"""Readers for the raw inputs, always with declared schemas.
 
 Each reader takes either a path (Parquet by default, or any format Spark can
 read) or, with ``table=True``, a catalog table name.  Declared schemas let
@@ -13,12 +13,14 @@ from pyspark.sql.types import StructType
 
 from cityzones.schemas import (
     ACTIVITY_SCHEMA,
+    DELIVERIES_SCHEMA,
     GRID_FILES_SCHEMA,
     SENSOR_LEGEND_SCHEMA,
     SENSOR_READINGS_SCHEMA,
 )
 
 ACTIVITY_TABLE = "cell_activity"
+DELIVERIES_TABLE = "activity_deliveries"
 GRID_TABLE = "grid_geojson"
 LEGEND_TABLE = "sensor_legend"
 READINGS_TABLE = "sensor_readings"
@@ -41,6 +43,11 @@ def read_activity(spark: SparkSession, source: str, fmt: str = "parquet", table:
     return _read(spark, source, ACTIVITY_SCHEMA, fmt, table)
 
 
+def read_deliveries(spark: SparkSession, source: str, fmt: str = "parquet", table: bool = False) -> DataFrame:
+    """Activity facts as delivered: delivery_id, line_no, arrived_at (epoch ms) and the columns of ``read_activity``."""
+    return _read(spark, source, DELIVERIES_SCHEMA, fmt, table)
+
+
 def read_grid_files(spark: SparkSession, source: str, fmt: str = "parquet", table: bool = False) -> DataFrame:
     """The grid file table: one row per delivered GeoJSON file (file_name, body)."""
     return _read(spark, source, GRID_FILES_SCHEMA, fmt, table)

@@ -235,6 +235,8 @@ def _formatted_plan(spark, df) -> str:
         activity.neighbour_activity,
         activity.heavy_hitter_squares,
         activity.square_monthly_rank,
+        activity.square_monthly_rank_top,
+        activity.crowd_events,
         activity.activity_quality_report,
         reports.sensor_zone_report_monthly,
         reports.activity_pollution_correlation,
