@@ -110,3 +110,20 @@ def test_lines_on_many_pages_of_a_site_go(spark):
 def test_line_counts_see_each_page_once(spark):
     docs = spark.createDataFrame([(k, "s", "x\nx\nx\nx" if k == 0 else f"y{k}") for k in range(10)], "doc_id long, source string, text string")
     assert drop_boilerplate(docs, ratio=0.05, least_pages=2).filter(F.col("text").contains("x")).count() == 1
+
+
+def test_copies_of_a_page_keep_its_lines(spark):
+    # Made-up site: a notice on all pages; one page in 30 equal and 30 edited copies.
+    draw = random.Random(5)
+    page = [" ".join(draw.choice("abcdefgh") + str(draw.randrange(99)) for _ in range(12)) for _ in range(10)]
+    rows = [(k, "s", "\n".join(["notice", *page])) for k in range(30)]
+    for k in range(30, 60):
+        lines = list(page)
+        lines[k % 10] += f" edit{k}"
+        rows.append((k, "s", "\n".join(["notice", *lines])))
+    rows += [(k, "s", "\n".join(["notice", *(f"own {k} {j} text" for j in range(5))])) for k in range(60, 200)]
+    left = one_of_each(drop_boilerplate(spark.createDataFrame(rows, "doc_id long, source string, text string")))
+    texts = {r.doc_id: r.text for r in left.collect()}
+    assert texts[0] == "\n".join(page)
+    assert sorted(texts) == [0, *range(60, 200)]
+    assert not any("notice" in t for t in texts.values())
