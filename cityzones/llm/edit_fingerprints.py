@@ -15,15 +15,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityzones.llm.samples import sampled_ids
 from cityzones.llm.text import mix
+from cityzones.operators.graph import connected_components
+from cityzones.sources.intermediate import materialize, scratch_folder
 
 SAMPLES = 128
 SPELL = 8  # characters that a sample covers
 BAND = 4  # samples in a band
+BLOCK = 2048  # fingerprints of a band that are compared with as many others in one go
 CHARS_AT_ONCE = 4 << 20
 _KINDS, _TICKS = 64, 4096
 _FEW = 40
@@ -139,25 +142,85 @@ def _hex(samples: np.ndarray) -> pa.Array:
     return pa.array([row.tobytes().hex() for row in samples], pa.string())
 
 
-def likeness(a: Column, b: Column) -> Column:
-    """The share of equal samples of two fingerprints."""
-    same = F.filter(F.sequence(F.lit(0), F.lit(SAMPLES - 1)), lambda k: F.substring(a, k * 2 + 1, F.lit(2)) == F.substring(b, k * 2 + 1, F.lit(2)))
-    return F.size(same) / F.lit(float(SAMPLES))
+def alike(ids: np.ndarray, samples: np.ndarray, least: float) -> Iterator[tuple[int, int, float]]:
+    """Pairs of at least ``least`` equal samples that join all fingerprints which such pairs connect."""
+    left = np.arange(len(ids))
+    while len(left) > 1:
+        reached, left = [left[0]], left[1:]
+        while reached and len(left):
+            k = reached.pop()
+            share = (samples[left] == samples[k]).mean(axis=1)
+            near = share >= least
+            for j, s in zip(left[near], share[near], strict=True):
+                yield max(int(ids[j]), int(ids[k])), min(int(ids[j]), int(ids[k])), float(s)
+            reached += left[near].tolist()
+            left = left[~near]
+
+
+def _link_groups(least: float):
+    """For rows sorted by group: the links within each group."""
+
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["doc_id", "like_id", "likeness"]
+
+        def links(rows: pa.Table, cuts: np.ndarray) -> pa.RecordBatch:
+            ids = rows["kept_id"].to_numpy()
+            samples = np.frombuffer(b"".join(rows["samples"].to_pylist()), np.uint8).reshape(-1, SAMPLES)
+            found = {x for a, b in zip(cuts[:-1], cuts[1:], strict=True) for x in alike(ids[a:b], samples[a:b], least)}
+            return pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], t) for k, t in enumerate((pa.int64(), pa.int64(), pa.float64()))], names)
+
+        held: pa.Table | None = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = pa.concat_tables([held, rows]) if held is not None else rows
+            keys = np.column_stack([rows[c].to_numpy() for c in ("band", "low", "high")])
+            cuts = np.r_[0, np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1]
+            if cuts[-1]:
+                yield links(rows.slice(0, cuts[-1]), cuts)
+            held = rows.slice(cuts[-1])  # its group may go on
+        if held is not None:
+            yield links(held, np.array([0, held.num_rows]))
+
+    return linked
 
 
 def linked_fingerprints(prints: DataFrame, least: float = 0.5) -> DataFrame:
     """Pairs (``doc_id``, ``like_id``, ``likeness``) of documents that share a band of samples and are ``least`` alike.
 
-    Each document is compared with the smallest id in each of its bands, so a
-    group of copies gives a pair for each copy, not for each two copies.
+    All different fingerprints of a band are compared, except those that other
+    pairs of the band already join, so a group of copies gives about a pair for
+    each copy, not for each two.  Equal fingerprints are compared once, as the
+    smallest id.  Bands over ``BLOCK`` fingerprints are compared in pairs of blocks.
     """
-    bands = F.transform(F.sequence(F.lit(0), F.lit(SAMPLES // BAND - 1)), lambda k: F.xxhash64(k, F.substring("fingerprint", k * (2 * BAND) + 1, F.lit(2 * BAND))))
-    banded = prints.select("doc_id", F.explode(bands).alias("band"))
-    heads = banded.groupBy("band").agg(F.min("doc_id").alias("like_id"), F.max("doc_id").alias("last")).filter("like_id < last").drop("last")
-    pairs = banded.join(heads, "band").filter("like_id < doc_id").select("doc_id", "like_id").distinct()
-    other = prints.select(F.col("doc_id").alias("like_id"), F.col("fingerprint").alias("other"))
-    rated = pairs.join(prints.select("doc_id", "fingerprint"), "doc_id").join(other, "like_id").withColumn("likeness", likeness(F.col("fingerprint"), F.col("other")))
-    return rated.filter(F.col("likeness") >= least).select("doc_id", "like_id", "likeness")
+    run = scratch_folder(prints.sparkSession, "alike")
+    prints = prints.select("doc_id", F.unhex("fingerprint").alias("samples"))
+    kept = materialize(prints.groupBy("samples").agg(F.min("doc_id").alias("kept_id")), f"{run}/kept")
+    bands = F.transform(F.sequence(F.lit(0), F.lit(SAMPLES // BAND - 1)), lambda k: F.xxhash64(k, F.substring("samples", k * BAND + 1, F.lit(BAND))))
+    banded = kept.select("kept_id", F.xxhash64("samples").alias("print"), F.explode(bands).alias("band"))
+    # Copies share many bands; of bands with the same members one is enough.
+    members = banded.groupBy("band").agg(F.count("*").alias("n"), F.bit_xor("print").alias("mark")).filter("n > 1")
+    shared = materialize(members.groupBy("n", "mark").agg(F.min("band").alias("band")), f"{run}/bands")
+    met = (
+        banded.join(shared.select("band", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")), "band")
+        .withColumn("own", F.pmod("print", "blocks").cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("print", "band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    )
+    groups = met.join(kept.withColumn("print", F.xxhash64("samples")), "print").select("band", "low", "high", "kept_id", "samples")
+    groups = groups.repartition("band", "low", "high").sortWithinPartitions("band", "low", "high", "kept_id")
+    found = groups.mapInArrow(_link_groups(least), "doc_id long, like_id long, likeness double").distinct()
+    copies = prints.join(kept, "samples").filter("doc_id != kept_id").select("doc_id", F.col("kept_id").alias("like_id"), F.lit(1.0).alias("likeness"))
+    return found.unionByName(copies)
+
+
+def with_alike(report: DataFrame) -> DataFrame:
+    """``report`` and ``alike_id``, the smallest id that links between alike fingerprints reach."""
+    run = scratch_folder(report.sparkSession, "fingerprints")
+    report = materialize(report, f"{run}/report")
+    links = materialize(linked_fingerprints(report).select(F.col("doc_id").alias("src"), F.col("like_id").alias("dst")), f"{run}/links")
+    groups = connected_components(links.select(F.explode(F.array("src", "dst")).alias("node")), links, [])
+    groups = materialize(groups.select(F.col("node").alias("doc_id"), F.col("label")), f"{run}/groups")
+    return report.join(groups, "doc_id", "left").withColumn("alike_id", F.coalesce("label", "doc_id")).drop("label")
 
 
 def _with_following(docs: DataFrame) -> DataFrame:
@@ -225,5 +288,5 @@ def edit_report(docs: DataFrame) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of all documents and of their edited texts."""
-    return edit_report(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    """Fingerprints of all documents and of their edited texts, and which documents are alike."""
+    return with_alike(edit_report(spark.read.parquet(f"{data_dir}/documents.parquet")))

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cityzones.llm.edit_fingerprints import edit_report, fingerprints, linked_fingerprints
+from cityzones.llm.edit_fingerprints import edit_report, fingerprints, linked_fingerprints, with_alike
 from cityzones.llm.impact_search import nearest_vectors
 from cityzones.llm.main_text import extract_main_text, main_text, minimum_cut
 from cityzones.llm.mixing import mix_sources
@@ -59,6 +59,19 @@ def test_fingerprints_link_edited_copies(spark):
     assert {(r.doc_id, r.like_id) for r in pairs.collect()} == {(k + 20, k) for k in range(20)}
 
 
+def test_fingerprints_link_beside_smaller_unlike_ones(spark):
+    # Made-up fingerprints: 2 and 3 are alike; each band they share also holds 0 or 1, which are unlike them.
+    a = bytes(range(128))
+    rows = [(0, a[:40] + bytes([200]) * 88), (1, bytes([201]) * 40 + a[40:80] + bytes([201]) * 48), (2, a[:80] + bytes([202]) * 48), (3, a[:80] + bytes([203]) * 48), (4, a[:80] + bytes([203]) * 48)]
+    prints = spark.createDataFrame([(k, x.hex()) for k, x in rows], "doc_id long, fingerprint string")
+    assert {(r.doc_id, r.like_id, r.likeness) for r in linked_fingerprints(prints).collect()} == {(3, 2, 0.625), (4, 3, 1.0)}
+    draw = random.Random(3)
+    text = "".join(draw.choice("abcdefgh ") for _ in range(2000))
+    docs = [(5, text), (6, text[:1500] + "zz" + text[1500:]), (7, text[::-1]), (8, text)]
+    got = with_alike(edit_report(spark.createDataFrame(docs, "doc_id long, text string")))
+    assert {r.doc_id: r.alike_id for r in got.collect()} == {5: 5, 6: 5, 7: 7, 8: 5}
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     draw = random.Random(8)
     for _ in range(200):
