@@ -46,11 +46,14 @@ _AROUND = frozenset(
 # A name such as "has-sidebar" tells what an element holds, not what it is.
 _HOLDS = frozenset("container has layout page with wrapper".split())
 _WITHIN = frozenset("article content entry main post story".split())
+# What a role adds to the cost of the other label.  Elements (-2 and 2) settle it; names
+# are chosen freely, so a block's text and its neighbours can outweigh them.
+_PULL = {-2: -8.0, -1: -2.0, 0: 0.0, 1: 2.0, 2: 8.0}
 
 
 @dataclass
 class Block:
-    """A block's text, how much of it is linked, what its elements say (-1, 0 or 1), and where it stands in the tree."""
+    """A block's text, how much of it is linked, what its elements say (a key of ``_PULL``), and where it stands in the tree."""
 
     text: str
     linked: int
@@ -70,8 +73,10 @@ def _role(tag: str, attributes: str, role: int) -> int:
     if names & _REMARKS:
         return -2
     if tag in ("article", "main"):
-        return 1
-    if names & _AROUND and not names & _HOLDS or tag == "header" and role < 1:
+        return 2
+    if names & _AROUND and not names & _HOLDS:
+        return 0 if role == 2 else -1  # within an article, its text decides
+    if tag == "header" and role < 1:
         return -1
     return 1 if names & _WITHIN and role == 0 else role
 
@@ -89,7 +94,7 @@ def blocks(source: str) -> list[Block]:
         if text:
             joined = " ".join(html.unescape("".join(text)).split())
             if joined:
-                found.append(Block(joined, linked, max(stack[-1][1], -1), stack[-1][2], len(stack)))
+                found.append(Block(joined, linked, stack[-1][1], stack[-1][2], len(stack)))
             text.clear()
         linked = 0
 
@@ -209,7 +214,7 @@ def main_text(source: str, weights: np.ndarray) -> str:
     found = blocks(source)
     if not found:
         return ""
-    pull = [float(z) + 8 * b.role for z, b in zip(np.clip(text_features(found) @ weights, -3, 3), found, strict=True)]
+    pull = [float(z) + _PULL[b.role] for z, b in zip(np.clip(text_features(found) @ weights, -3, 3), found, strict=True)]
     edges, last = [], {}
     for k, b in enumerate(found):
         if k:

@@ -99,6 +99,16 @@ def test_main_text_without_surroundings(spark):
     assert main_text("<div class='main-col'><p>Plain words, no article element.</p></div><div class=sidebar>Links</div>", np.zeros(6)) == "Plain words, no article element."
 
 
+def test_text_outweighs_misleading_class_names():
+    # Made-up page: an article built from "widgets", and a real advertisement beside it.
+    words = "The council met on Monday, and after a long debate it agreed to repair the old bridge before winter. "
+    parts = "".join(f'<div class="elementor-widget"><p>{words * 15}Part {k}.</p></div>' for k in range(3))
+    weights = np.array([0.8, -4.0, 0.0, 0.0, 0.5, -2.0])  # long unlinked text
+    for element in ("article", "div"):
+        page = f"<nav><p>{words}</p></nav><{element}>{parts}</{element}><div class='ad'><a href=x>Buy now</a></div><footer>{words}</footer>"
+        assert main_text(page, weights).split("\n") == [f"{words * 15}Part {k}." for k in range(3)]
+
+
 def test_mix_reaches_the_shares_and_keeps_columns(spark):
     # Made-up sources: one holds nine tenths of the text.
     docs = spark.range(20_000).selectExpr("id as doc_id", "repeat('x', 10) as text", "if(id % 10 = 0, 'small', 'large') as source", "id as copy", "1 as rate")
