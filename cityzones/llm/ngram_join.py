@@ -225,6 +225,18 @@ def ngram_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame, percent: int = 75) -> DataFrame:
-    """The documents without near duplicates: of each component the one with the smallest id stays."""
-    kept = near_duplicates(docs, percent).filter("component_id = doc_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].cast("long") == kept["kept_id"], "left_semi").unionByName(docs.filter("doc_id is null"))
+    """The documents without near duplicates: of each component one row stays, the one with the smallest id.
+
+    Rows are told apart by id and text, so rows that repeat an id or have none are
+    compared like any others.  One without an id stays only where no other has one.
+    """
+    run = scratch_folder(docs.sparkSession, "one-of-each")
+    row_id = F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    ids = docs.select(row_id.alias("row_id"), F.col("doc_id").cast("long").alias("id")).groupBy("row_id").agg(F.min("id").alias("id"), F.count("*").alias("n"))
+    found = near_duplicates(docs.select(row_id.alias("doc_id"), "text"), percent).select(F.col("doc_id").alias("row_id"), "component_id").distinct()
+    first = F.min(F.struct(F.col("id").isNull().alias("without"), "id", "row_id", "n")).alias("kept")
+    kept = materialize(found.join(ids, "row_id").groupBy("component_id").agg(first).select("kept.row_id", "kept.n"), f"{run}/kept")
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), row_id.alias("row_id"))
+    once = rows.join(kept.filter("n = 1"), "row_id", "left_semi")
+    repeated = rows.join(kept.filter("n > 1"), "row_id", "left_semi").dropDuplicates(["row_id"])
+    return once.unionByName(repeated).select(*[F.col("row")[c].alias(c) for c in docs.columns])

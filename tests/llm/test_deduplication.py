@@ -127,3 +127,12 @@ def test_copies_of_a_page_keep_its_lines(spark):
     assert texts[0] == "\n".join(page)
     assert sorted(texts) == [0, *range(60, 200)]
     assert not any("notice" in t for t in texts.values())
+
+
+def test_one_row_of_each_component_stays(spark):
+    # Made-up rows: copies, one of them edited, under no id, under one id twice, and under another.
+    text = " ".join(f"a{k}" for k in range(60))
+    other = " ".join(f"b{k}" for k in range(60))
+    rows = [(None, text), (None, text + " more"), (7, text), (7, text), (9, text), (7, other), (None, "alone here"), (None, "alone here")]
+    kept = one_of_each(frame(spark, rows)).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "alone here"), (7, text), (7, other)]
