@@ -23,17 +23,20 @@ def boilerplate_lines(docs: DataFrame, folder: str, host: str = "source", ratio:
     """Each ``host`` with the hashes of its boilerplate lines, ``everywhere`` and ``repeated``.
 
     The first are on over half of its pages, the others on over ``ratio`` of them;
-    both are on ``least_pages`` at least.  A page holds few lines, so a host has at
+    both are on ``least_pages`` at least.  A line on fewer pages is repeated if they
+    are two at least and over half of all, so small hosts are cleaned too.  A page holds few lines, so a host has at
     most lines per page / ratio of them.
     """
     lines = F.array_distinct(F.transform(F.filter(F.split("text", "\n"), lambda x: F.trim(x) != ""), lambda x: F.xxhash64(x)))
     # A line of its own, null, stands for the page, so that one pass counts both.
     pages = docs.select(F.col(host).alias("host"), F.xxhash64("text").alias("page"), F.concat(F.array(F.lit(None).cast("long")), F.coalesce(lines, F.array())).alias("lines"))
     counts = pages.dropDuplicates(["host", "page"]).select("host", F.explode("lines").alias("line")).groupBy("host", "line").agg(F.count("*").alias("pages"))
-    counts = materialize(counts.filter((F.col("pages") >= least_pages) | F.col("line").isNull()), f"{folder}/counts")
+    counts = materialize(counts.filter((F.col("pages") >= min(least_pages, 2)) | F.col("line").isNull()), f"{folder}/counts")
     totals = counts.filter("line is null").select(F.col("host").alias("of"), F.col("pages").alias("total"))
-    over = counts.filter("line is not null").join(totals, F.col("host").eqNullSafe(F.col("of"))).filter(F.col("pages") > F.col("total") * ratio)
-    most = F.col("pages") * 2 > F.col("total")
+    over = counts.filter("line is not null").join(totals, F.col("host").eqNullSafe(F.col("of")))
+    half, enough = F.col("pages") * 2 > F.col("total"), F.col("pages") >= least_pages
+    over = over.filter(enough & (F.col("pages") > F.col("total") * ratio) | half & (F.col("pages") >= 2))
+    most = half & enough
     return over.groupBy("host").agg(F.collect_list(F.when(most, F.col("line"))).alias("everywhere"), F.collect_list(F.when(~most, F.col("line"))).alias("repeated"))
 
 

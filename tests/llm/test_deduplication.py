@@ -136,3 +136,11 @@ def test_one_row_of_each_component_stays(spark):
     rows = [(None, text), (None, text + " more"), (7, text), (7, text), (9, text), (7, other), (None, "alone here"), (None, "alone here")]
     kept = one_of_each(frame(spark, rows)).collect()
     assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "alone here"), (7, text), (7, other)]
+
+
+def test_small_sites_lose_their_notices(spark):
+    # Made-up sites: a notice on all four pages of one; two edited copies of one page on the other.
+    rows = [(k, "four", f"notice\nown text of page {k}") for k in range(4)]
+    rows += [(4 + k, "two", f"first line of the page\nsecond line of the page\nthird line of the page\nedit {k}") for k in range(2)]
+    got = {r.doc_id: r.text for r in drop_boilerplate(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()}
+    assert got == {k: text.removeprefix("notice\n") for k, _, text in rows}
