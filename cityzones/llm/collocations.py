@@ -5,6 +5,10 @@ piece, at most three, the places after the piece's end left empty.  Each occurre
 of a shorter phrase then is the beginning of exactly one window.  So only windows
 are counted, and ROLLUP adds their counts up to those of all shorter beginnings.
 
+Windows repeat each word of the text three times, so tasks count them first and send
+those that begin with one word together.  Windows too rare for a phrase then become
+shorter, which leaves all sums of beginnings as they are.
+
 A phrase scores by the square of its count over the product of its parts' counts,
 at the cut that explains it best.  Phrases that mostly occur inside a longer one
 are left out.
@@ -12,26 +16,83 @@ are left out.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cityzones.llm.text import SPACE, mix, slices, words
 from cityzones.sources.intermediate import materialize, scratch_folder
 
 LEAST_COUNT = 10
 #: A phrase goes if a longer one around it has at least this share of its occurrences, in percent.
 INSIDE_PERCENT = 50
 TOP = 2000
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-
-
-def window_counts(docs: DataFrame) -> DataFrame:
-    """``lang``, the words ``w1``, ``w2``, ``w3`` of a window, and ``n``, how often it occurs."""
-    pieces = F.split(F.translate(F.col("text").cast("string"), _UPPER, _LOWER), "[.,;:!?\\n-\\r]")
-    words = F.filter(F.split("piece", "[ \\t]+"), lambda w: w != "")
-    lead = F.transform("words", lambda w, k: F.struct(w.alias("w1"), F.get("words", k + 1).alias("w2"), F.get("words", k + 2).alias("w3")))
-    lang = F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang")
-    found = docs.select(lang, F.explode(pieces).alias("piece")).select("lang", words.alias("words")).select("lang", F.inline(lead))
-    return found.groupBy("lang", "w1", "w2", "w3").agg(F.count("*").alias("n"))
+#: Windows that begin with one word are dealt into so many parts, so that no task gets all of a frequent word.
+PARTS = 16
+#: Bytes of text whose windows are counted at once.
+SLICE = 1 << 22
+
+_BREAKS = np.zeros(256, bool)
+_BREAKS[[*b".,;:!?\n\v\f\r"]] = True
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each ``lang``, first word and part: the two words ``after`` it, one window a line, and how often each occurs."""
+    for batch in batches:
+        for part in slices(batch, "text", SLICE):
+            w = words(part["text"], lower=True, separators=SPACE | _BREAKS)
+            if not len(w.hash):
+                continue
+            code, first, word = np.unique(w.hash, return_index=True, return_inverse=True)
+            data = w.data.tobytes()
+            known = pa.array([*(data[a:b].lower() for a, b in zip(w.start[first].tolist(), w.end[first].tolist(), strict=True)), b""], pa.binary()).cast(pa.string())
+            # Grows with every mark and every text, so it is equal for the words of one piece alone.
+            piece = np.cumsum(_BREAKS[w.data])[w.start] + w.text_of
+            size = len(code) + 1
+            second, third = (np.r_[np.where(piece[k:] == piece[:-k], word[k:], len(code)), np.full(min(k, len(word)), len(code))] for k in (1, 2))
+            langs = part["lang"].dictionary_encode()
+            lang = langs.indices.to_numpy(zero_copy_only=False)[w.text_of]
+            dealt = (mix(np.r_[code, np.uint64(0)]) % np.uint64(PARTS)).astype(np.int64)[second]
+            row, after = (lang.astype(np.int64) * size + word) * PARTS + dealt, second * size + third
+            order = np.lexsort((after, row))
+            row, after = row[order], after[order]
+            new = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (after[1:] != after[:-1])])
+            count = np.diff(np.r_[new, len(row)])
+            row, after = row[new], after[new]
+            cut = np.flatnonzero(np.r_[True, row[1:] != row[:-1]])
+            offsets, row = pa.array(np.r_[cut, len(row)].astype(np.int32)), row[cut]
+            pairs = pc.binary_join_element_wise(known.take(pa.array(after // size)), known.take(pa.array(after % size)), " ")
+            yield pa.RecordBatch.from_arrays(
+                [
+                    langs.dictionary.take(pa.array(row // PARTS // size)),
+                    known.take(pa.array(row // PARTS % size)),
+                    pa.array((row % PARTS).astype(np.int32)),
+                    pc.binary_join(pa.ListArray.from_arrays(offsets, pairs), "\n"),
+                    pa.ListArray.from_arrays(offsets, pa.array(count)),
+                ],
+                ["lang", "w1", "part", "after", "n"],
+            )
+
+
+def window_counts(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
+    """``lang``, the words ``w1``, ``w2``, ``w3`` of a window, and ``n``, how often it occurs.
+
+    A window that occurs fewer than ``least`` times counts for its first two words,
+    or for the first alone if these are as rare; the other words are null.
+    """
+    texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
+    sent = texts.mapInArrow(_counted, "lang string, w1 string, part int, after string, n array<long>").repartition("lang", "w1", "part")
+    found = sent.select("lang", "w1", "part", F.inline(F.arrays_zip(F.split("after", "\n").alias("after"), "n")))
+    # Neither step needs another shuffle.
+    found = found.groupBy("lang", "w1", "part", "after").agg(F.sum("n").alias("n")).withColumn("w2", F.substring_index("after", " ", 1))
+    found = found.withColumn("pair_n", F.sum("n").over(Window.partitionBy("lang", "w1", "part", "w2")))
+    w2 = F.when((F.col("pair_n") >= least) & (F.col("w2") != ""), F.col("w2"))
+    w3 = F.when(F.col("n") >= least, F.nullif(F.substring_index("after", " ", -1), F.lit("")))
+    return found.groupBy("lang", "w1", w2.alias("w2"), w3.alias("w3")).agg(F.sum("n").alias("n"))
 
 
 def _exact(count: str) -> Column:
@@ -59,7 +120,7 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, inside_percent: int
     are lower-cased.  Other columns are ignored.
     """
     run = scratch_folder(docs.sparkSession, "collocations")
-    windows = materialize(window_counts(docs), f"{run}/windows")
+    windows = materialize(window_counts(docs, least), f"{run}/windows")
     level = F.grouping_id().alias("level")  # one bit for each word that was summed over, and one for the language
     shorter = windows.rollup("lang", "w1", "w2").agg(F.sum("n").alias("n"), level)
     shorter = shorter.filter((F.col("level") == 1) & (F.col("n") >= least) | (F.col("level") == 0) & F.col("w2").isNotNull() & (F.col("n") >= least) | (F.col("level") == 3))
