@@ -6,7 +6,7 @@ import pytest
 
 from cityzones.operators import profiles as P
 from cityzones.plans import activity, grid, loads, reports, sensors, zoning
-from cityzones.schemas import ACTIVITY_SCHEMA, GRID_FILES_SCHEMA, SENSOR_LEGEND_SCHEMA, SENSOR_READINGS_SCHEMA
+from cityzones.schemas import ACTIVITY_SCHEMA, DELIVERIES_SCHEMA, GRID_FILES_SCHEMA, SENSOR_LEGEND_SCHEMA, SENSOR_READINGS_SCHEMA
 from cityzones.streaming import jobs as streaming
 
 
@@ -35,6 +35,7 @@ def empty_city(spark, tmp_path_factory):
     d = str(tmp_path_factory.mktemp("empty"))
     for name, schema in [
         ("cell_activity", ACTIVITY_SCHEMA),
+        ("activity_deliveries", DELIVERIES_SCHEMA),
         ("grid_geojson", GRID_FILES_SCHEMA),
         ("sensor_legend", SENSOR_LEGEND_SCHEMA),
         ("sensor_readings", SENSOR_READINGS_SCHEMA),
