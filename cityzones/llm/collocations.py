@@ -32,7 +32,7 @@ LEAST_COUNT = 10
 INSIDE_PERCENT = 50
 TOP = 2000
 #: Windows that begin with one word are dealt into so many parts, so that no task gets all of a frequent word.
-PARTS = 16
+PARTS = 8
 #: Bytes of text whose windows are counted at once.
 SLICE = 1 << 22
 
