@@ -4,9 +4,11 @@ Two documents link when their sets of five-word shingles have a Jaccard
 similarity of at least 0.75; a component is what links reach.
 
 1. Documents with equal sets are one class, kept by its smallest id.
-2. Fifty keys, each of three minimum hashes, deal the classes into neighbourhoods.
-   A pair at the threshold misses all fifty with a probability of 1e-12, and
-   more similar pairs miss them less often.
+2. Fifty keys, each of three minimum hashes, deal the classes into neighbourhoods:
+   all documents of a key belong to that of its smallest id.  A copy's keys mostly
+   name the same few documents, so its set is sent a few times only.  A pair at the
+   threshold misses all fifty with a probability of 1e-12, and more similar pairs
+   miss them less often.
 3. In each neighbourhood a signature tree finds the links: its nodes hold the
    OR of their documents' shingle bitmaps and the range of set sizes, and two
    subtrees are compared further only while they could still hold a pair with
@@ -14,8 +16,8 @@ similarity of at least 0.75; a component is what links reach.
    Pairs that other links already join need no comparison, so a group of
    copies costs little more than one link for each copy.
 
-Neighbourhoods over ``BLOCK`` documents are cut into blocks, and pairs of blocks
-are joined in tasks of their own.
+Large neighbourhoods are cut into blocks, and pairs of blocks are joined in tasks of
+their own.
 """
 
 from __future__ import annotations
@@ -33,7 +35,8 @@ from cityzones.sources.intermediate import materialize, scratch_folder
 
 SHINGLE_WORDS = 5
 KEYS, HASHES_PER_KEY = 50, 3
-BLOCK = 2048
+#: A task compares at most so many documents, and so many shingles, with as many others.
+BLOCK, BLOCK_SHINGLES = 2048, 1 << 22
 BITMAP_WORDS = 64  # of 64 bits
 LEAF = 16
 
@@ -95,7 +98,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batch, "text"):
             code, at = shingle_sets(part["text"])
             packed = pa.Array.from_buffers(pa.large_binary(), len(part), [None, pa.py_buffer((at * 8).astype(np.int64)), pa.py_buffer(code)])
-            yield pa.RecordBatch.from_arrays([part["doc_id"], part["area"], packed.cast(pa.binary())], ["doc_id", "area", "codes"])
+            yield pa.RecordBatch.from_arrays([part["doc_id"], part["places"], packed.cast(pa.binary())], ["doc_id", "places", "codes"])
 
 
 class SignatureTree:
@@ -197,23 +200,22 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     members = materialize(profiles.drop("keys").join(classes, equal, "left").select("doc_id", "n_shingles", "kept_id"), f"{run}/members")
 
     kept = members.filter("doc_id = kept_id").select("doc_id").distinct()
-    keyed = profiles.join(kept, "doc_id").select("doc_id", F.explode("keys").alias("key"))
-    nearest = keyed.groupBy("key").agg(F.min("doc_id").alias("src"), F.max("doc_id").alias("other")).filter("src < other")
-    met = keyed.join(nearest.drop("other"), "key").filter("src < doc_id").select("src", F.col("doc_id").alias("dst")).distinct()
-    areas = _components(materialize(met, f"{run}/met")).select(F.col("node").alias("doc_id"), F.col("label").alias("area"))
-
-    sets = materialize(docs.join(areas, "doc_id").mapInArrow(_sets, "doc_id long, area long, codes binary").filter("length(codes) > 0"), f"{run}/sets")
-    # Stored, so that Spark knows its size: it holds large neighbourhoods alone, one for each BLOCK documents at most.
-    blocks = sets.groupBy("area").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).filter("blocks > 1")
-    blocks = materialize(blocks, f"{run}/blocks")
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    dealt = (
-        sets.join(blocks, "area", "left")
+    keyed = profiles.join(kept, "doc_id").select("doc_id", "n_shingles", F.explode("keys").alias("key"))
+    first = keyed.groupBy("key").agg(F.min("doc_id").alias("area"), F.max("doc_id").alias("other")).filter("area < other")
+    met = materialize(keyed.join(first.drop("other"), "key").select("area", "doc_id", "n_shingles").distinct(), f"{run}/met")
+    # Stored, so that Spark knows its size: it holds large neighbourhoods alone, one for each block at most.
+    parts = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+    blocks = materialize(met.groupBy("area").agg(parts.alias("blocks")).filter("blocks > 1"), f"{run}/blocks")
+    pairs = (
+        met.join(blocks, "area", "left")
         .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-        .withColumn("own", block)
+        .withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("doc_id", "codes", "area", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+        .select("doc_id", F.struct("area", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).alias("place"))
     )
+    places = pairs.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    sets = docs.join(places, "doc_id").mapInArrow(_sets, "doc_id long, places array<struct<area: long, low: int, high: int>>, codes binary")
+    dealt = sets.filter("length(codes) > 0").select("doc_id", "codes", F.inline("places"))
     found = dealt.groupBy("area", "low", "high").applyInArrow(_link_area(percent), "src long, dst long")
     joined = _components(materialize(found, f"{run}/links")).select(F.col("node").alias("kept_id"), F.col("label"))
     return members.join(joined, "kept_id", "left").select("doc_id", "n_shingles", F.coalesce("label", "kept_id", "doc_id").alias("component_id"))

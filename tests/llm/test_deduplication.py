@@ -8,6 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from cityzones.llm import ngram_join
 from cityzones.llm.line_dedup import drop_boilerplate
 from cityzones.llm.ngram_join import near_duplicates, one_of_each
 from cityzones.llm.substring_dedup import drop_repeated_passages
@@ -41,7 +42,10 @@ def frame(spark, rows):
     return spark.createDataFrame([(*r, "x", 1, None) for r in rows], ROW).repartition(5)
 
 
-def test_components_equal_all_pairs(spark, texts):
+@pytest.mark.parametrize("block", [2048, 5])
+def test_components_equal_all_pairs(spark, texts, block, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK", block)
+
     def shingles(text):
         words = word_list(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         return {tuple(words[k : k + 5]) for k in range(len(words) - 4)} or ({tuple(words)} if words else set())
