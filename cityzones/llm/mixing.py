@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from cityzones.sources.intermediate import materialize, scratch_folder
 
 
+#: A source that would need more copies of each document has too little text for its weight.
+MOST_COPIES = 1_000_000
+
+
 def _uniform(*keys: Column) -> Column:
     """A number from 0 up to 1 that the keys' hash draws."""
     return F.shiftrightunsigned(F.xxhash64(*keys), 11) * F.lit(2.0**-53)
@@ -42,9 +46,11 @@ def repetition_rates(sizes: DataFrame, weights: dict[str, float] | None = None,
 def poisson_steps(rates: DataFrame) -> DataFrame:
     """Each ``source`` with ``steps``: the chances of at most 0, 1, 2, ... copies.
 
-    The steps end where more copies have a chance below 1e-15.
+    The steps end where more copies have a chance below 1e-15.  A rate above
+    ``MOST_COPIES`` is an error.
     """
-    last = (F.col("rate") + 12 * F.sqrt("rate") + 20).cast("int")
+    too_many = F.concat(F.lit("source "), F.coalesce("source", F.lit("null")), F.lit(f" needs over {MOST_COPIES} copies of each document: lower its weight"))
+    last = F.when(F.col("rate") > MOST_COPIES, F.raise_error(too_many)).otherwise(F.col("rate") + 12 * F.sqrt("rate") + 20).cast("int")
     counts = rates.select("source", "rate", F.explode(F.sequence(F.lit(0), last)).alias("k"))
     up_to = Window.partitionBy("source").orderBy("k")
     log_factorial = F.sum(F.log(F.greatest("k", F.lit(1)))).over(up_to)

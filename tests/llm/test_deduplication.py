@@ -148,3 +148,25 @@ def test_small_sites_lose_their_notices(spark):
     rows += [(4 + k, "two", f"first line of the page\nsecond line of the page\nthird line of the page\nedit {k}") for k in range(2)]
     got = {r.doc_id: r.text for r in drop_boilerplate(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()}
     assert got == {k: text.removeprefix("notice\n") for k, _, text in rows}
+
+
+def test_lines_over_the_ratio_go_from_every_page(spark):
+    # Made-up site: a notice that is most of the text of 400 of 1,000 pages, and a group of edited copies.
+    notice = "we use cookies and similar means to learn how this site is read and what else you may like to see here"
+    draw = random.Random(9)
+    page = [" ".join(f"{draw.choice('abcdefgh')}{draw.randrange(99)}" for _ in range(15)) for _ in range(8)]
+    rows = [(k, "s", "\n".join([f"page {k} tells of {k * 7} things and {k * 3} more", *([notice] if k < 400 else [])])) for k in range(900)]
+    rows += [(k, "s", "\n".join([*page[: k % 8], f"{page[k % 8]} edit{k}", *page[k % 8 + 1 :]])) for k in range(900, 1000)]
+    rows += [(k, "s", notice) for k in (1000, 1001)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+
+    # The same by hand: copies count as one page, and equal texts do.
+    groups = {k: 900 if k >= 900 else k for k, _, _ in rows} | {1000: 1000, 1001: 1000}
+    held: dict[str, set[int]] = {}
+    for k, _, text in rows:
+        for line in text.split("\n"):
+            held.setdefault(line, set()).add(groups[k])
+    gone = {line for line, on in held.items() if len(on) >= 5 and len(on) > 0.02 * len(set(groups.values()))}
+    assert gone == {notice}
+    got = {r.doc_id: r.text for r in drop_boilerplate(docs).collect()}
+    assert got == {k: "\n".join(x for x in text.split("\n") if x not in gone) for k, _, text in rows}
