@@ -43,6 +43,8 @@ _AROUND = frozenset(
     "nav navbar navigation newsletter notice notices pagination popup promo promotion related share sharing sidebar signup social sponsor sponsored "
     "subscribe subscription toolbar widget".split()
 )
+# Names of adverts, which are no part of an article that they stand in, whatever they say.
+_ADVERTS = frozenset("ad ads advert adverts advertisement advertisements advertising sponsor sponsored".split())
 # A name such as "has-sidebar" tells what an element holds, not what it is.
 _HOLDS = frozenset("container has layout page with wrapper".split())
 _WITHIN = frozenset("article content entry main post story".split())
@@ -74,6 +76,8 @@ def _role(tag: str, attributes: str, role: int) -> int:
         return -2
     if tag in ("article", "main"):
         return 2
+    if names & _ADVERTS and role == 2 and not names & _HOLDS:
+        return -2
     if names & _AROUND and not names & _HOLDS:
         return 0 if role == 2 else -1  # within an article, its text decides
     if tag == "header" and role < 1:

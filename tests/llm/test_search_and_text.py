@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cityzones.llm.edit_fingerprints import edit_report, fingerprints, linked_fingerprints, with_alike
 from cityzones.llm.impact_search import nearest_vectors
 from cityzones.llm.main_text import extract_main_text, main_text, minimum_cut
-from cityzones.llm.mixing import mix_sources
+from cityzones.llm.mixing import mix_sources, poisson_steps
 from cityzones.llm.pieces import decode_texts, encode_texts
 
 
@@ -109,6 +109,14 @@ def test_text_outweighs_misleading_class_names():
         assert main_text(page, weights).split("\n") == [f"{words * 15}Part {k}." for k in range(3)]
 
 
+@pytest.mark.parametrize("size", [1, 40])
+def test_adverts_within_an_article_go(size):
+    # Made-up page: a short or long advertisement between two paragraphs.
+    words = "The council met on Monday, and after a long debate it agreed to repair the old bridge before winter. "
+    page = f"<article><p>{words * 9}</p><div class='ad-slot'><p>{'Buy now, this offer will not last. ' * size}</p></div><p>{words * 9}</p></article>"
+    assert main_text(page, np.array([0.8, -4.0, 0.0, 0.0, 0.5, -2.0])) == "\n".join([(words * 9).strip()] * 2)
+
+
 def test_mix_reaches_the_shares_and_keeps_columns(spark):
     # Made-up sources: one holds nine tenths of the text.
     docs = spark.range(20_000).selectExpr("id as doc_id", "repeat('x', 10) as text", "if(id % 10 = 0, 'small', 'large') as source", "id as copy", "1 as rate")
@@ -121,6 +129,8 @@ def test_mix_reaches_the_shares_and_keeps_columns(spark):
     assert sorted(r.doc_id for r in mixed.collect()) == sorted(r.doc_id for r in mix_sources(docs.repartition(7), {"small": 1.0, "large": 1.0}).collect())
     assert mix_sources(docs, {"small": 1.0}).filter("source = 'large'").count() == 0
     assert mix_sources(docs.limit(0)).count() == 0
+    with pytest.raises(Exception, match="lower its weight"):
+        poisson_steps(spark.createDataFrame([("small", 5e9)], "source string, rate double")).collect()
 
 
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the folder with the model file")
