@@ -7,7 +7,9 @@ row per task, not one hot task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityzones.functions.calendar import (
@@ -93,13 +95,15 @@ def _ordered(df: DataFrame, ordered: bool, keys: list[str]) -> DataFrame:
     return df.orderBy(*keys) if ordered else df
 
 
-def daily_profile(calendar: DataFrame, ordered: bool = False) -> DataFrame:
+def daily_profile(calendar: DataFrame, ordered: bool = False, also: Sequence[Column] = ()) -> DataFrame:
     """Per (square_id, local day): activity total, zero-filled work/off means, origin row counts.
 
-    ``ordered=True`` sorts by square_id, month, date_activity.
+    ``ordered=True`` sorts by square_id, month, date_activity.  ``also`` are further
+    named aggregates of the day's rows, added as columns.
     """
-    agg = calendar.groupBy("square_id", "date_activity").agg(*_profile_measures())
-    out = agg.withColumn("month", F.date_format("date_activity", "yyyy-MM")).select(*DAILY_PROFILE_COLUMNS)
+    agg = calendar.groupBy("square_id", "date_activity").agg(*_profile_measures(), *also)
+    more = [c for c in agg.columns if c not in DAILY_PROFILE_COLUMNS]
+    out = agg.withColumn("month", F.date_format("date_activity", "yyyy-MM")).select(*DAILY_PROFILE_COLUMNS, *more)
     return _ordered(out, ordered, ["square_id", "month", "date_activity"])
 
 

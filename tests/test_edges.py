@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cityzones.operators import profiles as P
-from cityzones.plans import activity, grid, loads, reports, sensors, zoning
+from cityzones.plans import activity, air_quality, grid, loads, reports, sensors, zoning
 from cityzones.schemas import ACTIVITY_SCHEMA, DELIVERIES_SCHEMA, GRID_FILES_SCHEMA, SENSOR_LEGEND_SCHEMA, SENSOR_READINGS_SCHEMA
 from cityzones.streaming import jobs as streaming
 
@@ -46,7 +46,7 @@ def empty_city(spark, tmp_path_factory):
 
 JOBS = [
     getattr(m, n)
-    for m in (zoning, grid, sensors, activity, reports, loads)
+    for m in (zoning, grid, sensors, activity, air_quality, reports, loads)
     for n in dir(m)
     if not n.startswith("_")
     and callable(getattr(m, n))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cityzones.functions.text import double_text
 from cityzones.operators import profiles as P
-from cityzones.plans import activity, grid, loads, reports, zoning
+from cityzones.plans import activity, air_quality, grid, loads, reports, zoning
 from cityzones.schemas import ACTIVITY_SCHEMA
 from cityzones.sources.sinks import read_tsv, write_tsv
 from tests.compare import assert_same_rows
@@ -240,6 +240,8 @@ def _formatted_plan(spark, df) -> str:
         activity.activity_quality_report,
         reports.sensor_zone_report_monthly,
         reports.activity_pollution_correlation,
+        air_quality.district_report,
+        air_quality.readings_with_activity,
     ],
 )
 def test_activity_feed_is_scanned_at_most_once(spark, data_root, job):
