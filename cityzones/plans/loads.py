@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from cityzones.functions.calendar import DEFAULT_TZ, local_epoch_seconds, seconds_to_date
 from cityzones.plans import inputs
 from cityzones.schemas import ACTIVITY_SCHEMA
-from cityzones.sources.sinks import write_partitioned
+from cityzones.sources.upsert import read_table, replace_table
 
 PARTITIONED_ACTIVITY_SCHEMA = T.StructType(ACTIVITY_SCHEMA.fields + [T.StructField("date_activity", T.DateType())])
 
@@ -19,17 +19,17 @@ def activity_partitioned_write(
 ) -> DataFrame:
     """Load the activity feed into a Parquet table partitioned by local date.
 
-    Every input row is kept as given, plus ``date_activity``.  Partitions are
-    replaced by dynamic overwrite, so a rerun or a restart after a stop
-    rewrites exactly the dates of the input: nothing duplicates or goes
-    missing.  A reader of a date that is just being replaced may miss it briefly.
-    Returns the table read back from ``<output>/cell_activity_by_date``.
+    Every input row is kept as given, plus ``date_activity``.  Each run writes a new
+    version of the table and then commits it, so the table follows its input, a rerun
+    or a restart after a stop neither repeats nor loses rows, and readers see the old
+    table or the new one.  Returns the table read back from
+    ``<output>/cell_activity_by_date`` (see ``cityzones.sources.upsert.read_table``).
     """
     act = inputs.activity(spark, data_dir)
     dated = act.withColumn("date_activity", seconds_to_date(local_epoch_seconds("time_interval", tz)))
     path = inputs.job_output(spark, data_dir, "activity_partitioned_write", output_dir) + "/cell_activity_by_date"
-    write_partitioned(dated, path, "date_activity")
-    return spark.read.schema(PARTITIONED_ACTIVITY_SCHEMA).parquet(path)
+    replace_table(dated, path, "date_activity")
+    return read_table(spark, path, PARTITIONED_ACTIVITY_SCHEMA)
 
 
 DAILY_SUMS_KEYS = ["square_id", "date_activity"]

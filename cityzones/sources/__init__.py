@@ -3,7 +3,6 @@
 from cityzones.sources.sinks import (
     read_tsv,
     write_geojson_per_group,
-    write_partitioned,
     write_tsv,
 )
 from cityzones.sources.tables import (
@@ -24,6 +23,5 @@ __all__ = [
     "read_tsv",
     "table_path",
     "write_geojson_per_group",
-    "write_partitioned",
     "write_tsv",
 ]

@@ -47,26 +47,6 @@ def read_tsv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).options(**TSV_READ_OPTIONS).csv(path)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_col: str, fmt: str = "parquet") -> None:
-    """Write ``df`` partitioned by ``partition_col``, replacing only the partitions it holds.
-
-    Dynamic partition overwrite stages each task's files and moves whole
-    partitions into place at job commit, so rerunning the same input replaces
-    rather than duplicates.  While a partition is moved, readers may miss it.
-    Partitions absent from ``df`` are left untouched.  Rows are first brought
-    together by partition, large partitions in several tasks, so that each gets
-    few files.
-    """
-    (
-        df.hint("rebalance", partition_col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .format(fmt)
-        .save(path)
-    )
-
-
 def write_geojson_per_group(df: DataFrame, path: str, group_col: str, body_col: str = "body") -> list[str]:
     """Write one ``.geojson`` file per group value, holding that group's ``body`` document.
 

@@ -41,6 +41,23 @@ def read_table(spark: SparkSession, table_path: str, schema: StructType) -> Data
     return _read(spark, table_path, _manifest(spark, table_path)[1], schema)
 
 
+def _commit(spark: SparkSession, table_path: str, number: int, parts: dict[str, str]) -> None:
+    write_text(spark, f"{table_path}/_commits/{number:010d}.json", json.dumps(parts))
+
+
+def replace_table(rows: DataFrame, table_path: str, partition_col: str) -> None:
+    """Make ``rows`` the table's whole content, partitioned by ``partition_col``.
+
+    Until the new version is complete, readers get the one before.  Older versions
+    stay, for readers that have begun with them.  Rows are first brought together by
+    partition, large partitions in several tasks, so that each gets few files.
+    """
+    spark = rows.sparkSession
+    version = f"version-{uuid.uuid4().hex}"
+    rows.hint("rebalance", partition_col).write.partitionBy(partition_col).parquet(f"{table_path}/{version}")
+    _commit(spark, table_path, _manifest(spark, table_path)[0] + 1, {"": version})
+
+
 def upsert(updates: DataFrame, table_path: str, keys: list[str], partition_col: str | None = None) -> None:
     """Replace the rows whose keys ``updates`` holds and keep all others.
 
@@ -61,7 +78,6 @@ def upsert(updates: DataFrame, table_path: str, keys: list[str], partition_col:
         merged = current.join(updates.select(*keys), keys, "left_anti").select(*updates.columns).unionByName(updates)
         version = f"version-{uuid.uuid4().hex}"
         merged.withColumn(_PART, part).write.partitionBy(_PART).parquet(f"{table_path}/{version}")
-        committed = json.dumps({**parts, **dict.fromkeys(touched, version)})
-        write_text(spark, f"{table_path}/_commits/{number + 1:010d}.json", committed)
+        _commit(spark, table_path, number + 1, {**parts, **dict.fromkeys(touched, version)})
     finally:
         updates.unpersist()

@@ -7,6 +7,8 @@ rows are upserted by key into a Parquet table, so a restart after a stop
 resumes from the last committed batch and a replayed batch rewrites the same
 rows: nothing is counted twice or lost.
 
+A file that is replaced at its old path makes the job start anew, in a fresh table.
+
 Results go under the job output folder (see ``cityzones.plans.inputs.output_root``)
 and each job's checkpoint lies beside them, so a new session goes on where the
 last one stopped.
@@ -40,6 +42,32 @@ def feed_stream(spark: SparkSession, path: str, schema: StructType, max_files_pe
     return reader.option("pathGlobFilter", name).parquet(parent)
 
 
+def replaced_files(spark: SparkSession, path: str, checkpoint: str) -> DataFrame:
+    """Files under ``path`` that a stream has read and that have changed since, by the stream's own log."""
+    log = spark.read.text(f"{checkpoint}/sources/0").select(F.from_json("value", "path string, timestamp long").alias("seen"))
+    plain = lambda c: F.regexp_replace(c, "^file:/+", "file:/")
+    seen = log.select(plain(F.url_decode(F.replace("seen.path", F.lit("+"), F.lit("%2B")))).alias("path"), "seen.timestamp")
+    # Lists the files only; their content is not read.
+    now = spark.read.format("binaryFile").load(path).select(plain(F.col("path")).alias("path"), F.unix_millis("modificationTime").alias("changed"))
+    return now.join(seen.groupBy("path").agg(F.max("timestamp").alias("timestamp")), "path").filter("changed != timestamp").select("path")
+
+
+def _progress(spark: SparkSession, path: str, table: str, checkpoint: str) -> tuple[str, str]:
+    """Folders of a job's table and checkpoint.
+
+    A stream reads each file once, and what it has added up can't be taken back.
+    When a file that it has read was replaced, the job starts anew in fresh folders
+    beside the old ones.
+    """
+    number = 1
+    while path_exists(spark, f"{checkpoint}-{number + 1}"):
+        number += 1
+    latest = checkpoint if number == 1 else f"{checkpoint}-{number}"
+    if path_exists(spark, f"{latest}/sources/0") and not replaced_files(spark, path, latest).isEmpty():
+        number += 1
+    return (table, checkpoint) if number == 1 else (f"{table}-{number}", f"{checkpoint}-{number}")
+
+
 def _run(query_writer, trigger_once: bool):
     if trigger_once:
         q = query_writer.trigger(availableNow=True).start()
@@ -81,7 +109,7 @@ def streaming_daily_profile(
         F.count_if(~F.col("is_domestic")).alias("call_code_not_it"),
     )
     out = inputs.job_output(spark, data_dir, "streaming_daily_profile", output_dir)
-    table = f"{out}/daily_profile"
+    table, checkpoint = _progress(spark, table_path(data_dir, ACTIVITY_TABLE), f"{out}/daily_profile", checkpoint_location or f"{out}/checkpoint")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(
@@ -99,7 +127,7 @@ def streaming_daily_profile(
     writer = (
         sums.writeStream.outputMode("update")
         .foreachBatch(merge)
-        .option("checkpointLocation", checkpoint_location or f"{out}/checkpoint")
+        .option("checkpointLocation", checkpoint)
     )
     _run(writer, trigger_once)
     template = spark.createDataFrame([], "square_id bigint, month string, date_activity date, sum_activity double, "
@@ -126,7 +154,7 @@ def streaming_sensor_totals(
     src = feed_stream(spark, table_path(data_dir, READINGS_TABLE), SENSOR_READINGS_SCHEMA, max_files_per_trigger)
     sums = src.groupBy("sensor_id").agg(F.sum("measurement").alias("s"))
     out = inputs.job_output(spark, data_dir, "streaming_sensor_totals", output_dir)
-    table = f"{out}/sensor_sums"
+    table, checkpoint = _progress(spark, table_path(data_dir, READINGS_TABLE), f"{out}/sensor_sums", checkpoint_location or f"{out}/checkpoint")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         upsert(batch, table, ["sensor_id"])
@@ -134,7 +162,7 @@ def streaming_sensor_totals(
     writer = (
         sums.writeStream.outputMode("update")
         .foreachBatch(merge)
-        .option("checkpointLocation", checkpoint_location or f"{out}/checkpoint")
+        .option("checkpointLocation", checkpoint)
     )
     _run(writer, trigger_once)
     legend = inputs.legend(spark, data_dir)
@@ -185,7 +213,7 @@ def streaming_hourly_activity(
         F.count("*").alias("rows"), F.sum("activity").alias("activity")
     )
     out = inputs.job_output(spark, data_dir, "streaming_hourly_activity", output_dir)
-    table = f"{out}/hourly"
+    table, checkpoint = _progress(spark, table_path(data_dir, ACTIVITY_TABLE), f"{out}/hourly", checkpoint_location or f"{out}/checkpoint")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = _window_rows(batch, tz).withColumn("window_date", F.to_date("window_local"))
@@ -194,7 +222,7 @@ def streaming_hourly_activity(
     writer = (
         agg.writeStream.outputMode("update")
         .foreachBatch(merge)
-        .option("checkpointLocation", checkpoint_location or f"{out}/checkpoint")
+        .option("checkpointLocation", checkpoint)
     )
     _run(writer, trigger_once)
     cols = ["square_id", "window_start", "window_local", "rows", "activity"]
@@ -226,13 +254,13 @@ def streaming_hourly_activity_watermark(
         F.count("*").alias("rows"), F.sum("activity").alias("activity")
     )
     out = inputs.job_output(spark, data_dir, "streaming_hourly_activity_watermark", output_dir)
-    table = f"{out}/hourly_closed"
+    table, checkpoint = _progress(spark, table_path(data_dir, ACTIVITY_TABLE), f"{out}/hourly_closed", checkpoint_location or f"{out}/checkpoint")
     writer = (
         _window_rows(agg, tz)
         .writeStream.outputMode("append")
         .format("parquet")
         .option("path", table)
-        .option("checkpointLocation", checkpoint_location or f"{out}/checkpoint")
+        .option("checkpointLocation", checkpoint)
     )
     _run(writer, trigger_once)
     cols = ["square_id", "window_start", "window_local", "rows", "activity"]

@@ -68,7 +68,8 @@ def test_partitioned_load_is_rerun_safe(spark, data_root, scratch_dir):
     second = loads.activity_partitioned_write(spark, data_dir, output_dir=scratch_dir)
     rows = spark.read.parquet(f"{data_dir}/cell_activity.parquet").count()
     assert first == rows and second.count() == rows
-    assert len(glob.glob(f"{scratch_dir}/cell_activity_by_date/date_activity=*")) >= 28
+    versions = glob.glob(f"{scratch_dir}/cell_activity_by_date/version-*")
+    assert len(versions) == 2 and all(len(glob.glob(f"{v}/date_activity=*")) >= 28 for v in versions)
 
 
 def test_double_text_is_plain_and_round_trips(spark):

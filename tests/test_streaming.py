@@ -3,6 +3,7 @@ across a stop and restart with files arriving in two waves."""
 
 from __future__ import annotations
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -129,3 +130,20 @@ def test_watermark_drops_rows_later_than_the_bound(spark, scratch_dir):
     # Windows still open when the stream stopped (within two hours of the last event) are not emitted.
     assert t0 + 9 * hour not in rows
     assert all(start < t0 + 8 * hour for start in rows)
+
+
+@pytest.mark.parametrize("job", [S.streaming_daily_profile, S.streaming_sensor_totals, S.streaming_hourly_activity, S.streaming_hourly_activity_watermark])
+def test_a_replaced_file_is_read_anew(spark, data_root, tmp_path, job):
+    # Made for the test: half of each table first, then the whole of it at the same path.
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    for share in ("square_id % 2 = 0", "true"):
+        for name in ("cell_activity", "sensor_readings", "sensor_legend"):
+            rows = duckdb.read_parquet(str(data_root / "sf0.001" / f"{name}.parquet"))
+            rows.filter(share if name == "cell_activity" else share.replace("square_id", "sensor_id") if name == "sensor_readings" else "true").write_parquet(str(feed / f"{name}.parquet"))
+        got = job(spark, str(feed), output_dir=str(tmp_path / "out")).collect()
+    again = job(spark, str(feed), output_dir=str(tmp_path / "out")).collect()
+    fresh = job(spark, str(feed), output_dir=str(tmp_path / "fresh")).collect()
+    assert fresh
+    assert_same_rows([tuple(r) for r in got], [tuple(r) for r in fresh], job.__name__)
+    assert_same_rows([tuple(r) for r in again], [tuple(r) for r in fresh], job.__name__)
