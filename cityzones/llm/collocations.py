@@ -40,42 +40,48 @@ _BREAKS = np.zeros(256, bool)
 _BREAKS[[*b".,;:!?\n\v\f\r"]] = True
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _slice_counts(part: pa.RecordBatch) -> pa.RecordBatch | None:
     """For each ``lang``, first word and part: the two words ``after`` it, one window a line, and how often each occurs."""
+    w = words(part["text"], lower=True, separators=SPACE | _BREAKS)
+    if not len(w.hash):
+        return None
+    code, first, word = np.unique(w.hash, return_index=True, return_inverse=True)
+    data = w.data.tobytes()
+    known = pa.array([*(data[a:b].lower() for a, b in zip(w.start[first].tolist(), w.end[first].tolist(), strict=True)), b""], pa.binary()).cast(pa.string())
+    # Grows with every mark and every text, so it is equal for the words of one piece alone.
+    piece = np.cumsum(_BREAKS[w.data])[w.start] + w.text_of
+    size = len(code) + 1
+    second, third = (np.r_[np.where(piece[k:] == piece[:-k], word[k:], len(code)), np.full(min(k, len(word)), len(code))] for k in (1, 2))
+    langs = part["lang"].dictionary_encode()
+    lang = langs.indices.to_numpy(zero_copy_only=False)[w.text_of]
+    dealt = (mix(np.r_[code, np.uint64(0)]) % np.uint64(PARTS)).astype(np.int64)[second]
+    row, after = (lang.astype(np.int64) * size + word) * PARTS + dealt, second * size + third
+    order = np.lexsort((after, row))
+    row, after = row[order], after[order]
+    new = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (after[1:] != after[:-1])])
+    count = np.diff(np.r_[new, len(row)])
+    row, after = row[new], after[new]
+    cut = np.flatnonzero(np.r_[True, row[1:] != row[:-1]])
+    offsets, row = pa.array(np.r_[cut, len(row)].astype(np.int32)), row[cut]
+    pairs = pc.binary_join_element_wise(known.take(pa.array(after // size)), known.take(pa.array(after % size)), " ")
+    return pa.RecordBatch.from_arrays(
+        [
+            langs.dictionary.take(pa.array(row // PARTS // size)),
+            known.take(pa.array(row // PARTS % size)),
+            pa.array((row % PARTS).astype(np.int32)),
+            pc.binary_join(pa.ListArray.from_arrays(offsets, pairs), "\n"),
+            pa.ListArray.from_arrays(offsets, pa.array(count)),
+        ],
+        ["lang", "w1", "part", "after", "n"],
+    )
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text", SLICE):
-            w = words(part["text"], lower=True, separators=SPACE | _BREAKS)
-            if not len(w.hash):
-                continue
-            code, first, word = np.unique(w.hash, return_index=True, return_inverse=True)
-            data = w.data.tobytes()
-            known = pa.array([*(data[a:b].lower() for a, b in zip(w.start[first].tolist(), w.end[first].tolist(), strict=True)), b""], pa.binary()).cast(pa.string())
-            # Grows with every mark and every text, so it is equal for the words of one piece alone.
-            piece = np.cumsum(_BREAKS[w.data])[w.start] + w.text_of
-            size = len(code) + 1
-            second, third = (np.r_[np.where(piece[k:] == piece[:-k], word[k:], len(code)), np.full(min(k, len(word)), len(code))] for k in (1, 2))
-            langs = part["lang"].dictionary_encode()
-            lang = langs.indices.to_numpy(zero_copy_only=False)[w.text_of]
-            dealt = (mix(np.r_[code, np.uint64(0)]) % np.uint64(PARTS)).astype(np.int64)[second]
-            row, after = (lang.astype(np.int64) * size + word) * PARTS + dealt, second * size + third
-            order = np.lexsort((after, row))
-            row, after = row[order], after[order]
-            new = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (after[1:] != after[:-1])])
-            count = np.diff(np.r_[new, len(row)])
-            row, after = row[new], after[new]
-            cut = np.flatnonzero(np.r_[True, row[1:] != row[:-1]])
-            offsets, row = pa.array(np.r_[cut, len(row)].astype(np.int32)), row[cut]
-            pairs = pc.binary_join_element_wise(known.take(pa.array(after // size)), known.take(pa.array(after % size)), " ")
-            yield pa.RecordBatch.from_arrays(
-                [
-                    langs.dictionary.take(pa.array(row // PARTS // size)),
-                    known.take(pa.array(row // PARTS % size)),
-                    pa.array((row % PARTS).astype(np.int32)),
-                    pc.binary_join(pa.ListArray.from_arrays(offsets, pairs), "\n"),
-                    pa.ListArray.from_arrays(offsets, pa.array(count)),
-                ],
-                ["lang", "w1", "part", "after", "n"],
-            )
+            found = _slice_counts(part)  # on its own, so that one slice's arrays are gone before the next one's come
+            if found is not None:
+                yield found
 
 
 def window_counts(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
