@@ -69,6 +69,45 @@ def estimated_levels(levels: DataFrame, pairs: DataFrame, time: str) -> DataFram
     return found.select(time, "cell_id", "sensor_type", "stations", "nearest_km", F.least(F.greatest("mean", "least"), "most").alias("estimate"))
 
 
+def hour_of(date: Column, hour: Column) -> Column:
+    """The start of an hour of a local day."""
+    return F.timestamp_add("HOUR", hour, date.cast("timestamp_ntz"))
+
+
+def activity_by_hour() -> Column:
+    """An aggregate of calendar rows of one day: 24 totals, null for hours without rows."""
+    hour = F.hour("datetime")
+    return F.array(*[F.sum(F.when(hour == h, F.col("activity"))) for h in range(24)]).alias("by_hour")
+
+
+def hourly_station_values(readings: DataFrame) -> DataFrame:
+    """Per sensor and local hour: the mean of its valid readings."""
+    valid = distinct_readings(readings).filter(is_valid_measurement() & after_clock_reset())
+    hour = hour_of(F.to_date("time_instant"), F.hour("time_instant"))
+    return valid.groupBy("sensor_id", hour.alias("hour")).agg(F.avg("measurement").alias("value"))
+
+
+def pollution_exposure(daily: DataFrame, zones: DataFrame, levels: DataFrame) -> DataFrame:
+    """Per (month, zone, sensor type): the level of pollution where and when people are active.
+
+    ``daily`` has ``activity_by_hour`` per square and day, ``levels`` an estimate per
+    hour, cell and sensor type.  Hours without activity rows or without a station in
+    reach take no part.  ``exposure`` weighs each square's hour by its activity, and is
+    null where there is none; ``mean_level`` counts all of them alike.
+    """
+    hours = daily.select("square_id", "month", "date_activity", F.posexplode("by_hour").alias("h", "activity")).filter("activity is not null")
+    hours = hours.select(F.col("square_id").alias("cell_id"), "month", hour_of(F.col("date_activity"), F.col("h")).alias("hour"), "activity")
+    met = hours.join(levels.select("hour", "cell_id", "sensor_type", "estimate"), ["hour", "cell_id"])
+    squares = met.groupBy("cell_id", "month", "sensor_type").agg(
+        F.count("*").alias("n"), F.sum("activity").alias("activity"), F.sum("estimate").alias("level"), F.sum(F.col("estimate") * F.col("activity")).alias("weighted")
+    )
+    zoned = squares.join(zones.select(F.col("square_id").alias("cell_id"), "month", "zone"), ["cell_id", "month"])
+    found = zoned.groupBy("month", "zone", "sensor_type").agg(
+        F.count("*").alias("squares"), F.sum("activity").alias("activity"), (F.sum("level") / F.sum("n")).alias("mean_level"), F.sum("weighted").alias("weighted")
+    )
+    return found.withColumn("exposure", F.when(F.col("activity") > 0, F.col("weighted") / F.col("activity"))).drop("weighted")
+
+
 def readings_with_activity(located: DataFrame, activity: DataFrame, readings: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """Each valid reading of a located sensor beside its cell's latest earlier activity slot.
 

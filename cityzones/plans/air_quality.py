@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cityzones.functions.calendar import row_activity
 from cityzones.operators import air_quality as A
 from cityzones.operators import profiles as P
 from cityzones.operators import reports as R
 from cityzones.operators import sensors as S
 from cityzones.operators.spatial import sensor_positions, sensors_in_cells, touching_cell_pairs
+from cityzones.operators.stations import new_station_sites as choose_sites
 from cityzones.operators.zoning import zones_from_monthly
 from cityzones.plans import inputs
 from cityzones.sources.intermediate import materialize, scratch_folder
@@ -27,6 +29,24 @@ def air_quality_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.estimated_levels(levels, A.cells_in_reach(_boxes(spark, data_dir), sensor_positions(legend)), "month")
 
 
+def pollution_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What air people are exposed to, by month, zone and pollutant."""
+    # Stored, since the zones and the hourly totals both need it: the feed is read once.
+    daily = materialize(P.daily_profile(inputs.calendar(spark, data_dir), also=[A.activity_by_hour()]), scratch_folder(spark, "exposure") + "/daily")
+    legend = inputs.legend(spark, data_dir)
+    # By hour, so that each hour meets the cells and is added up in one place.
+    stations = A.station_levels(legend, A.hourly_station_values(inputs.readings(spark, data_dir)), "hour").repartition("hour")
+    cells = _boxes(spark, data_dir).join(daily.select(F.col("square_id").alias("cell_id")).distinct(), "cell_id", "left_semi")
+    levels = A.estimated_levels(stations, A.cells_in_reach(cells, sensor_positions(legend)), "hour")
+    return A.pollution_exposure(daily, zones_from_monthly(P.monthly_profile(daily)), levels)
+
+
+def new_station_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten sites for new stations that bring the most activity within a kilometre of one."""
+    weights = inputs.activity(spark, data_dir).groupBy(F.col("square_id").alias("cell_id")).agg(F.sum(row_activity()).alias("weight"))
+    return choose_sites(_boxes(spark, data_dir), weights, sensor_positions(inputs.legend(spark, data_dir)))
+
+
 def readings_with_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every located pollution reading with how busy its cell was just before."""
     located = sensors_in_cells(inputs.legend(spark, data_dir), _boxes(spark, data_dir))
@@ -43,4 +63,4 @@ def district_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.district_report(districts, daily, sensors_in_cells(legend, cells), inputs.readings(spark, data_dir), legend)
 
 
-__all__ = ["air_quality_map", "district_report", "readings_with_activity"]
+__all__ = ["air_quality_map", "district_report", "new_station_sites", "pollution_exposure", "readings_with_activity"]

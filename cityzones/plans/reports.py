@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from cityzones.operators import outlines as O
 from cityzones.operators import reports as R
 from cityzones.operators import sensors as S
 from cityzones.operators import zoning as Z
 from cityzones.operators.grid import CORNER_COLUMNS
-from cityzones.operators.spatial import sensors_in_cells
+from cityzones.operators.spatial import sensors_in_cells, touching_cell_pairs
 from cityzones.plans import inputs
+from cityzones.sources.intermediate import materialize, scratch_folder
 from cityzones.sources.sinks import read_tsv, write_geojson_per_group, write_tsv
 
 _D, _S, _L = T.DoubleType(), T.StringType(), T.LongType()
@@ -81,6 +83,21 @@ def zone_map_features(spark: SparkSession, data_dir: str, output_dir: str | None
     return rows
 
 
+def district_outlines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every district of each month as one outline with its holes.
+
+    The outlines are also written as GeoJSON features, one per line, to
+    ``<output>/district_outlines``, overwritten each run.
+    """
+    cells = inputs.cells(spark, data_dir).select("cell_id", "west", "east", "south", "north")
+    districts = R.zone_districts(_zones(spark, data_dir), cells, touching_cell_pairs(cells))
+    outlines = O.district_outlines(O.district_borders(districts, cells))
+    outlines = materialize(outlines, scratch_folder(spark, "district-outlines") + "/outlines")
+    path = inputs.job_output(spark, data_dir, "district_outlines", output_dir) + "/district_outlines"
+    O.outline_features(outlines).write.mode("overwrite").text(path)
+    return outlines
+
+
 def zone_map_geojson_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each month's zone map as one GeoJSON FeatureCollection, one file per month.
 
@@ -131,6 +148,7 @@ def sensor_coverage_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 __all__ = [
+    "district_outlines",
     "sensor_coverage_by_zone",
     "squares_without_cell",
     "zone_hourly_rhythm",
