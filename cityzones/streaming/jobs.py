@@ -52,7 +52,7 @@ def replaced_files(spark: SparkSession, path: str, checkpoint: str) -> DataFrame
     return now.join(seen.groupBy("path").agg(F.max("timestamp").alias("timestamp")), "path").filter("changed != timestamp").select("path")
 
 
-def _progress(spark: SparkSession, path: str, table: str, checkpoint: str) -> tuple[str, str]:
+def progress(spark: SparkSession, path: str, table: str, checkpoint: str) -> tuple[str, str]:
     """Folders of a job's table and checkpoint.
 
     A stream reads each file once, and what it has added up can't be taken back.
@@ -68,7 +68,7 @@ def _progress(spark: SparkSession, path: str, table: str, checkpoint: str) -> tu
     return (table, checkpoint) if number == 1 else (f"{table}-{number}", f"{checkpoint}-{number}")
 
 
-def _run(query_writer, trigger_once: bool):
+def run(query_writer, trigger_once: bool):
     if trigger_once:
         q = query_writer.trigger(availableNow=True).start()
         q.awaitTermination()
@@ -76,7 +76,7 @@ def _run(query_writer, trigger_once: bool):
     return query_writer.start()
 
 
-def _read_or_empty(spark: SparkSession, path: str, columns: list[str], schema_df: DataFrame) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, columns: list[str], schema_df: DataFrame) -> DataFrame:
     if path_exists(spark, path):
         return spark.read.parquet(path).select(*columns)
     return schema_df.limit(0).select(*columns)
@@ -109,7 +109,7 @@ def streaming_daily_profile(
         F.count_if(~F.col("is_domestic")).alias("call_code_not_it"),
     )
     out = inputs.job_output(spark, data_dir, "streaming_daily_profile", output_dir)
-    table, checkpoint = _progress(spark, table_path(data_dir, ACTIVITY_TABLE), f"{out}/daily_profile", checkpoint_location or f"{out}/checkpoint")
+    table, checkpoint = progress(spark, table_path(data_dir, ACTIVITY_TABLE), f"{out}/daily_profile", checkpoint_location or f"{out}/checkpoint")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(
@@ -129,7 +129,7 @@ def streaming_daily_profile(
         .foreachBatch(merge)
         .option("checkpointLocation", checkpoint)
     )
-    _run(writer, trigger_once)
+    run(writer, trigger_once)
     template = spark.createDataFrame([], "square_id bigint, month string, date_activity date, sum_activity double, "
                                      "work_time_activity double, not_work_time_activity double, call_code_it bigint, "
                                      "call_code_not_it bigint")
@@ -154,7 +154,7 @@ def streaming_sensor_totals(
     src = feed_stream(spark, table_path(data_dir, READINGS_TABLE), SENSOR_READINGS_SCHEMA, max_files_per_trigger)
     sums = src.groupBy("sensor_id").agg(F.sum("measurement").alias("s"))
     out = inputs.job_output(spark, data_dir, "streaming_sensor_totals", output_dir)
-    table, checkpoint = _progress(spark, table_path(data_dir, READINGS_TABLE), f"{out}/sensor_sums", checkpoint_location or f"{out}/checkpoint")
+    table, checkpoint = progress(spark, table_path(data_dir, READINGS_TABLE), f"{out}/sensor_sums", checkpoint_location or f"{out}/checkpoint")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         upsert(batch, table, ["sensor_id"])
@@ -164,7 +164,7 @@ def streaming_sensor_totals(
         .foreachBatch(merge)
         .option("checkpointLocation", checkpoint)
     )
-    _run(writer, trigger_once)
+    run(writer, trigger_once)
     legend = inputs.legend(spark, data_dir)
     template = spark.createDataFrame([], "sensor_id bigint, s double")
     current = read_table(spark, table, template.schema)
@@ -172,7 +172,7 @@ def streaming_sensor_totals(
     return joined.groupBy(*DESCRIPTION_COLUMNS).agg(F.sum("s").alias("total_measurement"))
 
 
-def _hourly_windows(src: DataFrame) -> DataFrame:
+def hourly_windows(src: DataFrame) -> DataFrame:
     from cityzones.functions.calendar import row_activity
 
     return src.select(
@@ -182,7 +182,7 @@ def _hourly_windows(src: DataFrame) -> DataFrame:
     )
 
 
-def _window_rows(df: DataFrame, tz: str) -> DataFrame:
+def window_rows(df: DataFrame, tz: str) -> DataFrame:
     start_ms = F.unix_millis(F.col("window.start"))
     return df.select(
         "square_id",
@@ -193,6 +193,13 @@ def _window_rows(df: DataFrame, tz: str) -> DataFrame:
     )
 
 
+def closed_hours(src: DataFrame, lateness: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Hourly activity per square, each hour once, when the watermark passes its end."""
+    events = hourly_windows(src).withWatermark("event_time", lateness)
+    agg = events.groupBy(F.window("event_time", "1 hour"), "square_id").agg(F.count("*").alias("rows"), F.sum("activity").alias("activity"))
+    return window_rows(agg, tz)
+
+
 def streaming_hourly_activity(
     spark: SparkSession,
     data_dir: str,
@@ -209,14 +216,14 @@ def streaming_hourly_activity(
     micro-batch upserts the windows it changed into ``<output>/hourly``.
     """
     src = feed_stream(spark, table_path(data_dir, ACTIVITY_TABLE), ACTIVITY_SCHEMA, max_files_per_trigger)
-    agg = _hourly_windows(src).groupBy(F.window("event_time", "1 hour"), "square_id").agg(
+    agg = hourly_windows(src).groupBy(F.window("event_time", "1 hour"), "square_id").agg(
         F.count("*").alias("rows"), F.sum("activity").alias("activity")
     )
     out = inputs.job_output(spark, data_dir, "streaming_hourly_activity", output_dir)
-    table, checkpoint = _progress(spark, table_path(data_dir, ACTIVITY_TABLE), f"{out}/hourly", checkpoint_location or f"{out}/checkpoint")
+    table, checkpoint = progress(spark, table_path(data_dir, ACTIVITY_TABLE), f"{out}/hourly", checkpoint_location or f"{out}/checkpoint")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = _window_rows(batch, tz).withColumn("window_date", F.to_date("window_local"))
+        rows = window_rows(batch, tz).withColumn("window_date", F.to_date("window_local"))
         upsert(rows, table, ["square_id", "window_start"], "window_date")
 
     writer = (
@@ -224,7 +231,7 @@ def streaming_hourly_activity(
         .foreachBatch(merge)
         .option("checkpointLocation", checkpoint)
     )
-    _run(writer, trigger_once)
+    run(writer, trigger_once)
     cols = ["square_id", "window_start", "window_local", "rows", "activity"]
     template = spark.createDataFrame([], "square_id bigint, window_start bigint, window_local timestamp_ntz, rows bigint, activity double")
     return read_table(spark, table, template.schema).select(*cols)
@@ -249,20 +256,16 @@ def streaming_hourly_activity_watermark(
     file sink; windows still open when the run stops are not in the result.
     """
     src = feed_stream(spark, table_path(data_dir, ACTIVITY_TABLE), ACTIVITY_SCHEMA, max_files_per_trigger)
-    events = _hourly_windows(src).withWatermark("event_time", lateness)
-    agg = events.groupBy(F.window("event_time", "1 hour"), "square_id").agg(
-        F.count("*").alias("rows"), F.sum("activity").alias("activity")
-    )
     out = inputs.job_output(spark, data_dir, "streaming_hourly_activity_watermark", output_dir)
-    table, checkpoint = _progress(spark, table_path(data_dir, ACTIVITY_TABLE), f"{out}/hourly_closed", checkpoint_location or f"{out}/checkpoint")
+    table, checkpoint = progress(spark, table_path(data_dir, ACTIVITY_TABLE), f"{out}/hourly_closed", checkpoint_location or f"{out}/checkpoint")
     writer = (
-        _window_rows(agg, tz)
+        closed_hours(src, lateness, tz)
         .writeStream.outputMode("append")
         .format("parquet")
         .option("path", table)
         .option("checkpointLocation", checkpoint)
     )
-    _run(writer, trigger_once)
+    run(writer, trigger_once)
     cols = ["square_id", "window_start", "window_local", "rows", "activity"]
     template = spark.createDataFrame([], "square_id bigint, window_start bigint, window_local timestamp_ntz, rows bigint, activity double")
-    return _read_or_empty(spark, table, cols, template)
+    return read_or_empty(spark, table, cols, template)

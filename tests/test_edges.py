@@ -7,6 +7,7 @@ import pytest
 from cityzones.operators import profiles as P
 from cityzones.plans import activity, air_quality, grid, loads, models, reports, sensors, zoning
 from cityzones.schemas import ACTIVITY_SCHEMA, DELIVERIES_SCHEMA, GRID_FILES_SCHEMA, SENSOR_LEGEND_SCHEMA, SENSOR_READINGS_SCHEMA
+from cityzones.streaming import alerts
 from cityzones.streaming import jobs as streaming
 
 
@@ -46,7 +47,7 @@ def empty_city(spark, tmp_path_factory):
 
 JOBS = [
     getattr(m, n)
-    for m in (zoning, grid, sensors, activity, air_quality, models, reports, loads)
+    for m in (zoning, grid, sensors, activity, air_quality, models, reports, loads, alerts)
     for n in dir(m)
     if not n.startswith("_")
     and callable(getattr(m, n))
