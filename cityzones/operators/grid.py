@@ -125,19 +125,20 @@ def _boxes(features: DataFrame) -> DataFrame:
     )
 
 
-def kept_cells(grid_files: DataFrame) -> DataFrame:
+def kept_cells(grid_files: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """One row per distinct valid cell id, from the feature that wins the tie-break.
 
     The kept feature is the valid one in the smallest file_name, earliest in
     that file.  Columns: cell_id, file_name, feature_index, the box
-    (west, east, south, north) and the ten corner columns of that feature.
+    (west, east, south, north) and the ten corner columns of that feature, and the
+    columns ``also`` of it, such as its whole ``coordinates``.
     A min over a struct keyed by (file_name, feature_index) picks it with a
     partial aggregate, so a cell delivered many times cannot skew a task.
     """
     feats = _with_validity(grid_features(parse_grid_files(grid_files)))
     valid = _boxes(feats.filter(F.col("reason").isNull()))
-    valid = corners(valid, keep=["file_name", "feature_index", "cell_id", *BOX_COLUMNS])
-    payload = ["file_name", "feature_index", *BOX_COLUMNS, *CORNER_COLUMNS]
+    valid = corners(valid, keep=["file_name", "feature_index", "cell_id", *BOX_COLUMNS, *also])
+    payload = ["file_name", "feature_index", *BOX_COLUMNS, *CORNER_COLUMNS, *also]
     best = valid.groupBy("cell_id").agg(F.min(F.struct(*payload)).alias("k"))
     return best.select("cell_id", *[F.col("k")[c].alias(c) for c in payload])
 

@@ -105,6 +105,40 @@ def sensors_in_cells(legend: DataFrame, cells: DataFrame) -> DataFrame:
     return locate_points(sensor_positions(legend), cells, "sensor_long", "sensor_lat", ["cell_id"])
 
 
+def inside_rings(rings: Column, x: Column, y: Column) -> Column:
+    """Whether a point lies within a polygon of any form, outside its holes.
+
+    A line from the point eastwards crosses the polygon's edges an odd number of times.
+    Neighbours share the ends of an edge and find the same crossing on it, so a point
+    on a common border lies in one of them only; for boxes the test equals ``contains``.
+    """
+
+    def crossed(a: Column, b: Column) -> Column:
+        ax, ay, bx, by = F.get(a, 0), F.get(a, 1), F.get(b, 0), F.get(b, 1)
+        low_x, high_x = F.when(ay < by, ax).otherwise(bx), F.when(ay < by, bx).otherwise(ax)
+        along = F.try_divide(y - F.least(ay, by), F.abs(by - ay))
+        return ((ay > y) != (by > y)) & (x < low_x + along * (high_x - low_x))
+
+    def crossings(ring: Column) -> Column:
+        following = lambda i: F.get(ring, F.pmod(i + 1, F.size(ring)))
+        hits = F.transform(ring, lambda v, i: F.coalesce(crossed(v, following(i)), F.lit(False)).cast("int"))
+        return F.aggregate(hits, F.lit(0), lambda n, hit: n + hit)
+
+    return F.aggregate(F.transform(rings, crossings), F.lit(0), lambda n, more: n + more) % 2 == 1
+
+
+def sensors_in_shapes(legend: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Each sensor position with the cells whose polygon contains it.
+
+    ``shapes`` has cell_id, the box around the cell and its polygon ``coordinates``.
+    The tile join finds the boxes around a position; only their polygons are tested.
+    """
+    near = sensors_in_cells(legend, shapes.select("cell_id", "west", "east", "south", "north"))
+    found = near.join(shapes.select("cell_id", "coordinates"), "cell_id")
+    found = found.filter(inside_rings(F.col("coordinates"), F.col("sensor_long"), F.col("sensor_lat")))
+    return found.select("sensor_id", "sensor_lat", "sensor_long", "cell_id")
+
+
 def cells_without_sensor(legend: DataFrame, cells: DataFrame) -> DataFrame:
     """Cells (with their boxes) that contain no sensor position."""
     occupied = sensors_in_cells(legend, cells).select("cell_id")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cityzones.operators import quality as Q
 from cityzones.operators import sensors as S
 from cityzones.operators import spatial as SP
+from cityzones.operators.grid import kept_cells
 from cityzones.plans import inputs
 
 
@@ -34,6 +35,12 @@ def sensors_in_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return SP.sensors_in_cells(inputs.legend(spark, data_dir), _boxes(spark, data_dir))
 
 
+def sensors_in_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cell whose polygon contains each sensor position, for rotated cells and cells with holes too."""
+    shapes = kept_cells(inputs.grid_files(spark, data_dir), also=("coordinates",))
+    return SP.sensors_in_shapes(inputs.legend(spark, data_dir), shapes)
+
+
 def sensor_cell_theta(spark: SparkSession, data_dir: str) -> DataFrame:
     """The literal six-comparison sensor/cell test against every kept cell."""
     return SP.sensor_cell_theta(inputs.legend(spark, data_dir), inputs.cells(spark, data_dir))

@@ -14,6 +14,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 
+# Lets Spark's Python workers import the library from this checkout.
+os.environ["PYTHONPATH"] = os.pathsep.join([str(Path(__file__).resolve().parents[1]), os.environ.get("PYTHONPATH", "")])
+
+
 def _data_root() -> Path:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
