@@ -1,16 +1,18 @@
 """Exact top-k inner products over an impact-ordered index, score at a time.
 
-Components become integers, and a block of vectors is indexed by posting
-segments: all components of one impact level, highest level first.  Queries add
-up one level after another.  What the levels still to come can add to a score is
-bounded by the lengths of the query and of the vector's remaining part, so the
-work stops once no vector outside the possible members can reach a query's k best.
-The possible members are then scored exactly.
+Components become integers.  An index files them as postings: for each impact level,
+highest first, and each dimension the vectors that have a component there.  Queries
+add up one level after another, so a level costs as much as it has postings.
+
+What the levels still to come can add to a score is bounded by the lengths of the
+query and of the vector's remaining part.  A vector whose bound stays below the
+query's k-th best score so far is out.  The work stops once it is cheaper to score
+the possible members exactly than to go on.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,76 +20,90 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-SCALE = 256
-BLOCK_VECTORS, BLOCK_QUERIES = 8192, 1024
-#: Levels hold the impacts from these shares of a block's largest impact upwards.
-LEVELS = (0.25, 0.125, 0.0625, 0.0)
-_EXACT = float(1 << 53)  # up to here, sums of doubles are exact integers
-
+from cityzones.llm.vectors import integer_parts, is_sound, matrix, over_tiles
+from cityzones.sources.intermediate import materialize, scratch_folder
 
-def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
-    """The vectors as rows of integers, short ones filled up with zeros."""
-    column = column.combine_chunks()
-    column = column.chunk(0) if isinstance(column, pa.ChunkedArray) else column
-    length = np.diff(column.offsets.to_numpy())
-    out = np.zeros((len(column), width), np.int64)
-    out[np.repeat(np.arange(len(length)), length), np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)] = column.flatten().to_numpy()
-    return out
+SCALE = 256
+#: Impact levels of an index; each holds about as many postings as another.
+LEVELS = 8
+#: Vectors of an index and queries that are searched side by side.
+BLOCK_VECTORS, BLOCK_QUERIES = 4096, 512
+#: The first index of a tile is small: its exact scores give the others something to beat.
+FIRST_VECTORS = 256
+#: What a component costs when a vector is scored exactly, in postings.
+EXACT_COST = 2
+_ROUNDING = 1e-5  # of the product of both lengths, for sums of single-precision numbers
 
 
 class ImpactIndex:
-    """One block of integer vectors as posting segments by descending impact."""
+    """Integer vectors as posting segments by descending impact."""
 
     def __init__(self, vectors: np.ndarray):
         self.vectors = vectors
         impact = np.abs(vectors)
-        top = impact.max(initial=1)
-        self.segments, above = [], np.inf
-        rest = np.sqrt((vectors.astype(float) ** 2).sum(axis=1))
-        for share in LEVELS:
-            floor = math.ceil(top * share)
-            held = np.where((impact >= floor) & (impact < above), vectors, 0).astype(float)
-            rest = np.sqrt((np.where(impact < floor, vectors, 0).astype(float) ** 2).sum(axis=1))
-            self.segments.append((held, rest))
+        held = impact[impact > 0]
+        floors = np.unique(np.quantile(held, np.arange(LEVELS) / LEVELS, method="lower"))[::-1] if len(held) else []
+        #: For each level its segments (dimension, vectors, components), the length of what is left after it, and how many postings that has.
+        self.levels: list[tuple[list[tuple[int, np.ndarray, np.ndarray]], np.ndarray, int]] = []
+        above = np.inf
+        for floor in floors:
+            dimension, at = np.nonzero(((impact >= floor) & (impact < above)).T)
+            cuts = np.searchsorted(dimension, np.arange(vectors.shape[1] + 1))
+            segments = [(d, at[a:b], vectors[at[a:b], d].astype(np.float32)) for d, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if a < b]
+            rest = np.where(impact < floor, vectors, 0).astype(float)
+            self.levels.append((segments, np.sqrt((rest**2).sum(axis=1)), np.count_nonzero(rest)))
             above = floor
-
-    def search(self, queries: np.ndarray, own: np.ndarray, ids: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each query, the rows and scores of its k best vectors, ``own`` ids left out; ties go to small ids."""
-        long_ = np.sqrt((queries.astype(float) ** 2).sum(axis=1))
-        score = np.zeros((len(queries), len(ids)))
-        mine = own[:, None] == ids[None, :]
-        members = ~mine
-        for held, rest in self.segments:
-            score += queries.astype(float) @ held.T
-            slack = long_[:, None] * rest[None, :] * (1 + 1e-9) + 1
-            low = np.where(mine, -np.inf, score - slack)
-            if len(ids) > k:
-                members = (score + slack >= -np.partition(-low, k - 1, axis=1)[:, k - 1 : k]) & ~mine
-            if members.sum() <= 4 * k * len(queries):
+        self.length = np.sqrt((vectors.astype(float) ** 2).sum(axis=1))
+
+    def possible(self, queries: np.ndarray, least: np.ndarray) -> tuple[np.ndarray, int]:
+        """Which vectors (rows) may score ``least`` or more with each query (column), and the levels that it took to tell."""
+        lengths = np.sqrt((queries.astype(float) ** 2).sum(axis=1))
+        weights = np.ascontiguousarray(queries.T, np.float32)
+        score = np.zeros((len(self.vectors), len(queries)), np.float32)
+        rest, left = self.length, np.count_nonzero(self.vectors)
+        for done in range(len(self.levels) + 1):
+            slack = (rest + self.length * _ROUNDING)[:, None] * lengths + 1
+            members = score + slack >= least
+            if done == len(self.levels) or EXACT_COST * np.count_nonzero(members) * queries.shape[1] <= left * len(queries):
                 break
-        found = []
-        for q, row in enumerate(members):
-            at = np.flatnonzero(row)
-            exact = self.vectors[at] @ queries[q]
-            best = np.lexsort((ids[at], -exact))[:k]
-            found.append((at[best], exact[best]))
-        return found
-
-
-def _search_block(k: int):
-    def search(left: pa.Table, right: pa.Table) -> pa.Table:
-        out = {"query_id": [np.zeros(0, np.int64)], "vec_id": [np.zeros(0, np.int64)], "score": [np.zeros(0, np.int64)]}
+            segments, rest, left = self.levels[done]
+            for dimension, at, component in segments:
+                score[at] += component[:, None] * weights[dimension]
+        return members, done
+
+
+def search(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, own: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each query's number with the ids and exact scores of its ``k`` best vectors, its ``own`` id left out; ties go to small ids."""
+    cuts = [0, *range(FIRST_VECTORS, len(ids), BLOCK_VECTORS), len(ids)]
+    best = [(np.zeros(0, np.int64), np.zeros(0, np.int64))] * len(queries)
+    least = np.full(len(queries), -np.inf)
+    for a, b in zip(cuts, cuts[1:], strict=False):
+        index = ImpactIndex(vectors[a:b])
+        for start in range(0, len(queries), BLOCK_QUERIES):
+            part = slice(start, start + BLOCK_QUERIES)
+            members, _ = index.possible(queries[part], least[part])
+            for q, column in enumerate(members.T, start):
+                at = np.flatnonzero(column & (ids[a:b] != own[q]))
+                found = np.r_[best[q][0], ids[a:b][at]], np.r_[best[q][1], index.vectors[at] @ queries[q]]
+                order = np.lexsort((found[0], -found[1]))[:k]
+                best[q] = found[0][order], found[1][order]
+                if len(order) == k:
+                    least[q] = best[q][1][-1]
+    for q, (found, score) in enumerate(best):
+        yield q, found, score
+
+
+def _search_tile(k: int):
+    def tile(left: pa.Table, right: pa.Table) -> pa.Table:
+        out = [(np.zeros(0, np.int64),) * 3]
         if len(left) and len(right):
             width = max(pc.max(pc.list_value_length(t["parts"])).as_py() for t in (left, right))
-            ids, own = right["vec_id"].to_numpy(), left["vec_id"].to_numpy()
-            queries = _matrix(left["parts"], width)
-            for q, (at, score) in zip(own, ImpactIndex(_matrix(right["parts"], width)).search(queries, own, ids, k), strict=True):
-                out["query_id"].append(np.full(len(at), q))
-                out["vec_id"].append(ids[at])
-                out["score"].append(score)
-        return pa.table({name: np.concatenate(x).astype(np.int64) for name, x in out.items()})
+            own = left["vec_id"].to_numpy()
+            for q, ids, score in search(matrix(right["parts"], width), right["vec_id"].to_numpy(), matrix(left["parts"], width), own, k):
+                out.append((np.full(len(ids), own[q]), ids, score))
+        return pa.table({name: np.concatenate(x) for name, x in zip(("query_id", "vec_id", "score"), zip(*out, strict=True), strict=True)})
 
-    return search
+    return tile
 
 
 def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
@@ -97,22 +113,13 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFra
     ``vec_id`` and ``score``, ties to the smaller id.  Rows without an id, and
     vectors that are null or hold a null or non-finite component, take no part.
     A vector shorter than another counts as ending in zeros.  Rows that repeat
-    an id count once, with the smallest of their vectors.
+    an id count once, with the smallest of their vectors.  Other columns are ignored.
     """
-    part = F.transform("embedding", lambda x: F.floor(x.cast("double") * SCALE).cast("long"))
-    sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = vectors.filter(F.col("vec_id").isNotNull() & sound).groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min(part).alias("parts"))
-    queries = rows.filter(is_query)
-    blocks = max(1, math.ceil(vectors.count() / BLOCK_VECTORS))
-    groups = max(1, math.ceil(queries.count() / BLOCK_QUERIES))
-
-    def dealt(df: DataFrame, own: str, n: int, other: str, m: int) -> DataFrame:
-        """Rows in ``n`` parts, each sent to all ``m`` parts of the other side."""
-        return df.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(m - 1))))
-
-    left = dealt(queries, "group", groups, "block", blocks).groupBy("block", "group")
-    right = dealt(rows, "block", blocks, "group", groups).groupBy("block", "group")
-    found = left.cogroup(right).applyInArrow(_search_block(k), "query_id long, vec_id long, score long")
+    run = scratch_folder(vectors.sparkSession, "nearest-vectors")
+    sound = vectors.filter(F.col("vec_id").isNotNull() & is_sound("embedding"))
+    rows = sound.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min(integer_parts("embedding", SCALE)).alias("parts"))
+    rows = materialize(rows, f"{run}/vectors")
+    found = over_tiles(rows.filter(is_query), rows, _search_tile(k), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

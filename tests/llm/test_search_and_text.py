@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cityzones.llm.edit_fingerprints import edit_report, fingerprints, linked_fingerprints, with_alike
-from cityzones.llm.impact_search import nearest_vectors
+from cityzones.llm.impact_search import LEVELS, ImpactIndex, nearest_vectors, search
 from cityzones.llm.main_text import extract_main_text, main_text, minimum_cut
 from cityzones.llm.mixing import mix_sources, poisson_steps
 from cityzones.llm.pieces import decode_texts, encode_texts
@@ -34,6 +34,24 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert nearest_vectors(table.filter("vec_id = 0"), F.col("vec_id") == 0).count() == 0
 
 
+def test_search_over_several_blocks_stops_early_and_equals_brute_force():
+    rng = np.random.default_rng(4)
+    vectors = np.floor(32 * rng.normal(size=(9500, 64))).astype(np.int64)
+    vectors[9000:9200] = vectors[:200]  # ties across blocks
+    ids = rng.permutation(20_000)[:9500]
+    own = ids[:700]
+    scores = vectors[:700] @ vectors.T
+    found = list(search(vectors, ids, vectors[:700], own, 5))
+    assert [q for q, _, _ in found] == list(range(700))
+    for q, best, score in found:
+        order = [j for j in np.lexsort((ids, -scores[q]))[:6] if ids[j] != own[q]][:5]
+        assert (best.tolist(), score.tolist()) == (ids[order].tolist(), scores[q][order].tolist())
+    least = np.array([s[-1] for _, _, s in found])
+    members, levels = ImpactIndex(vectors[4000:8000]).possible(vectors[:700], least)
+    assert levels < LEVELS and members.mean() < 0.2
+    assert members[scores[:, 4000:8000].T >= least].all()
+
+
 def test_edit_report_follows_the_id_order(spark):
     draw = random.Random(6)
     rows = [(k * k - 50, "".join(draw.choice("abcdé 🙂\n") for _ in range(draw.choice([0, 1, 5, 400, 3000])))) for k in range(150)] + [(10**12, None)]
