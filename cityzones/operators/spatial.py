@@ -203,10 +203,10 @@ def touching_cell_pairs(cells: DataFrame) -> DataFrame:
     found = j.select("cell_id", "other_id", ix.alias("ix"), iy.alias("iy")).filter(
         (F.col("ix") >= 0) & (F.col("iy") >= 0)
     )
-    swapped = found.select(
-        F.col("other_id").alias("cell_id"), F.col("cell_id").alias("other_id"), "ix", "iy"
-    )
-    return found.unionByName(swapped).distinct()
+    # Both directions come from one pass over the join.
+    swapped = F.struct(F.col("other_id").alias("cell_id"), F.col("cell_id").alias("other_id"))
+    ways = F.explode(F.array(F.struct("cell_id", "other_id"), swapped)).alias("way")
+    return found.select(ways, "ix", "iy").select("way.*", "ix", "iy").distinct()
 
 
 def _box_distance(x: Column, y: Column, w: Column, e: Column, s: Column, n: Column) -> Column:

@@ -1,14 +1,15 @@
-"""Loading jobs: the activity feed as a date-partitioned table."""
+"""Loading jobs: the activity feed as a date-partitioned table, and zones that follow its arrivals."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cityzones.functions.calendar import DEFAULT_TZ, local_epoch_seconds, seconds_to_date
 from cityzones.plans import inputs
 from cityzones.schemas import ACTIVITY_SCHEMA
+from cityzones.sources.files import list_names, path_exists
 from cityzones.sources.upsert import read_table, replace_table
 
 PARTITIONED_ACTIVITY_SCHEMA = T.StructType(ACTIVITY_SCHEMA.fields + [T.StructField("date_activity", T.DateType())])
@@ -33,6 +34,7 @@ def activity_partitioned_write(
 
 
 DAILY_SUMS_KEYS = ["square_id", "date_activity"]
+DAILY_SUMS = ["sum_activity", "work_sum", "off_sum", "rows", "call_code_it", "call_code_not_it"]
 # Stored monthly measures of one month (the month is the partition folder).
 MONTHLY_SUMS_SCHEMA = (
     "square_id bigint, avg_call_code_it double, avg_call_code_not_it double, "
@@ -40,9 +42,12 @@ MONTHLY_SUMS_SCHEMA = (
 )
 
 
-def daily_sums(calendar: DataFrame) -> DataFrame:
-    """Additive per-(square, local day) sums: merging two batches is adding their sums."""
-    return calendar.groupBy(*DAILY_SUMS_KEYS).agg(
+def daily_sums(calendar: DataFrame, *within: Column) -> DataFrame:
+    """Additive per-(square, local day) sums: merging two batches is adding their sums.
+
+    ``within`` are further keys that divide a day, such as the hour.
+    """
+    return calendar.groupBy(*DAILY_SUMS_KEYS, *within).agg(
         F.sum("activity").alias("sum_activity"),
         F.sum(F.when(F.col("is_work"), F.col("activity")).otherwise(F.lit(0.0))).alias("work_sum"),
         F.sum(F.when(~F.col("is_work"), F.col("activity")).otherwise(F.lit(0.0))).alias("off_sum"),
@@ -52,7 +57,8 @@ def daily_sums(calendar: DataFrame) -> DataFrame:
     )
 
 
-def _daily_from_sums(sums: DataFrame) -> DataFrame:
+def daily_from_sums(sums: DataFrame) -> DataFrame:
+    """Daily profiles from the sums of whole days."""
     return sums.select(
         "square_id",
         F.date_format("date_activity", "yyyy-MM").alias("month"),
@@ -102,7 +108,6 @@ def merge_activity_batch(
     """
     from cityzones.operators.profiles import activity_calendar
     from cityzones.operators.zoning import zones_from_monthly
-    from cityzones.sources.files import path_exists
     from cityzones.sources.upsert import read_table, upsert
 
     ledger_path = f"{state_dir}/ledger"
@@ -125,16 +130,15 @@ def merge_activity_batch(
     # The months this batch touches: bounded by the batch's time span.
     touched = sorted(r[0] for r in sums.select("month").distinct().collect())
     if touched:
-        measures = ("sum_activity", "work_sum", "off_sum", "rows", "call_code_it", "call_code_not_it")
         old = [f"{state_dir}/daily/seq={current[m]}/month={m}" for m in touched if m in current]
         merged = sums
         if old:
             previous = spark.read.schema(sums.drop("month").schema).parquet(*old)
             previous = previous.withColumn("month", F.date_format("date_activity", "yyyy-MM"))
             merged = previous.unionByName(sums)
-        merged = merged.groupBy(*DAILY_SUMS_KEYS, "month").agg(*[F.sum(c).alias(c) for c in measures])
+        merged = merged.groupBy(*DAILY_SUMS_KEYS, "month").agg(*[F.sum(c).alias(c) for c in DAILY_SUMS])
         merged.write.mode("overwrite").partitionBy("month").parquet(f"{state_dir}/daily/seq={seq}")
-        daily = _daily_from_sums(spark.read.schema(merged.drop("month").schema).parquet(
+        daily = daily_from_sums(spark.read.schema(merged.drop("month").schema).parquet(
             *[f"{state_dir}/daily/seq={seq}/month={m}" for m in touched]
         ))
         monthly_new = _monthly_sums(daily)
@@ -155,3 +159,34 @@ def merge_activity_batch(
     rows = [(batch_id, m, seq) for m in touched] or [(batch_id, None, seq)]
     spark.createDataFrame(rows, ledger_schema).coalesce(1).write.mode("append").parquet(ledger_path)
     return stored_zones()
+
+
+def file_arrivals(spark: SparkSession, activity: DataFrame) -> list[tuple[str, DataFrame]]:
+    """The files behind ``activity`` as named arrivals.
+
+    A name holds the file's path, length and time of change, so a file that was
+    replaced is another arrival.
+    """
+    files = activity.inputFiles()
+    if not files:
+        return []
+    # Lists the files only; their content is not read.
+    listed = spark.read.format("binaryFile").load(files).select("path", "length", F.unix_millis("modificationTime")).collect()
+    return [(f"{file} {length} {changed}", spark.read.schema(activity.schema).parquet(file)) for file, length, changed in sorted(map(tuple, listed))]
+
+
+def merge_arrivals(spark: SparkSession, arrivals: list[tuple[str, DataFrame]], root: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Merge those named ``arrivals`` that the state under ``root`` lacks; returns the stored zones.
+
+    Sums can't be taken back.  When an arrival that was merged is no longer among
+    those given, because its file has changed or is gone, all are merged into a
+    new state folder.
+    """
+    number = max([int(x.removeprefix("state-")) for x in list_names(spark, root) if x.startswith("state-")], default=1)
+    ledger = f"{root}/state-{number}/ledger"
+    if path_exists(spark, ledger):
+        merged = spark.read.schema("batch_id string").parquet(ledger)
+        number += not merged.filter(~F.col("batch_id").isin([name for name, _ in arrivals])).isEmpty()
+    for name, batch in arrivals or [("none", spark.createDataFrame([], ACTIVITY_SCHEMA))]:
+        zones = merge_activity_batch(spark, batch, f"{root}/state-{number}", name, tz)
+    return zones

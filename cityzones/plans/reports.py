@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cityzones.operators import outlines as O
+from cityzones.operators import profiles as P
 from cityzones.operators import reports as R
 from cityzones.operators import sensors as S
 from cityzones.operators import zoning as Z
 from cityzones.operators.grid import CORNER_COLUMNS
 from cityzones.operators.spatial import sensors_in_cells, touching_cell_pairs
 from cityzones.plans import inputs
+from cityzones.plans.loads import DAILY_SUMS, DAILY_SUMS_KEYS, daily_from_sums, daily_sums
 from cityzones.sources.intermediate import materialize, scratch_folder
 from cityzones.sources.sinks import read_tsv, write_geojson_per_group, write_tsv
 
@@ -138,8 +141,11 @@ def squares_without_cell(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_hourly_rhythm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean activity per square-day by local hour for each zone and month."""
-    cal = inputs.calendar(spark, data_dir)
-    return R.zone_hourly_rhythm(cal, Z.monthly_zones(cal))
+    hourly = daily_sums(inputs.calendar(spark, data_dir), F.hour("datetime").alias("hour"))
+    # Stored, so that the zones and the rhythm come from one pass over the feed.
+    hourly = materialize(hourly, scratch_folder(spark, "zone_hourly_rhythm"))
+    daily = daily_from_sums(hourly.groupBy(*DAILY_SUMS_KEYS).agg(*[F.sum(c).alias(c) for c in DAILY_SUMS]))
+    return R.zone_hourly_rhythm(hourly, Z.zones_from_monthly(P.monthly_profile(daily)))
 
 
 def sensor_coverage_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:

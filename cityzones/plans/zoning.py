@@ -12,6 +12,7 @@ from cityzones.operators import zoning as Z
 from cityzones.operators.reports import zone_districts as districts_of
 from cityzones.operators.spatial import touching_cell_pairs
 from cityzones.plans import inputs
+from cityzones.sources.intermediate import materialize, scratch_folder
 from cityzones.sources.sinks import read_tsv, write_tsv
 
 ZONES_SCHEMA = T.StructType(
@@ -105,8 +106,12 @@ def zones_sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
     The daily profiles come from the DataFrame operators; the monthly
     profiles and the zone rule are plain SQL over them, so analysts can read,
     change and rerun the monthly zoning in SQL.  Returns ``SELECT * FROM zones``.
+
+    The daily profiles are stored first, so the views read them and not the
+    activity feed.  They last until ``remove_intermediates`` is called.
     """
-    P.daily_profile(inputs.calendar(spark, data_dir)).createOrReplaceTempView("depend_activities")
+    daily = P.daily_profile(inputs.calendar(spark, data_dir))
+    materialize(daily, scratch_folder(spark, "zones_sql_views")).createOrReplaceTempView("depend_activities")
     for name in ("avg_activities", "zones"):
         spark.sql((_SQL_DIR / f"view_{name}.sql").read_text()).createOrReplaceTempView(name)
     return spark.table("zones")

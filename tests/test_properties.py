@@ -232,6 +232,7 @@ def _formatted_plan(spark, df) -> str:
         zoning.zone_changes,
         zoning.slot_zones,
         zoning.slot_zones_literal,
+        zoning.zones_sql_views,
         activity.month_over_month_activity,
         activity.neighbour_activity,
         activity.heavy_hitter_squares,
