@@ -79,21 +79,27 @@ def class_prior(good: np.ndarray, mixed: np.ndarray) -> float:
     """The share of good texts among the mixed ones.
 
     A classifier learns to tell halves of the two samples apart and ranks the
-    other halves.  Above a mark that no bad text reaches, the mixed texts are
-    good ones, so there are as many as their share says.  With bad texts above
-    the mark there are more; the least over several marks, each with its standard
-    error on top, is the estimate.
+    other halves; then the halves change places.  Above a mark that no bad text
+    reaches, the mixed texts are good ones, so there are as many as their share
+    says; bad texts above the mark raise that figure.  A high mark lets few bad
+    texts through but leaves few texts to count.  The estimate is taken at the mark
+    where the figure with three standard errors on top is least.
     """
-    a, b = good[::2], mixed[::2]
-    x = np.vstack([a, b])
-    y = np.r_[np.ones(len(a)), np.zeros(len(b))]
-    weight = np.where(y == 1, 0.5 / len(a), 0.5 / len(b))
-    theta = _descend(lambda t: -((weight * (y - _sigmoid(x @ t))) @ x), x.shape[1])
-    ranks, others = good[1::2] @ theta, np.sort(mixed[1::2] @ theta)
-    above = np.arange(0.2, 0.91, 0.1)
-    reached = 1 - np.searchsorted(others, np.quantile(ranks, 1 - above)) / len(others)
-    error = np.sqrt(reached * (1 - reached) / len(others) + reached**2 * (1 - above) / above / len(ranks))
-    return float(np.clip(((reached + error) / above).min(), 0.05, 0.98))
+    above = np.r_[np.arange(0.5, 0.91, 0.1), 0.95, 0.98]  # shares of the good texts over each mark
+    shares, errors = [], []
+    for k in (0, 1):
+        a, b = good[k::2], mixed[k::2]
+        x = np.vstack([a, b])
+        y = np.r_[np.ones(len(a)), np.zeros(len(b))]
+        weight = np.where(y == 1, 0.5 / len(a), 0.5 / len(b))
+        theta = _descend(lambda t, x=x, y=y, weight=weight: -((weight * (y - _sigmoid(x @ t))) @ x), x.shape[1])
+        ranks, others = good[1 - k :: 2] @ theta, np.sort(mixed[1 - k :: 2] @ theta)
+        reached = 1 - np.searchsorted(others, np.quantile(ranks, 1 - above)) / len(others)
+        error = np.sqrt(reached * (1 - reached) / len(others) + reached**2 * (1 - above) / above / len(ranks))
+        shares.append(reached / above)
+        errors.append(error / above)
+    share, error = np.mean(shares, axis=0), np.sqrt(np.mean(np.square(errors), axis=0) / 2)
+    return float(np.clip(share[np.argmin(share + 3 * error)], 0.05, 0.98))
 
 
 def fit(good: np.ndarray, mixed: np.ndarray) -> QualityModel:

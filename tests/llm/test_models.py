@@ -61,10 +61,11 @@ def test_models_tell_unseen_texts_apart(spark):
 
 def test_class_prior_of_a_known_mixture():
     rng = np.random.default_rng(2)
-    good, bad = rng.normal(2, 1, (4000, 1)), rng.normal(-2, 1, (1200, 1))
     add = np.ones((4000, 1))
-    mixed = np.vstack([rng.normal(2, 1, (2800, 1)), bad])
-    assert abs(quality.class_prior(np.hstack([good, add]), np.hstack([rng.permutation(mixed), add])) - 0.7) < 0.1
+    for share in (0.3, 0.7, 0.9):
+        n = round(4000 * share)
+        good, mixed = rng.normal(2, 1, (4000, 1)), np.vstack([rng.normal(2, 1, (n, 1)), rng.normal(-2, 1, (4000 - n, 1))])
+        assert abs(quality.class_prior(np.hstack([good, add]), np.hstack([rng.permutation(mixed), add])) - share) < 0.03
 
 
 def test_odd_rows_have_scores(spark):
