@@ -34,10 +34,10 @@ def pollution_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     # Stored, since the zones and the hourly totals both need it: the feed is read once.
     daily = materialize(P.daily_profile(inputs.calendar(spark, data_dir), also=[A.activity_by_hour()]), scratch_folder(spark, "exposure") + "/daily")
     legend = inputs.legend(spark, data_dir)
-    # By hour, so that each hour meets the cells and is added up in one place.
-    stations = A.station_levels(legend, A.hourly_station_values(inputs.readings(spark, data_dir)), "hour").repartition("hour")
+    stations = A.station_levels(legend, A.hourly_station_values(inputs.readings(spark, data_dir)), "hour").withColumn("date_activity", F.to_date("hour"))
     cells = _boxes(spark, data_dir).join(daily.select(F.col("square_id").alias("cell_id")).distinct(), "cell_id", "left_semi")
-    levels = A.estimated_levels(stations, A.cells_in_reach(cells, sensor_positions(legend)), "hour")
+    pairs = A.cells_in_reach(cells, sensor_positions(legend))
+    levels = A.estimated_levels(stations, pairs, "date_activity", F.hour("hour"), 24, ["estimate"])
     return A.pollution_exposure(daily, zones_from_monthly(P.monthly_profile(daily)), levels)
 
 
