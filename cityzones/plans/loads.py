@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,6 +12,7 @@ from cityzones.functions.calendar import DEFAULT_TZ, local_epoch_seconds, second
 from cityzones.plans import inputs
 from cityzones.schemas import ACTIVITY_SCHEMA
 from cityzones.sources.files import list_names, path_exists
+from cityzones.sources.intermediate import materialize, scratch_folder
 from cityzones.sources.upsert import read_table, replace_table
 
 PARTITIONED_ACTIVITY_SCHEMA = T.StructType(ACTIVITY_SCHEMA.fields + [T.StructField("date_activity", T.DateType())])
@@ -84,8 +87,17 @@ def _monthly_sums(daily: DataFrame) -> DataFrame:
     )
 
 
+ZONE_COLUMNS = ["square_id", "month", "activity", "zone"]
+
+
+def stored_zones(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The zones that ``merge_activity_batch`` has stored under ``state_dir``."""
+    schema = T.StructType.fromDDL("square_id bigint, month string, activity double, zone string")
+    return read_table(spark, f"{state_dir}/zones", schema).select(*ZONE_COLUMNS)
+
+
 def merge_activity_batch(
-    spark: SparkSession, batch: DataFrame, state_dir: str, batch_id: str, tz: str = DEFAULT_TZ
+    spark: SparkSession, batch: DataFrame, state_dir: str, batch_id: str | Sequence[str], tz: str = DEFAULT_TZ
 ) -> DataFrame:
     """Merge one batch of newly arrived activity into the stored zones table.
 
@@ -104,29 +116,31 @@ def merge_activity_batch(
     only new or changed zone rows are upserted.  The ledger rows are written
     last and are the commit point: a batch id already in the ledger is
     skipped, and a run stopped earlier is redone from the committed versions,
-    so no activity is counted twice.  Returns the stored zones table.
+    so no activity is counted twice.  A batch of several arrivals has the ids of
+    all of them, and none or all may be in the ledger.  Returns the stored zones table.
     """
     from cityzones.operators.profiles import activity_calendar
     from cityzones.operators.zoning import zones_from_monthly
-    from cityzones.sources.upsert import read_table, upsert
+    from cityzones.sources.upsert import upsert
 
     ledger_path = f"{state_dir}/ledger"
     zones_path = f"{state_dir}/zones"
-    zone_cols = ["square_id", "month", "activity", "zone"]
     ledger_schema = "batch_id string, month string, seq int"
 
-    def stored_zones() -> DataFrame:
-        schema = T.StructType.fromDDL("square_id bigint, month string, activity double, zone string")
-        return read_table(spark, zones_path, schema).select(*zone_cols)
-
     ledger = spark.read.schema(ledger_schema).parquet(ledger_path) if path_exists(spark, ledger_path) else None
-    if ledger is not None and ledger.filter(F.col("batch_id") == batch_id).limit(1).count() > 0:
-        return stored_zones()
+    ids = [batch_id] if isinstance(batch_id, str) else sorted(set(batch_id))
+    known = 0 if ledger is None else ledger.filter(F.col("batch_id").isin(ids)).select("batch_id").distinct().count()
+    if known == len(ids):
+        return stored_zones(spark, state_dir)
+    if known:
+        raise ValueError(f"{known} of the {len(ids)} arrivals of this batch have been merged before")
     seq = 1 if ledger is None else int(ledger.agg(F.max("seq")).first()[0]) + 1
     current = {} if ledger is None else {
         r[0]: r[1] for r in ledger.filter(F.col("month").isNotNull()).groupBy("month").agg(F.max("seq")).collect()
     }
     sums = daily_sums(activity_calendar(batch, tz)).withColumn("month", F.date_format("date_activity", "yyyy-MM"))
+    # Stored, since the months are needed first: the batch is read once.
+    sums = materialize(sums, scratch_folder(spark, "activity-batch") + "/sums")
     # The months this batch touches: bounded by the batch's time span.
     touched = sorted(r[0] for r in sums.select("month").distinct().collect())
     if touched:
@@ -154,29 +168,35 @@ def merge_activity_batch(
             monthly = monthly.unionByName(p)
         threshold = monthly.agg((F.sum("gap_sum") / F.sum("days")).alias("avg_all")).scalar()
         zones = zones_from_monthly(monthly.withColumn("avg_all", threshold))
-        changed = zones.select(*zone_cols).join(stored_zones(), zone_cols, "left_anti")
+        changed = zones.select(*ZONE_COLUMNS).join(stored_zones(spark, state_dir), ZONE_COLUMNS, "left_anti")
         upsert(changed, zones_path, ["square_id", "month"], "month")
-    rows = [(batch_id, m, seq) for m in touched] or [(batch_id, None, seq)]
+    rows = [(ids[0], m, seq) for m in touched] + [(x, None, seq) for x in ids]
     spark.createDataFrame(rows, ledger_schema).coalesce(1).write.mode("append").parquet(ledger_path)
-    return stored_zones()
+    return stored_zones(spark, state_dir)
 
 
-def file_arrivals(spark: SparkSession, activity: DataFrame) -> list[tuple[str, DataFrame]]:
-    """The files behind ``activity`` as named arrivals.
+def file_arrivals(spark: SparkSession, activity: DataFrame) -> list[tuple[list[str], DataFrame]]:
+    """The files behind ``activity`` as one batch: their names as arrivals, and their rows with the name as ``arrival``.
 
     A name holds the file's path, length and time of change, so a file that was
-    replaced is another arrival.
+    replaced is another arrival.  Without files there is no batch.
     """
     files = activity.inputFiles()
     if not files:
         return []
+    changed = F.unix_millis("_metadata.file_modification_time").cast("string")
+    name = F.concat_ws(" ", "_metadata.file_path", F.col("_metadata.file_size").cast("string"), changed).alias("arrival")
     # Lists the files only; their content is not read.
-    listed = spark.read.format("binaryFile").load(files).select("path", "length", F.unix_millis("modificationTime")).collect()
-    return [(f"{file} {length} {changed}", spark.read.schema(activity.schema).parquet(file)) for file, length, changed in sorted(map(tuple, listed))]
+    names = [r[0] for r in spark.read.format("binaryFile").load(files).select(name).collect()]
+    return [(names, spark.read.schema(activity.schema).parquet(*files).select("*", name))]
+
 
+def merge_arrivals(spark: SparkSession, batches: list[tuple[list[str], DataFrame]], root: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Merge those arrivals that the state under ``root`` lacks; returns the stored zones.
 
-def merge_arrivals(spark: SparkSession, arrivals: list[tuple[str, DataFrame]], root: str, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Merge those named ``arrivals`` that the state under ``root`` lacks; returns the stored zones.
+    Each of the ``batches`` has the names of its arrivals, and rows with the name of
+    theirs as ``arrival``.  Batches are merged in order, and all new arrivals of a batch
+    at once, so the work follows the rows and not the number of files.
 
     Sums can't be taken back.  When an arrival that was merged is no longer among
     those given, because its file has changed or is gone, all are merged into a
@@ -184,9 +204,12 @@ def merge_arrivals(spark: SparkSession, arrivals: list[tuple[str, DataFrame]], r
     """
     number = max([int(x.removeprefix("state-")) for x in list_names(spark, root) if x.startswith("state-")], default=1)
     ledger = f"{root}/state-{number}/ledger"
-    if path_exists(spark, ledger):
-        merged = spark.read.schema("batch_id string").parquet(ledger)
-        number += not merged.filter(~F.col("batch_id").isin([name for name, _ in arrivals])).isEmpty()
-    for name, batch in arrivals or [("none", spark.createDataFrame([], ACTIVITY_SCHEMA))]:
-        zones = merge_activity_batch(spark, batch, f"{root}/state-{number}", name, tz)
-    return zones
+    merged = {r[0] for r in spark.read.schema("batch_id string").parquet(ledger).distinct().collect()} if path_exists(spark, ledger) else set()
+    if merged - {name for names, _ in batches for name in names}:
+        number, merged = number + 1, set()
+    state = f"{root}/state-{number}"
+    for names, rows in batches:
+        if new := sorted(set(names) - merged):
+            rows = rows if merged.isdisjoint(names) else rows.filter(F.col("arrival").isin(new))
+            merge_activity_batch(spark, rows, state, new, tz)
+    return stored_zones(spark, state)

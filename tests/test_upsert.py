@@ -46,3 +46,21 @@ def test_stored_zones_follow_the_files_of_the_feed(spark, data_root, scratch_dir
     assert_same_rows(stored_zones(), whole_table(), "replaced files")
     assert_same_rows(stored_zones(), whole_table(), "the same files again")
     assert merge_arrivals(spark, [], f"{scratch_dir}/none").count() == 0
+
+
+def test_files_that_came_together_are_merged_at_once(spark, data_root, scratch_dir):
+    activity = spark.read.parquet(str(data_root / "sf0.001" / "cell_activity.parquet"))
+    feed, state = f"{scratch_dir}/cell_activity.parquet", f"{scratch_dir}/state"
+
+    def merges() -> int:
+        merge_arrivals(spark, file_arrivals(spark, spark.read.parquet(feed)), state)
+        return spark.read.parquet(f"{state}/state-1/ledger").agg(F.max("seq")).first()[0]
+
+    activity.repartition(6).write.parquet(feed)
+    assert merges() == 1
+    activity.repartition(3).write.mode("append").parquet(feed)
+    assert merges() == 2
+    assert merges() == 2
+    found = merge_arrivals(spark, file_arrivals(spark, spark.read.parquet(feed)), state).collect()
+    expected = zoning.monthly_zones(spark, scratch_dir, output_dir=f"{scratch_dir}/batch").collect()
+    assert_same_rows([tuple(r) for r in found], [tuple(r) for r in expected], "nine files in two merges")
