document_simhashes: group near fingerprints by 15 keys each, not 64

Symptom: The search for near-duplicate documents shuffled as much data as it read.
Evidence: On 0.51 GB of documents 235,975 fingerprints became 15.1 million keyed rows, moved once to count crowded keys (171 MB) and once to compare (322 MB), each row with its key beside the fingerprint.
Fix: A key now leaves out a third of a segment instead of one bit, so 15 keys find the same pairs, and the key is computed from the fingerprint on both sides of the shuffle. Crowded keys fall back to the narrower ones first.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 462 -> 348 s, shuffle 0.72 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 973 -> 94 MB; at 6 GB of input CPU 2808 -> 1805 s, shuffle 7.21 -> 0.97 GB, spill 3.66 -> 0.00 GB, read 6.34 -> 6.34 GB, longest task 53 -> 37 s, peak JVM execution memory of a task 973 -> 336 MB; with hot keys, at 0.6 GB of input CPU 385 -> 302 s, shuffle 0.58 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 336 -> 84 MB.

@@ -9,30 +9,32 @@ bits of two linked fingerprints: from at least one segment on, every chain of
 1, 2, ... 5 segments stays within its share of the four bits (0, 1, 2, 3 and 4).
 
 1. Equal fingerprints are one class.
-2. A key for each segment and each bit of the segment after it, which the key leaves
+2. A key for each segment and each third of the segment after it, which the key leaves
    out, brings together all fingerprints whose chains of one and two segments are
-   within their budgets.
+   within their budgets: one differing bit lies in one third.
 3. Pairs that share a key go through the longer chains, and only those that pass
    through the full comparison.  Among many fingerprints with one key, those that
    are already linked aren't compared again.
 
 Keys that over ``CROWD`` fingerprints share are left out.  Their fingerprints take
-all numbers within two bits as keys instead: two fingerprints share such a number
-exactly if they differ in four bits at most, and no number has over 2,081 of them.
+narrower keys instead, which leave out one bit and not a third of the segment.  Where
+even those are crowded, the keys are all numbers within two bits: two fingerprints share
+such a number exactly if they differ in four bits at most, and no number has over 2,081
+of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityzones.llm.text import mix
 from cityzones.operators.graph import connected_components
 from cityzones.sources.intermediate import materialize, scratch_folder
 
@@ -48,8 +50,8 @@ _PLAIN = bytes(32 if k in range(9, 14) else k + 32 if 65 <= k <= 90 else k for k
 _BITS = np.uint64(1) << np.arange(64, dtype=np.uint64)
 _CUTS = (0, 13, 26, 39, 52, 64)
 _SEGMENTS = [np.bitwise_or.reduce(_BITS[a:b]) for a, b in zip(_CUTS, _CUTS[1:], strict=False)]
-#: For each key, the segment its chain starts with and the bits it covers.
-_KEYS = [(k, _SEGMENTS[k] | _SEGMENTS[(k + 1) % 5] & ~bit) for k in range(5) for bit in _BITS if bit & _SEGMENTS[(k + 1) % 5]]
+#: The parts of a segment of which a key leaves one out: thirds, and single bits for crowds.
+_PARTS = (3, 13)
 #: Chains of three and four segments from each segment on; that of all five is the full comparison.
 _CHAINS = {n: np.array([np.bitwise_or.reduce([_SEGMENTS[(k + j) % 5] for j in range(n)]) for k in range(5)]) for n in (3, 4)}
 _NEARBY = np.array([0, *_BITS, *(a | b for a, b in combinations(_BITS, 2))], np.uint64)
@@ -81,17 +83,24 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(codes.view(np.int64))], ["doc_id", "fingerprint"])
 
 
-def _keyed(keys: list[tuple[int, np.uint64]]):
-    """Rows of ``fingerprint`` under each of their keys, with the segment that the chain starts with."""
+def keyed(codes: DataFrame, parts: int) -> DataFrame:
+    """Rows of ``fingerprint`` under each of their keys: the segment that the chain starts with, and the bits ``covered``.
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            code = batch["fingerprint"].to_numpy().view(np.uint64)
-            for n, (first, covered) in enumerate(keys):
-                key = mix((code & covered) ^ mix(np.array([n], np.uint64)))
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (key.view(np.int64), np.full(len(code), first, np.int8), code.view(np.int64))], ["key", "first", "fingerprint"])
+    A key covers one segment and the next one but for one of its ``parts``.
+    """
+    keys = []
+    for first, own in enumerate(_SEGMENTS):
+        after = _SEGMENTS[(first + 1) % 5]
+        for part in np.array_split(_BITS[_BITS & after > 0], parts):
+            if len(part):
+                covered = int((own | after & ~np.bitwise_or.reduce(part)).view(np.int64))
+                keys.append(F.struct(F.lit(first).cast("byte").alias("first"), F.lit(covered).cast("long").alias("covered")))
+    return codes.select("fingerprint", F.inline(F.array(*keys)))
 
-    return rows
+
+def _key() -> Column:
+    """The key of a row of ``keyed``; computed where it is needed, as it would double what a shuffle moves."""
+    return F.xxhash64("covered", F.col("fingerprint").bitwiseAND(F.col("covered")))
 
 
 def _nearby(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,15 +180,19 @@ def fingerprint_links(codes: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Links ``src``, ``dst`` that join all distinct ``fingerprint`` rows which chains of near ones connect."""
     run = scratch_folder(codes.sparkSession, "simhash-links")
     row, pair = "key long, first byte, fingerprint long", "src long, dst long"
-    keyed = codes.mapInArrow(_keyed(_KEYS), row)
-    # Stored, so that Spark knows its size: it holds one row for each ``crowd`` rows at most.
-    crowded = materialize(keyed.groupBy("key").agg(F.count("*").alias("n")).filter(F.col("n") > crowd).select("key"), f"{run}/crowded")
-    sorted_ = keyed.join(crowded, "key", "left_anti").repartition("key").sortWithinPartitions("key")
-    found = sorted_.mapInArrow(_links(True), pair)
-    if not crowded.isEmpty():
-        inside = keyed.join(crowded, "key", "left_semi").select("fingerprint").distinct()
-        found = found.unionByName(inside.mapInArrow(_nearby, row).repartition("key").sortWithinPartitions("key").mapInArrow(_links(False), pair))
-    return found.distinct()
+    found = []
+    for parts in _PARTS:
+        rows = keyed(codes, parts)
+        # Stored, so that Spark knows its size: it holds one row for each ``crowd`` rows at most.
+        crowded = materialize(rows.groupBy(_key().alias("key")).agg(F.count("*").alias("n")).filter(F.col("n") > crowd).select("key"), f"{run}/crowded-{parts}")
+        sorted_ = rows.join(crowded, _key() == F.col("key"), "left_anti").repartition(_key()).sortWithinPartitions(_key())
+        found.append(sorted_.select(_key().alias("key"), "first", "fingerprint").mapInArrow(_links(True), pair))
+        if crowded.isEmpty():
+            break
+        codes = materialize(rows.join(crowded, _key() == F.col("key"), "left_semi").select("fingerprint").distinct(), f"{run}/inside-{parts}")
+    else:
+        found.append(codes.mapInArrow(_nearby, row).repartition("key").sortWithinPartitions("key").mapInArrow(_links(False), pair))
+    return reduce(DataFrame.unionByName, found).distinct()
 
 
 def simhash_components(docs: DataFrame, crowd: int = CROWD) -> DataFrame:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from cityzones.llm.simhash import document_simhashes, fingerprint, fingerprint_links, simhash_components
+from cityzones.llm.simhash import document_simhashes, fingerprint, fingerprint_links, keyed, simhash_components
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -87,6 +87,21 @@ def test_links_reach_every_near_fingerprint(spark, crowd):
     assert len({next(iter(g)) for g in groups.values()}) == len(groups)
 
 
+@pytest.mark.parametrize(("parts", "rows"), [(3, 15), (13, 64)])
+def test_near_fingerprints_share_one_of_a_few_keys(spark, parts, rows):
+    # Made-up fingerprints, each with a neighbour that differs in up to four bits.
+    draw = random.Random(5)
+    pairs = [(a, a ^ sum(1 << b for b in draw.sample(range(64), k % 5))) for k in range(300) for a in [draw.getrandbits(64)]]
+    signed = [tuple(int(x) for x in np.array(p, np.uint64).view(np.int64)) for p in pairs]
+    codes = sorted({x for p in signed for x in p})
+    keys: dict[int, set[tuple[int, int]]] = {}
+    found = keyed(spark.createDataFrame([(x,) for x in codes], "fingerprint long"), parts).collect()
+    for r in found:
+        keys.setdefault(r.fingerprint, set()).add((r.covered, r.fingerprint & r.covered))
+    assert len(found) == rows * len(codes)
+    assert all(keys[a] & keys[b] for a, b in signed)
+
+
 def test_rows_without_an_id_and_empty_tables(spark):
     rows = [(None, "a b"), (9, "A b"), (9, "c"), (None, "d")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
