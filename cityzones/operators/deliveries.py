@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cityzones.schemas import ACTIVITY_CHANNELS
+from cityzones.sources.intermediate import materialize, scratch_folder
 
 
 def activity_current(deliveries: DataFrame) -> DataFrame:
@@ -17,7 +18,9 @@ def activity_current(deliveries: DataFrame) -> DataFrame:
     a value of its own.  Row order and further resends change nothing.
     """
     key = ["square_id", "time_interval", "country_code"]
-    first = deliveries.groupBy("delivery_id").agg(F.min("arrived_at").alias("arrived_at"))
+    run = scratch_folder(deliveries.sparkSession, "deliveries")
+    # Stored, so that Spark knows its size before the join: while it is small, the delivered rows stay where they are.
+    first = materialize(deliveries.groupBy("delivery_id").agg(F.min("arrived_at").alias("arrived_at")), f"{run}/first")
     counting = deliveries.join(first, ["delivery_id", "arrived_at"], "left_semi")
     # Rows with the same counters are one version, combined before the shuffle.
     versions = counting.groupBy(*key, *ACTIVITY_CHANNELS).agg(F.max(F.struct("arrived_at", "delivery_id", "line_no")).alias("last"))
