document_simhashes: count crowded keys only where a segment is common

Symptom: Over a third of what the near-duplicate search shuffled only served to find keys that too many fingerprints share, and mostly there are none.
Evidence: On 0.51 GB of documents 3.5 million counts of keys (39 of 105 MB) were moved, and none was over the limit.
Fix: All fingerprints of a key share its first segment, which has 8,192 values at most. Those values are counted first, within each task, and keys are counted only for fingerprints with a common one.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 462 -> 348 s, shuffle 0.72 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 973 -> 94 MB; at 6 GB of input CPU 2808 -> 1805 s, shuffle 7.21 -> 0.97 GB, spill 3.66 -> 0.00 GB, read 6.34 -> 6.34 GB, longest task 53 -> 37 s, peak JVM execution memory of a task 973 -> 336 MB; with hot keys, at 0.6 GB of input CPU 385 -> 302 s, shuffle 0.58 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 336 -> 84 MB.

@@ -103,6 +103,21 @@ def _key() -> Column:
     return F.xxhash64("covered", F.col("fingerprint").bitwiseAND(F.col("covered")))
 
 
+def crowded_keys(codes: DataFrame, parts: int, crowd: int) -> DataFrame:
+    """Each ``key`` that over ``crowd`` fingerprints share.
+
+    They all share its first segment too.  A segment has 8,192 values at most, so tasks
+    send few counts of those, and only fingerprints with a common one have their keys counted.
+    """
+
+    def shared(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(_key().alias("key")).agg(F.count("*").alias("n")).filter(F.col("n") > crowd).select("key")
+
+    segments = keyed(codes, 1)  # without any bit of the next one
+    common = segments.join(F.broadcast(shared(segments)), _key() == F.col("key"), "left_semi").select("fingerprint").distinct()
+    return shared(keyed(common, parts))
+
+
 def _nearby(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows of ``fingerprint`` under every number that differs from it in two bits at most."""
     for batch in batches:
@@ -184,7 +199,7 @@ def fingerprint_links(codes: DataFrame, crowd: int = CROWD) -> DataFrame:
     for parts in _PARTS:
         rows = keyed(codes, parts)
         # Stored, so that Spark knows its size: it holds one row for each ``crowd`` rows at most.
-        crowded = materialize(rows.groupBy(_key().alias("key")).agg(F.count("*").alias("n")).filter(F.col("n") > crowd).select("key"), f"{run}/crowded-{parts}")
+        crowded = materialize(crowded_keys(codes, parts, crowd), f"{run}/crowded-{parts}")
         sorted_ = rows.join(crowded, _key() == F.col("key"), "left_anti").repartition(_key()).sortWithinPartitions(_key())
         found.append(sorted_.select(_key().alias("key"), "first", "fingerprint").mapInArrow(_links(True), pair))
         if crowded.isEmpty():

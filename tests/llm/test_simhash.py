@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 import xxhash
 
-from cityzones.llm.simhash import document_simhashes, fingerprint, fingerprint_links, keyed, simhash_components
+from cityzones.llm.simhash import crowded_keys, document_simhashes, fingerprint, fingerprint_links, keyed, simhash_components
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -102,6 +103,20 @@ def test_near_fingerprints_share_one_of_a_few_keys(spark, parts, rows):
     assert all(keys[a] & keys[b] for a, b in signed)
 
 
+@pytest.mark.parametrize("parts", [3, 13])
+def test_crowded_keys_are_those_that_many_fingerprints_share(spark, parts):
+    # Made-up fingerprints: random ones, and groups that share their first 26 bits or only their first 13.
+    draw = random.Random(6)
+    codes = {draw.getrandbits(63) for _ in range(200)}
+    codes |= {draw.getrandbits(37) << 26 | 77 for _ in range(30)} | {draw.getrandbits(50) << 13 | 5 for _ in range(40)}
+    rows = spark.createDataFrame([(x,) for x in codes], "fingerprint long")
+    sizes = Counter((r.covered, r.fingerprint & r.covered) for r in keyed(rows, parts).collect())
+    for crowd in (1, 20, 30):
+        found = [r.key for r in crowded_keys(rows, parts, crowd).collect()]
+        assert len(found) == len(set(found)) == sum(n > crowd for n in sizes.values())
+    assert max(sizes.values()) == 30
+
+
 def test_rows_without_an_id_and_empty_tables(spark):
     rows = [(None, "a b"), (9, "A b"), (9, "c"), (None, "d")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
