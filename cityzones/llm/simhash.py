document_simhashes: keep crowds of alike fingerprints spread over tasks

Symptom: With many texts that are more or less alike, one task compared most of them.
Evidence: Among 292,619 fingerprints with a crowd of 90,000, one task took 45 of 190 s and another held 638 MB. Spark gathers shuffled rows by bytes, and a crowd's rows are small but take long to compare.
Fix: The rows of a crowd go to as many tasks as spark.sql.shuffle.partitions says, and so do its fingerprints before each is listed under its 2,081 nearby numbers.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 462 -> 348 s, shuffle 0.72 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 973 -> 94 MB; at 6 GB of input CPU 2808 -> 1805 s, shuffle 7.21 -> 0.97 GB, spill 3.66 -> 0.00 GB, read 6.34 -> 6.34 GB, longest task 53 -> 37 s, peak JVM execution memory of a task 973 -> 336 MB; with hot keys, at 0.6 GB of input CPU 385 -> 302 s, shuffle 0.58 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 336 -> 84 MB.

@@ -195,18 +195,21 @@ def fingerprint_links(codes: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Links ``src``, ``dst`` that join all distinct ``fingerprint`` rows which chains of near ones connect."""
     run = scratch_folder(codes.sparkSession, "simhash-links")
     row, pair = "key long, first byte, fingerprint long", "src long, dst long"
-    found = []
+    found: list[DataFrame] = []
+    tasks: list[int] = []
     for parts in _PARTS:
         rows = keyed(codes, parts)
         # Stored, so that Spark knows its size: it holds one row for each ``crowd`` rows at most.
         crowded = materialize(crowded_keys(codes, parts, crowd), f"{run}/crowded-{parts}")
-        sorted_ = rows.join(crowded, _key() == F.col("key"), "left_anti").repartition(_key()).sortWithinPartitions(_key())
+        sorted_ = rows.join(crowded, _key() == F.col("key"), "left_anti").repartition(*tasks, _key()).sortWithinPartitions(_key())
         found.append(sorted_.select(_key().alias("key"), "first", "fingerprint").mapInArrow(_links(True), pair))
         if crowded.isEmpty():
             break
+        # A crowd takes long to compare for its bytes; with a number given, Spark doesn't gather it in a few tasks.
+        tasks = [int(codes.sparkSession.conf.get("spark.sql.shuffle.partitions"))]
         codes = materialize(rows.join(crowded, _key() == F.col("key"), "left_semi").select("fingerprint").distinct(), f"{run}/inside-{parts}")
     else:
-        found.append(codes.mapInArrow(_nearby, row).repartition("key").sortWithinPartitions("key").mapInArrow(_links(False), pair))
+        found.append(codes.repartition(*tasks, "fingerprint").mapInArrow(_nearby, row).repartition(*tasks, "key").sortWithinPartitions("key").mapInArrow(_links(False), pair))
     return reduce(DataFrame.unionByName, found).distinct()
 
 

@@ -117,6 +117,12 @@ def test_crowded_keys_are_those_that_many_fingerprints_share(spark, parts):
     assert max(sizes.values()) == 30
 
 
+def test_only_crowds_are_kept_spread_over_tasks(spark):
+    rows = spark.createDataFrame([(1 << k,) for k in range(40)], "fingerprint long")
+    plans = [fingerprint_links(rows, crowd)._jdf.queryExecution().executedPlan().toString() for crowd in (40, 3)]
+    assert [plan.count("REPARTITION_BY_NUM") for plan in plans] == [0, 3]
+
+
 def test_rows_without_an_id_and_empty_tables(spark):
     rows = [(None, "a b"), (9, "A b"), (9, "c"), (None, "d")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
